@@ -15,6 +15,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from aerocast import __version__
 from aerocast.operators import gaps, merge, raster
 from aerocast.operators.readings import station_mean as station_mean_of
 from aerocast.plans.common import DEFAULT_AS_OF, as_date, load_daily
@@ -31,7 +32,7 @@ CATCH_UP_WIND_FACTOR = 0.1
 
 def _state_root(spark: SparkSession, job: str, data_dir: str) -> str:
     """Stable state folder of a run-once job over one data folder."""
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    digest = hashlib.sha1(f"{__version__}|{os.path.abspath(data_dir)}".encode()).hexdigest()[:12]
     return os.path.join(shared_dir(spark), job, digest)
 
 

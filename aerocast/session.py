@@ -33,38 +33,34 @@ def build_session(master: str = "local[*]", app: str = "aerocast", shuffle_parti
     return spark
 
 
-def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
+def _configured_shared_dir(spark: SparkSession) -> str | None:
+    """The base folder named by ``spark.checkpoint.dir``, if the session sets one."""
     value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if value:
-        return value
-    try:
-        return spark.conf.get("spark.checkpoint.dir")
-    except Exception:
-        return None
+    if not value:
+        try:
+            value = spark.conf.get("spark.checkpoint.dir")
+        except Exception:
+            value = None
+    return value or None
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints, snapshots and run markers.
 
-    It is read from ``spark.checkpoint.dir``.  Only a local-mode session
-    without that setting gets a fresh folder of its own, which is then
-    registered as the checkpoint directory; on a cluster the setting is
-    required because executors must all see the same folder.
+    It is read from ``spark.checkpoint.dir`` and registered once as the
+    checkpoint directory.  Only a local-mode session without that setting
+    gets a fresh folder of its own; on a cluster the setting is required
+    because executors must all see the same folder.
     """
-    configured = _configured_checkpoint_dir(spark)
-    if configured:
+    configured = _configured_shared_dir(spark)
+    if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        configured = tempfile.mkdtemp(prefix="aerocast-")
+        spark.conf.set("spark.checkpoint.dir", configured)
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    folder = tempfile.mkdtemp(prefix="aerocast-")
-    spark.sparkContext.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    return configured.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:

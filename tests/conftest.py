@@ -16,9 +16,12 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", app="aerocast-tests", shuffle_partitions=4)
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="aerocast-test-ckpt-"))
-        session.conf.set("spark.checkpoint.dir", session.sparkContext.getCheckpointDir())
+    try:
+        configured = session.conf.get("spark.checkpoint.dir")
+    except Exception:
+        configured = None
+    if not configured:
+        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="aerocast-test-ckpt-"))
     yield session
     session.stop()
 
