@@ -103,19 +103,16 @@ def fill_from_latest(stored: DataFrame, satellite: DataFrame, spine: DataFrame,
     values (site, date, column) and ``spine`` the window days starting at
     ``start``.  Forward mode: satellite value, else the stored value of that
     day, else the latest earlier value (stored before the window or filled
-    inside it).  Tail mode: satellite value, else the value of the site's
-    latest stored row.  History before the window is reduced to one seed
+    inside it).  Tail mode: satellite value, else the value of the series'
+    last row as it grows while window days are appended (see
+    ``_tail_fill``).  History before the window is reduced to one seed
     value per site, so the window step only sorts the window's own rows.
     """
     start = _d(start)
     sat = satellite.select("site", "date", F.col(column).alias("_sat"))
     day = spine.join(sat, ["site", "date"], "left")
     if mode == "tail":
-        last = stored.groupBy("site").agg(F.max(F.struct("date", column)).alias("_last"))
-        filled = day.join(last, "site", "left").select(
-            "site", "date", F.coalesce("_sat", F.col("_last")[column]).alias(column)
-        )
-        return filled
+        return _tail_fill(stored, day, start, column)
     if mode != "forward":
         raise ValueError("mode must be 'forward' or 'tail'")
     on_day = stored.select("site", "date", F.col(column).alias("_stored"))
@@ -136,3 +133,19 @@ def fill_from_latest(stored: DataFrame, satellite: DataFrame, spine: DataFrame,
     return carried.where("_window").select("site", "date", column)
 
 
+
+
+def _tail_fill(stored: DataFrame, day: DataFrame, start, column: str) -> DataFrame:
+    """Tail mode: satellite value, else the value of the series' physically last row.
+
+    Window days are taken in date order and new days are appended, so once
+    the window runs past the last stored day, the last row is the previous
+    window day and its filled value carries forward.  Until then the last
+    row is the stored one.
+    """
+    last = stored.groupBy("site").agg(F.max(F.struct("date", column)).alias("_last"))
+    rows = day.join(last, "site", "left")
+    reset = (F.col("date") == F.lit(start)) | (F.col("date") <= F.col("_last.date"))
+    base = F.coalesce(F.col("_sat"), F.when(reset, F.col("_last")[column]))
+    w = Window.partitionBy("site").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    return rows.select("site", "date", F.last(base, ignorenulls=True).over(w).alias(column))
