@@ -15,14 +15,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from aerocast import __version__
 from aerocast.operators import gaps, merge, raster
 from aerocast.operators.readings import station_mean as station_mean_of
 from aerocast.plans.common import DEFAULT_AS_OF, as_date, load_daily
 from aerocast.plans.feeds import point_weather
 from aerocast.plans.series import backfill_rows, window_bounds
 from aerocast.schemas import KEY, MEASUREMENTS, WEATHER
-from aerocast.session import new_run_dir, shared_dir
+from aerocast.session import code_fingerprint, new_run_dir, shared_dir
 from aerocast.sources import feeds, grid
 from aerocast.sources.snapshots import RunLog, export_csv, read_csv_export, read_snapshot, write_snapshot
 from aerocast.sources.tables import read_table
@@ -32,7 +31,7 @@ CATCH_UP_WIND_FACTOR = 0.1
 
 def _state_root(spark: SparkSession, job: str, data_dir: str) -> str:
     """Stable state folder of a run-once job over one data folder."""
-    digest = hashlib.sha1(f"{__version__}|{os.path.abspath(data_dir)}".encode()).hexdigest()[:12]
+    digest = hashlib.sha1(f"{code_fingerprint()}|{os.path.abspath(data_dir)}".encode()).hexdigest()[:12]
     return os.path.join(shared_dir(spark), job, digest)
 
 
@@ -81,32 +80,30 @@ def refresh_series(spark: SparkSession, data_dir: str, series: DataFrame, as_of,
     point = point_weather(spark, data_dir, wind_factor).where(F.col("date").between(F.lit(start), F.lit(end)))
     weather = merge.weather_fallback(wx_grid, point)
 
+    on_day = stored.select(*KEY, F.col("AOD_055").alias("_stored"))
     updates = (
         spine.join(aerosol, KEY, "left")
-        .join(weather.select(*KEY, *WEATHER), KEY, "left")
-        .select(*KEY, F.lit(None).cast("double").alias("pm25"), "AOD_055", *WEATHER)
-    )
-    merged = merge.upsert(stored, updates)
-
-    payloads = read_table(spark, data_dir, "station_payloads").where(F.col("date") == F.lit(y))
-    means = station_mean_of(feeds.station_readings(payloads))
-    patched = merge.patch_pm25(merged, means, y)
-
-    on_day = stored.select(*KEY, F.col("AOD_055").alias("_stored"))
-    report = (
-        spine.join(satellite.select(*KEY, F.lit(True).alias("_sat")), KEY, "left")
+        .join(satellite.select(*KEY, F.lit(True).alias("_sat")), KEY, "left")
         .join(on_day, KEY, "left")
-        .join(aerosol.select(*KEY, F.col("AOD_055").alias("_filled")), KEY, "left")
-        .join(weather.select(*KEY, "source"), KEY, "left")
+        .join(weather, KEY, "left")
         .select(
-            *KEY,
+            *KEY, F.lit(None).cast("double").alias("pm25"), "AOD_055", *WEATHER,
             F.when(F.col("_sat"), "satellite")
             .when(F.col("_stored").isNotNull(), "stored")
-            .when(F.col("_filled").isNotNull(), "carried_forward")
+            .when(F.col("AOD_055").isNotNull(), "carried_forward")
             .alias("aerosol_source"),
             F.col("source").alias("weather_source"),
         )
     )
+    # One row per site and window day: materialise it once in the shared
+    # folder so the merge and the source report do not both re-run the feeds.
+    updates = updates.checkpoint()
+    merged = merge.upsert(stored, updates.select(*KEY, *MEASUREMENTS))
+
+    payloads = read_table(spark, data_dir, "station_payloads").where(F.col("date") == F.lit(y))
+    means = station_mean_of(feeds.station_readings(payloads))
+    patched = merge.patch_pm25(merged, means, y)
+    report = updates.select(*KEY, "aerosol_source", "weather_source")
     return patched, report
 
 
@@ -184,7 +181,10 @@ def catch_up_series(spark: SparkSession, data_dir: str, series: DataFrame, as_of
 
     station_tail = feeds.hourly_tail_mean(read_table(spark, data_dir, "station_payloads"))
     pm25 = station_tail.where(F.col("pm25").isNotNull()).groupBy(*KEY).agg(F.avg("pm25").alias("pm25"))
+    # Only the days some site needs; at most one per calendar day of the period, so the broadcast is bounded.
+    days = F.broadcast(needed.select("date").distinct())
     aer_px = read_table(spark, data_dir, "aerosol_pixels")
+    aer_px = aer_px.join(days, F.to_date(aer_px["ts"]) == days["date"], "left_semi")
     satellite = raster.zonal_aod_mean(raster.clip_to_region(sites, boundaries, aer_px), raster.daily_composite(aer_px))
     fallback = gaps.recent_mean(series).withColumnRenamed("AOD_055", "_aod_fallback")
     point = point_weather(spark, data_dir, wind_factor)
@@ -199,6 +199,8 @@ def catch_up_series(spark: SparkSession, data_dir: str, series: DataFrame, as_of
     )
     missing = [F.when(F.col(c).isNull(), F.lit(c)) for c in MEASUREMENTS]
     fresh = fresh.withColumn("_missing", F.filter(F.array(*missing), lambda x: x.isNotNull()))
+    # At most two rows per site: materialise once for the result and the site report.
+    fresh = fresh.checkpoint()
     per_site = fresh.groupBy("site").agg(
         F.min(F.size("_missing") == 0).alias("ok"),
         F.array_distinct(F.flatten(F.collect_list("_missing"))).alias("missing"),

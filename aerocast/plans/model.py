@@ -8,19 +8,18 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from aerocast import __version__
 from aerocast.operators import features as feat
 from aerocast.operators import forecast as fc
 from aerocast.operators import model as mdl
 from aerocast.plans.features import featured_daily
 from aerocast.schemas import FEATURES
-from aerocast.session import shared_dir
+from aerocast.session import code_fingerprint, shared_dir
 from aerocast.sources.snapshots import RunLog
 
 
 def _bundle_root(spark: SparkSession, data_dir: str, trees: int, step: float) -> str:
     settings = sorted(mdl.TREE_SETTINGS.items())
-    ident = f"{__version__}|{os.path.abspath(data_dir)}|{trees}|{step}|{settings}"
+    ident = f"{code_fingerprint()}|{os.path.abspath(data_dir)}|{trees}|{step}|{settings}"
     return os.path.join(shared_dir(spark), "forecaster", hashlib.sha1(ident.encode()).hexdigest()[:12])
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import hashlib
 import os
 import tempfile
 import uuid
@@ -66,3 +68,18 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder below the shared folder for one run of a job."""
     return os.path.join(shared_dir(spark), job, uuid.uuid4().hex)
+
+
+@functools.cache
+def code_fingerprint() -> str:
+    """Digest of the package source; state kept by run-once jobs is keyed by it,
+    so a changed job never reuses what an older version wrote."""
+    digest = hashlib.sha1()
+    package = os.path.dirname(os.path.abspath(__file__))
+    for folder, _, names in sorted(os.walk(package)):
+        for name in sorted(names):
+            if name.endswith((".py", ".sql")):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    digest.update(name.encode())
+                    digest.update(fh.read())
+    return digest.hexdigest()[:16]
