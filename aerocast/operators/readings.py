@@ -8,7 +8,7 @@ site is split across many tasks instead of landing in one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from aerocast.functions import aqi
 
@@ -146,3 +146,22 @@ def composite_aqi(subindices: DataFrame) -> DataFrame:
     return agg.select(
         "site", "date", "aqi", F.col("lead.p").alias("leading_pollutant"), aqi.category("aqi").alias("category")
     )
+
+
+def guideline_streaks(exceedance: DataFrame, period: str = "24h") -> DataFrame:
+    """Runs of consecutive days whose daily mean exceeds the guideline, per site and pollutant.
+
+    Gaps and islands: within one (site, pollutant) the day number minus the
+    rank of exceeding days is constant along a run.  A partition holds at
+    most one row per calendar day, so it stays small whatever the data size.
+    """
+    days = exceedance.where((F.col("period") == period) & F.col("exceeds")).select(
+        "site", "pollutant", F.to_date("bucket_start").alias("day"), "mean"
+    )
+    w = Window.partitionBy("site", "pollutant").orderBy("day")
+    keyed = days.select("*", (F.unix_date("day") - F.row_number().over(w)).alias("_run"))
+    runs = keyed.groupBy("site", "pollutant", "_run").agg(
+        F.min("day").alias("streak_start"), F.max("day").alias("streak_end"),
+        F.count(F.lit(1)).alias("n_days"), F.max("mean").alias("peak_mean"),
+    )
+    return runs.select("site", "pollutant", "streak_start", "streak_end", "n_days", "peak_mean")

@@ -6,9 +6,10 @@ import hashlib
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from aerocast.operators import features as feat
+from aerocast.functions import aqi
 from aerocast.operators import forecast as fc
 from aerocast.operators import model as mdl
 from aerocast.plans.features import featured_daily
@@ -88,3 +89,35 @@ def model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("prediction") == F.col("reloaded_prediction")).alias("same"),
         F.lit(",".join(order)).alias("feature_order"),
     )
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and hold-out day: the model's next-day forecast against the observed value.
+
+    Only 'test' rows of the chronological split are scored, so every
+    forecast is out of sample.  ``band_hit`` tells whether the forecast AQI
+    band equals the observed one.
+    """
+    model_, _, _ = trained_bundle(spark, data_dir)
+    featured = featured_daily(spark, data_dir).withColumn(
+        "target_date", F.lead("date").over(Window.partitionBy("site").orderBy("date")))
+    split = feat.with_split(feat.training_table(featured))
+    test = split.where(F.col("split") == "test")
+    scored = mdl.score(model_, test).join(featured.select("site", "date", "target_date"), ["site", "date"])
+    predicted = aqi.round2_half_even(F.expm1("prediction"))
+    observed = aqi.round2_half_even(F.expm1("target"))
+    out = scored.select(
+        "site", F.col("date").alias("feature_date"), "target_date",
+        predicted.alias("predicted_pm25"), observed.alias("observed_pm25"),
+    )
+    out = out.select(
+        "*",
+        aqi.round_half_even_int("predicted_pm25").alias("predicted_aqi"),
+        aqi.round_half_even_int("observed_pm25").alias("observed_aqi"),
+        F.abs(F.col("predicted_pm25") - F.col("observed_pm25")).alias("abs_error"),
+    )
+    return out.select(
+        "*",
+        aqi.category("predicted_aqi").alias("predicted_category"),
+        aqi.category("observed_aqi").alias("observed_category"),
+    ).withColumn("band_hit", F.col("predicted_category") == F.col("observed_category"))

@@ -35,3 +35,9 @@ def guideline_exceedance(spark: SparkSession, data_dir: str) -> DataFrame:
 def composite_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and day: the highest pollutant sub-index, its pollutant and band."""
     return rd.composite_aqi(read_table(spark, data_dir, "subindex_reports"))
+
+
+def guideline_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive days above the 24-hour guideline per site and pollutant."""
+    exceed = rd.guideline_exceedance(rd.distinct_readings(_readings(spark, data_dir)))
+    return rd.guideline_streaks(exceed)

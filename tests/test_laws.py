@@ -167,3 +167,16 @@ def test_pandas_reference_interpolation(spark):
     got = [r.AOD_055 for r in interpolate(sdf).orderBy("date").collect()]
     want = pd.Series(values, dtype=float).interpolate(limit_direction="both").tolist()
     assert got == want
+
+
+def test_backtest_scores_hold_out_rows_only(spark, root):
+    data = os.path.join(root, "sf0.001")
+    bt = model.forecast_backtest(spark, data)
+    split = feat.with_split(feat.training_table(feat.with_features(load_daily(spark, data))))
+    assert bt.count() == split.where(F.col("split") == "test").count()
+    scored = {(r.site, r.date): r.prediction for r in model.score_features(spark, data).collect()}
+    for r in bt.limit(20).collect():
+        assert r.target_date > r.feature_date
+        assert math.isclose(round(math.expm1(scored[(r.site, r.feature_date)]) * 100) / 100, r.predicted_pm25,
+                            abs_tol=0.011)
+        assert r.band_hit == (r.predicted_category == r.observed_category)
