@@ -48,8 +48,12 @@ def forecast_record(latest: DataFrame, mae: DataFrame) -> DataFrame:
     ``mae`` has site and mae.  The forecast is for the day after the last
     stored day, even when the features come from an older row.
     """
-    joined = latest.join(mae, "site", "left")
-    banded = joined.select("site", "last_date", "feature_date", *interval_columns())
+    return record_columns(latest.join(mae, "site", "left"))
+
+
+def record_columns(rows: DataFrame) -> DataFrame:
+    """The forecast columns from site, last_date, feature_date, log_prediction and mae."""
+    banded = rows.select("site", "last_date", "feature_date", *interval_columns())
     return banded.select(
         "site",
         F.date_add("last_date", 1).alias("prediction_date"),

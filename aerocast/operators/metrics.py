@@ -2,7 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
+
+
+def metric_aggregates(label: str = "target", prediction: str = "prediction", where: Column | None = None):
+    """Aggregate columns (n, mae, _mse, _var) over the rows where ``where`` holds."""
+    keep = where if where is not None else F.lit(True)
+    actual = F.expm1(F.col(label))
+    err = F.expm1(F.col(prediction)) - actual
+    return [
+        F.count(F.when(keep, True)).alias("n"),
+        F.avg(F.when(keep, F.abs(err))).alias("mae"),
+        F.avg(F.when(keep, err * err)).alias("_mse"),
+        F.var_pop(F.when(keep, actual)).alias("_var"),
+    ]
+
+
+def finish_metrics() -> list[Column]:
+    """n, mae, rmse and r2 from the columns of ``metric_aggregates``."""
+    return [
+        F.col("n").cast("long").alias("n"),
+        "mae",
+        F.sqrt("_mse").alias("rmse"),
+        F.when(F.col("_var") != 0, 1.0 - F.col("_mse") / F.col("_var")).alias("r2"),
+    ]
 
 
 def regression_metrics(scored: DataFrame, label: str = "target", prediction: str = "prediction",
