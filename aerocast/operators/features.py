@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from aerocast.schemas import FEATURES, INT_FEATURES, WEATHER
+from aerocast.schemas import FEATURES, INT_FEATURES
 
 PM25_LAGS = 7
 AOD_LAGS = 2
@@ -151,13 +151,3 @@ def latest_complete(featured: DataFrame, extra: list[str] | None = None) -> Data
         *[F.col(f"_latest.{c}").alias(c) for c in extra],
     )
 
-
-__all__ = [
-    "WEATHER",
-    "series_window",
-    "with_features",
-    "training_table",
-    "complete_rows",
-    "with_split",
-    "latest_complete",
-]

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from aerocast.functions import aqi
 from aerocast.plans.common import DEFAULT_AS_OF, as_date, load_daily, raw_daily
-from aerocast.schemas import MEASUREMENTS
 from aerocast.sources import daily as daily_source
 
 
@@ -84,5 +83,3 @@ def series_freshness(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
         (F.col("_has_y") == 0).alias("yesterday_missing"),
     )
 
-
-__all__ = ["MEASUREMENTS"]

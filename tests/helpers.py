@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from aerocast.schemas import DAILY, MEASUREMENTS
 
@@ -28,5 +27,3 @@ def one_row(spark, site, date, **values):
 def col_values(df, column, order="date"):
     return [r[column] for r in df.orderBy(order).select(column).collect()]
 
-
-__all__ = ["F"]
