@@ -23,7 +23,9 @@ from aerocast.plans.series import backfill_rows, window_bounds
 from aerocast.schemas import KEY, MEASUREMENTS, WEATHER
 from aerocast.session import code_fingerprint, new_run_dir, shared_dir
 from aerocast.sources import feeds, grid
-from aerocast.sources.snapshots import RunLog, export_csv, read_csv_export, read_snapshot, write_snapshot
+from aerocast.sources.snapshots import (
+    RunLog, export_csv, materialize, read_csv_export, read_snapshot, write_snapshot,
+)
 from aerocast.sources.tables import read_table
 
 CATCH_UP_WIND_FACTOR = 0.1
@@ -95,9 +97,9 @@ def refresh_series(spark: SparkSession, data_dir: str, series: DataFrame, as_of,
             F.col("source").alias("weather_source"),
         )
     )
-    # One row per site and window day: materialise it once in the shared
-    # folder so the merge and the source report do not both re-run the feeds.
-    updates = updates.checkpoint()
+    # One row per site and window day: written once to the shared folder so
+    # the merge and the source report do not both re-run the feeds.
+    updates = materialize(updates, os.path.join(new_run_dir(spark, "refresh_updates"), "updates"))
     merged = merge.upsert(stored, updates.select(*KEY, *MEASUREMENTS))
 
     payloads = read_table(spark, data_dir, "station_payloads").where(F.col("date") == F.lit(y))
@@ -199,8 +201,8 @@ def catch_up_series(spark: SparkSession, data_dir: str, series: DataFrame, as_of
     )
     missing = [F.when(F.col(c).isNull(), F.lit(c)) for c in MEASUREMENTS]
     fresh = fresh.withColumn("_missing", F.filter(F.array(*missing), lambda x: x.isNotNull()))
-    # At most two rows per site: materialise once for the result and the site report.
-    fresh = fresh.checkpoint()
+    # At most two rows per site: written once for the result and the site report.
+    fresh = materialize(fresh, os.path.join(new_run_dir(spark, "catch_up_fresh"), "fresh"))
     per_site = fresh.groupBy("site").agg(
         F.min(F.size("_missing") == 0).alias("ok"),
         F.array_distinct(F.flatten(F.collect_list("_missing"))).alias("missing"),

@@ -24,10 +24,19 @@ def _status_ok(v: Column) -> Column:
     return F.coalesce(js.get(v, "$.status", "string") == "ok", F.lit(False))
 
 
-def current_pm25(payload: str = "payload") -> Column:
+def parsed(payloads: DataFrame, payload: str = "payload") -> DataFrame:
+    """The rows with their payload parsed once into the VARIANT column ``v``.
+
+    Field extraction then reads ``v``; parsing inside each extraction would
+    repeat the parse per field, since conditional branches are not shared.
+    """
+    return payloads.withColumn("v", js.parse(payload))
+
+
+def current_pm25(v: str = "v") -> Column:
     """data.iaqi.pm25.v of a valid 'ok' payload when it is a JSON number, else NULL."""
-    v = js.parse(payload)
-    return F.when(_status_ok(v), js.number(v, CURRENT_PM25_PATH))
+    var = F.col(v)
+    return F.when(_status_ok(var), js.number(var, CURRENT_PM25_PATH))
 
 
 def station_readings(payloads: DataFrame) -> DataFrame:
@@ -36,9 +45,9 @@ def station_readings(payloads: DataFrame) -> DataFrame:
     The latest fetch wins; among different payloads fetched at the same
     instant the largest value wins.  Zero is kept here.
     """
-    parsed = payloads.select(*STATION_KEY, "fetched_at", current_pm25().alias("pm25"))
+    parsed_rows = parsed(payloads).select(*STATION_KEY, "fetched_at", current_pm25().alias("pm25"))
     best = F.max(F.struct("fetched_at", "pm25")).alias("best")
-    return parsed.groupBy(*STATION_KEY).agg(best).select(*STATION_KEY, F.col("best.pm25").alias("pm25"))
+    return parsed_rows.groupBy(*STATION_KEY).agg(best).select(*STATION_KEY, F.col("best.pm25").alias("pm25"))
 
 
 def latest_payload(payloads: DataFrame, key: list[str]) -> DataFrame:
@@ -55,8 +64,8 @@ def hourly_values(payloads: DataFrame) -> DataFrame:
     Only 'ok' payloads with a non-empty array give a row.  An entry without
     a numeric ``v`` is NULL in ``values``.
     """
-    latest = latest_payload(payloads, STATION_KEY)
-    v = js.parse("payload")
+    latest = parsed(latest_payload(payloads, STATION_KEY))
+    v = F.col("v")
     arr = js.get(v, HOURLY_PATH, "array<variant>")
     values = F.transform(arr, lambda e: js.number(e, "$.v"))
     return (
@@ -87,10 +96,9 @@ def hourly_tail_mean(payloads: DataFrame) -> DataFrame:
     return hourly_values(payloads).select(*STATION_KEY, tail_mean(F.col("values")).alias("pm25"))
 
 
-def weather_fields(payload: str = "payload") -> list[Column]:
+def weather_fields(v: str = "v") -> list[Column]:
     """Element 0 of the six daily arrays, as doubles in feed units."""
-    v = js.parse(payload)
-    return [js.get(v, f"$.daily.{f}[0]", "double").alias(f) for f in FEED_FIELDS]
+    return [js.get(F.col(v), f"$.daily.{f}[0]", "double").alias(f) for f in FEED_FIELDS]
 
 
 def _weather_usable(v: Column) -> Column:
@@ -107,14 +115,14 @@ def weather_readings(payloads: DataFrame) -> DataFrame:
     error or daily-less payloads give no row; a missing or empty array or
     a null element gives NULL for that field.
     """
-    latest = latest_payload(payloads, WEATHER_KEY)
-    v = js.parse("payload")
-    return latest.where(_weather_usable(v)).select(*WEATHER_KEY, *weather_fields())
+    latest = parsed(latest_payload(payloads, WEATHER_KEY))
+    return latest.where(_weather_usable(F.col("v"))).select(*WEATHER_KEY, *weather_fields())
 
 
 def station_quarantine(payloads: DataFrame) -> DataFrame:
     """Landed station payloads with no usable value, with the first failing reason."""
-    v = js.parse("payload")
+    payloads = parsed(payloads)
+    v = F.col("v")
     value = js.number(v, CURRENT_PM25_PATH)
     hourly = js.get(v, HOURLY_PATH, "array<variant>")
     reason = (
@@ -131,7 +139,8 @@ def station_quarantine(payloads: DataFrame) -> DataFrame:
 
 def weather_quarantine(payloads: DataFrame) -> DataFrame:
     """Landed weather payloads with no usable record, with the first failing reason."""
-    v = js.parse("payload")
+    payloads = parsed(payloads)
+    v = F.col("v")
     incomplete = F.lit(False)
     for f in FEED_FIELDS:
         incomplete = incomplete | js.get(v, f"$.daily.{f}[0]", "double").isNull()

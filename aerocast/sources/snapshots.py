@@ -29,6 +29,17 @@ def write_snapshot(df: DataFrame, path: str) -> str:
     return path
 
 
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once to a new Parquet folder and return it read back.
+
+    Used for small intermediates that feed more than one output: the
+    written table cuts the lineage and is computed exactly once, where an
+    uncached eager ``checkpoint()`` would compute it twice.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_snapshot(spark: SparkSession, path: str, schema: T.StructType = DAILY) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 

@@ -29,8 +29,8 @@ KEPT = "site string, station string, date date, fetched_at timestamp, pm25 doubl
 
 def candidates(payloads: DataFrame) -> DataFrame:
     """Latest fetch per (site, station, day) with its value (largest value on equal fetch times)."""
-    parsed = payloads.select(*feeds.STATION_KEY, "fetched_at", feeds.current_pm25().alias("pm25"))
-    best = parsed.groupBy(*feeds.STATION_KEY).agg(F.max(F.struct("fetched_at", "pm25")).alias("r"))
+    rows = feeds.parsed(payloads).select(*feeds.STATION_KEY, "fetched_at", feeds.current_pm25().alias("pm25"))
+    best = rows.groupBy(*feeds.STATION_KEY).agg(F.max(F.struct("fetched_at", "pm25")).alias("r"))
     return best.select(*feeds.STATION_KEY, F.col("r.fetched_at").alias("fetched_at"), F.col("r.pm25").alias("pm25"))
 
 
