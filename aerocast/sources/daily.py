@@ -2,10 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from aerocast.functions.dates import parse_date_text
-from aerocast.schemas import MEASUREMENTS
+from aerocast.schemas import CSV_HEADER, DAILY_RAW, MEASUREMENTS
+
+# The exported CSV as the forecasting scripts write it: date as text, PM2.5 under its own header.
+DAILY_CSV = T.StructType(
+    [T.StructField("site", T.StringType()), T.StructField("date", T.StringType())]
+    + [T.StructField(c, T.DoubleType()) for c in CSV_HEADER[2:]]
+)
+
+
+def read_daily_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The exported series from CSV files with a header, in the raw layout of the Parquet export.
+
+    The schema is declared, never inferred; columns are taken by position
+    and ``PM2.5`` becomes ``pm25``.  Empty fields and the text NaN read as
+    missing.  Feed the result to ``daily_table`` for typed rows.
+    """
+    df = (
+        spark.read.schema(DAILY_CSV)
+        .option("header", True)
+        .option("mode", "PERMISSIVE")
+        .option("nanValue", "NaN")
+        .csv(path)
+    )
+    return df.toDF(*DAILY_RAW.fieldNames())
 
 
 def null_if_nan(c: str):

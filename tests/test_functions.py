@@ -56,3 +56,24 @@ def test_date_formats(spark):
     expected = [dt.date(2024, 1, 5), dt.date(2024, 1, 5), dt.date(2024, 3, 4), dt.date(2024, 4, 13),
                 None, None, None, None, None]
     assert _apply(spark, texts, parse_date_text, "string") == expected
+
+
+def test_daily_csv_round_trip(spark, root, scratch):
+    import os
+
+    from aerocast.plans.common import load_daily
+    from aerocast.sources.daily import daily_table, read_daily_csv
+    from aerocast.sources.snapshots import export_csv
+    from tests.compare import assert_rows_equal, rows_of
+
+    data = os.path.join(root, "odd")
+    daily = load_daily(spark, data)
+    path = export_csv(daily, os.path.join(scratch, "export"))
+    back = daily_table(read_daily_csv(spark, path))
+    assert_rows_equal(rows_of(back.toPandas(), back.schema), rows_of(daily.toPandas(), daily.schema), back.schema,
+                      rel=0, abs_=0)
+    lines = open([os.path.join(path, f) for f in os.listdir(path) if f.endswith(".csv")][0]).read().splitlines()
+    assert lines[0] == "site,date,PM2.5,AOD_055,temp_2m_K,dewpoint_K,precipitation_m,solar_radiation_Jm2," \
+                       "surface_pressure_Pa,wind_speed_10m"
+    keys = [tuple(line.split(",")[:2]) for line in lines[1:]]
+    assert keys == sorted(keys)
