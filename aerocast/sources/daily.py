@@ -52,22 +52,20 @@ def daily_table(raw: DataFrame) -> DataFrame:
     Lines whose date does not parse are dropped.  Lines that share a site
     and day collapse into one row whose measurements are the largest
     non-null value among them, so the result does not depend on line order
-    or repeats.  The shuffle is keyed by site alone: it serves this
-    aggregation and every per-site window that follows, so feature jobs
-    shuffle the series once.
+    or repeats.  The aggregation is keyed by (site, day) with a map-side
+    partial step, so repeated lines collapse before the shuffle and a site
+    with a huge share of the lines is still spread over many tasks; later
+    per-site windows shuffle only the de-duplicated rows.
     """
     lines = parsed_lines(raw).where(F.col("date").isNotNull())
-    return (
-        lines.repartition("site")
-        .groupBy("site", "date")
-        .agg(*[F.max(c).alias(c) for c in MEASUREMENTS])
-    )
+    return lines.groupBy("site", "date").agg(*[F.max(c).alias(c) for c in MEASUREMENTS])
 
 
 def quality_report(raw: DataFrame) -> DataFrame:
     """Per site: line counts, unparsed dates, repeats, conflicts, gaps and missing PM2.5.
 
-    Two aggregation levels, (site, date) then site, share one shuffle by site.
+    Two aggregation levels: (site, date) with a map-side partial step, so
+    repeated lines collapse before the shuffle, then site over per-day rows.
     """
     lines = parsed_lines(raw)
     differs = []
@@ -78,8 +76,7 @@ def quality_report(raw: DataFrame) -> DataFrame:
     for d in differs[1:]:
         conflict = conflict | d
     per_day = (
-        lines.repartition("site")
-        .groupBy("site", "date")
+        lines.groupBy("site", "date")
         .agg(
             F.count(F.lit(1)).alias("n"),
             conflict.alias("conflicting"),
