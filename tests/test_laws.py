@@ -158,7 +158,7 @@ def test_forecast_laws(spark, root):
         assert r.prediction_date > r.feature_date
 
 
-def test_pandas_reference_interpolation(spark):
+def test_interpolation_matches_pandas_example(spark):
     values = [None, 3.0, None, None, 9.0, None, 1.0, None, None]
     sdf = spark.createDataFrame([("S", pd.Timestamp("2024-01-01").date() + pd.Timedelta(days=i), 1.0, v)
                                  for i, v in enumerate(values)],

@@ -192,6 +192,7 @@ def test_composite_aqi_worked_example(spark):
 
 
 def test_route_messages_first_rule_wins(spark):
+    # Chat messages made up for the test.
     msgs = ["Hi", "hi there", "what is aqi today", "thanks for the forecast", "AQI prediction?", " hey ", "hi!",
             None, "ＡＱＩ forecast", "HELLO"]
     df = spark.createDataFrame([(i, "S", m) for i, m in enumerate(msgs)], "message_id long, site string, message string")
