@@ -47,9 +47,13 @@ def write_daily_table(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def export_daily_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the series as one headed CSV in the forecasting scripts' layout; return it read back."""
+    """Export the series as headed CSV in the forecasting scripts' layout; return it read back.
+
+    The export is a folder of part files written in parallel, ordered by
+    site and date across parts, each with the header line.
+    """
     path = output or os.path.join(new_run_dir(spark, "daily_csv"), "daily_csv")
-    export_csv(load_daily(spark, data_dir), path, single_file=True)
+    export_csv(load_daily(spark, data_dir), path)
     return read_csv_export(spark, path)
 
 

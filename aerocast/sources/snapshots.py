@@ -44,17 +44,17 @@ def read_snapshot(spark: SparkSession, path: str, schema: T.StructType = DAILY)
     return spark.read.schema(schema).parquet(path)
 
 
-def export_csv(df: DataFrame, path: str, single_file: bool = True) -> str:
-    """Write the series as CSV with the forecasting scripts' header.
-
-    Lines are ordered by site, then date.  ``single_file`` gives the one
-    file the scripts read, written by one task after a distributed sort;
-    without it each range partition writes its own ordered part file.
+def export_csv(df: DataFrame, path: str) -> str:
+    """Write the series as CSV with the forecasting scripts' header and layout.
+
+    Rows are range-partitioned and sorted by site, then date, so the part
+    files are written in parallel and their concatenation in name order is
+    ordered by site and date.  Each part starts with the header line; dates
+    are yyyy-MM-dd, NULL is an empty field and doubles are written in a
+    form that reads back to the same value.
     """
     cols = [F.col("site"), F.col("date")] + [F.col(c) for c in MEASUREMENTS]
     out = df.select(*cols).toDF(*CSV_HEADER).orderBy("site", "date")
-    if single_file:
-        out = out.coalesce(1)
     out.write.mode("errorifexists").option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
     return path
 

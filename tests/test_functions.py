@@ -72,8 +72,11 @@ def test_daily_csv_round_trip(spark, root, scratch):
     back = daily_table(read_daily_csv(spark, path))
     assert_rows_equal(rows_of(back.toPandas(), back.schema), rows_of(daily.toPandas(), daily.schema), back.schema,
                       rel=0, abs_=0)
-    lines = open([os.path.join(path, f) for f in os.listdir(path) if f.endswith(".csv")][0]).read().splitlines()
-    assert lines[0] == "site,date,PM2.5,AOD_055,temp_2m_K,dewpoint_K,precipitation_m,solar_radiation_Jm2," \
-                       "surface_pressure_Pa,wind_speed_10m"
-    keys = [tuple(line.split(",")[:2]) for line in lines[1:]]
-    assert keys == sorted(keys)
+    header = "site,date,PM2.5,AOD_055,temp_2m_K,dewpoint_K,precipitation_m,solar_radiation_Jm2," \
+             "surface_pressure_Pa,wind_speed_10m"
+    keys = []
+    for name in sorted(f for f in os.listdir(path) if f.endswith(".csv")):
+        lines = open(os.path.join(path, name)).read().splitlines()
+        assert lines[0] == header
+        keys += [tuple(line.split(",")[:2]) for line in lines[1:]]
+    assert keys == sorted(keys) and len(keys) == daily.count()
