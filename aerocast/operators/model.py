@@ -41,12 +41,9 @@ def forecaster(trees: int = DEFAULT_TREES, step: float = DEFAULT_STEP) -> Pipeli
 
 
 def fit(split_rows: DataFrame, trees: int = DEFAULT_TREES, step: float = DEFAULT_STEP) -> PipelineModel:
-    """Fit on the 'train' rows only; the input is cached for the boosting iterations."""
-    train = split_rows.where(F.col("split") == "train").select(*FEATURES, "target").persist()
-    try:
-        return forecaster(trees, step).fit(train)
-    finally:
-        train.unpersist()
+    """Fit on the 'train' rows only (the boosting loop caches its own input)."""
+    train = split_rows.where(F.col("split") == "train").select(*FEATURES, "target")
+    return forecaster(trees, step).fit(train)
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:

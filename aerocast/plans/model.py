@@ -35,11 +35,15 @@ def trained_bundle(spark: SparkSession, data_dir: str, trees: int = mdl.DEFAULT_
     log = RunLog(spark, root)
     done = log.completed()
     if "bundle" not in done:
-        split = feat.with_split(feat.training_table(featured_daily(spark, data_dir)))
-        model = mdl.fit(split, trees, step)
-        metrics = mdl.holdout_metrics(model, split)
-        path = os.path.join(root, f"bundle-{uuid.uuid4().hex}")
-        mdl.save_bundle(model, metrics, path)
+        # The split rows feed the fit and both metric passes: build them once.
+        split = feat.with_split(feat.training_table(featured_daily(spark, data_dir))).persist()
+        try:
+            model = mdl.fit(split, trees, step)
+            metrics = mdl.holdout_metrics(model, split)
+            path = os.path.join(root, f"bundle-{uuid.uuid4().hex}")
+            mdl.save_bundle(model, metrics, path)
+        finally:
+            split.unpersist()
         log.record("bundle", path)
         done = {"bundle": path}
     return mdl.load_bundle(spark, done["bundle"])
@@ -75,12 +79,15 @@ def model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     ``same`` is true when the reloaded bundle predicts exactly as the model
     did before saving; ``feature_order`` is the order the bundle recorded.
     """
-    split = feat.with_split(feat.training_table(featured_daily(spark, data_dir)))
-    model = mdl.fit(split)
+    split = feat.with_split(feat.training_table(featured_daily(spark, data_dir))).persist()
+    try:
+        model = mdl.fit(split)
+        path = os.path.join(shared_dir(spark), "bundle_round_trip", uuid.uuid4().hex)
+        mdl.save_bundle(model, mdl.holdout_metrics(model, split), path)
+    finally:
+        split.unpersist()
     rows = feat.complete_rows(featured_daily(spark, data_dir))
     before = mdl.score(model, rows).select("site", "date", F.col("prediction").alias("prediction"))
-    path = os.path.join(shared_dir(spark), "bundle_round_trip", uuid.uuid4().hex)
-    mdl.save_bundle(model, mdl.holdout_metrics(model, split), path)
     reloaded, order, _ = mdl.load_bundle(spark, path)
     after = mdl.score(reloaded, rows).select("site", "date", F.col("prediction").alias("reloaded_prediction"))
     joined = before.join(after, ["site", "date"])
