@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerocast.operators import raster
-from aerocast.sources import grid
+from aerocast.sources import grid as grids
 from aerocast.sources.tables import read_table
 
 PIXEL_TABLES = {"aerosol": "aerosol_pixels", "weather": "weather_pixels"}
@@ -19,9 +19,9 @@ def _boundaries(spark, data_dir):
     return read_table(spark, data_dir, "boundaries")
 
 
-def region_mask(spark: SparkSession, data_dir: str, grid_name: str = "aerosol", pixels: DataFrame | None = None):
+def region_mask(spark: SparkSession, data_dir: str, grid: str = "aerosol", pixels: DataFrame | None = None):
     """(site, x, y) cells of a grid inside each site's region."""
-    px = pixels if pixels is not None else read_table(spark, data_dir, PIXEL_TABLES[grid_name])
+    px = pixels if pixels is not None else read_table(spark, data_dir, PIXEL_TABLES[grid])
     return raster.clip_to_region(_sites(spark, data_dir), _boundaries(spark, data_dir), px)
 
 
@@ -30,9 +30,9 @@ def select_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return raster.select_region(_sites(spark, data_dir), _boundaries(spark, data_dir))
 
 
-def clip_to_region(spark: SparkSession, data_dir: str, grid_name: str = "aerosol") -> DataFrame:
-    """Grid cells whose centres lie inside each site's region."""
-    return region_mask(spark, data_dir, grid_name)
+def clip_to_region(spark: SparkSession, data_dir: str, grid: str = "aerosol") -> DataFrame:
+    """Grid cells (aerosol or weather grid) whose centres lie inside each site's region."""
+    return region_mask(spark, data_dir, grid)
 
 
 def daily_composite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,13 +42,13 @@ def daily_composite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zonal_aod_mean(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Per site and day: mean over the region's cells of their daily aerosol composites."""
-    px = grid.scan_grid(spark, data_dir, "aerosol", start=start, end=end)
+    px = grids.scan_grid(spark, data_dir, "aerosol", start=start, end=end)
     mask = region_mask(spark, data_dir, "aerosol", px)
     return raster.zonal_aod_mean(mask, raster.daily_composite(px))
 
 
 def _weather_pixels(spark, data_dir, start=None, end=None):
-    return grid.scan_grid(spark, data_dir, "weather", start=start, end=end)
+    return grids.scan_grid(spark, data_dir, "weather", start=start, end=end)
 
 
 def zonal_weather_mean(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
@@ -67,4 +67,4 @@ def wind_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_grid(spark: SparkSession, data_dir: str, collection: str = "aerosol", bands=None,
               start="2024-12-25", end="2025-01-01") -> DataFrame:
     """Chosen bands of a pixel collection for start <= ts < end (UTC)."""
-    return grid.scan_grid(spark, data_dir, collection, bands, start, end)
+    return grids.scan_grid(spark, data_dir, collection, bands, start, end)
