@@ -165,3 +165,25 @@ def guideline_streaks(exceedance: DataFrame, period: str = "24h") -> DataFrame:
         F.count(F.lit(1)).alias("n_days"), F.max("mean").alias("peak_mean"),
     )
     return runs.select("site", "pollutant", "streak_start", "streak_end", "n_days", "peak_mean")
+
+
+def late_reading_impact(readings: DataFrame) -> DataFrame:
+    """Per (site, UTC day): the daily PM2.5 mean with all readings and with on-time readings only.
+
+    A distinct reading is on time when its first copy arrived before the
+    day's revision horizon, which is exactly what the streaming mean counts.
+    ``revision`` is how much the late readings move the mean.
+    """
+    pm = readings.where(F.col("pollutant") == "pm25").select(
+        "site", day_of().alias("date"), "station", "ts", "value", "received_at")
+    distinct = pm.groupBy("site", "date", "station", "ts", "value").agg(F.min("received_at").alias("first"))
+    on_time = F.col("first") <= horizon_end(F.col("date"))
+    v = usable("value")
+    agg = distinct.groupBy("site", "date").agg(
+        F.avg(v).alias("pm25_all"), F.count(v).alias("n_all"),
+        F.avg(F.when(on_time, v)).alias("pm25_on_time"), F.count(F.when(on_time, v)).alias("n_on_time"),
+    )
+    return agg.select(
+        "site", "date", "pm25_all", "pm25_on_time", "n_all", "n_on_time",
+        (F.col("pm25_all") - F.col("pm25_on_time")).alias("revision"),
+    )

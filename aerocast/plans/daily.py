@@ -83,3 +83,10 @@ def series_freshness(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
         (F.col("_has_y") == 0).alias("yesterday_missing"),
     )
 
+
+
+def aqi_band_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site, calendar year and AQI band: the number of stored days in that band."""
+    rows = _with_aqi(spark, data_dir).select(
+        "site", F.year("date").alias("year"), aqi.category("aqi_int").alias("category"))
+    return rows.groupBy("site", "year", "category").agg(F.count(F.lit(1)).alias("n_days"))

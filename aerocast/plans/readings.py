@@ -41,3 +41,8 @@ def guideline_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of consecutive days above the 24-hour guideline per site and pollutant."""
     exceed = rd.guideline_exceedance(rd.distinct_readings(_readings(spark, data_dir)))
     return rd.guideline_streaks(exceed)
+
+
+def late_reading_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and day: how much readings arriving after the revision horizon move the PM2.5 mean."""
+    return rd.late_reading_impact(_readings(spark, data_dir))

@@ -11,6 +11,7 @@ from aerocast.operators import features as feat
 from aerocast.operators import model as mdl
 from aerocast.operators.readings import daily_pm25_mean
 from aerocast.plans import jobs, model, series
+from aerocast.plans import readings as readings_plans
 from aerocast.plans.common import load_daily
 from aerocast.sources import daily as daily_source
 from aerocast.sources.tables import read_table
@@ -180,3 +181,11 @@ def test_backtest_scores_hold_out_rows_only(spark, root):
         assert math.isclose(round(math.expm1(scored[(r.site, r.feature_date)]) * 100) / 100, r.predicted_pm25,
                             abs_tol=0.011)
         assert r.band_hit == (r.predicted_category == r.observed_category)
+
+
+def test_on_time_mean_equals_stream_rule(spark, root):
+    data = os.path.join(root, "odd")
+    impact = readings_plans.late_reading_impact(spark, data).select(
+        "site", "date", F.col("pm25_on_time").alias("pm25"), F.col("n_on_time").alias("n_readings"))
+    on_time = daily_pm25_mean(read_table(spark, data, "pollutant_readings"), within_horizon=True)
+    _same(impact.where(F.col("n_readings") > 0), on_time.where(F.col("n_readings") > 0), rel=1e-9)
