@@ -80,3 +80,20 @@ def test_daily_csv_round_trip(spark, root, scratch):
         assert lines[0] == header
         keys += [tuple(line.split(",")[:2]) for line in lines[1:]]
     assert keys == sorted(keys) and len(keys) == daily.count()
+
+
+def test_scan_grid_bands_and_half_open_range(spark, root):
+    import os
+
+    import pytest
+
+    from aerocast.sources.grid import scan_grid
+
+    data = os.path.join(root, "odd")
+    df = scan_grid(spark, data, "weather", ["u_component_of_wind_10m"], "2024-12-20", "2024-12-21")
+    assert df.columns == ["ts", "x", "y", "lon", "lat", "u_component_of_wind_10m"]
+    bounds = df.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
+    assert bounds.lo >= dt.datetime(2024, 12, 20) and bounds.hi < dt.datetime(2024, 12, 21)
+    assert scan_grid(spark, data, "aerosol", None, "2024-12-21", "2024-12-21").count() == 0
+    with pytest.raises(ValueError):
+        scan_grid(spark, data, "aerosol", ["temperature_2m"])
