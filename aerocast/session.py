@@ -42,6 +42,17 @@ def build_session(master: str = "local[*]", app: str = "aerocast", shuffle_parti
     return spark
 
 
+def require_utc(spark: SparkSession) -> None:
+    """Fail fast unless the session computes days and hours in UTC.
+
+    Days, hours and buckets in every job are UTC calendar units, and Spark
+    derives them in the session time zone, so another zone would shift them.
+    """
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    if zone not in ("UTC", "Etc/UTC", "GMT", "Z", "+00:00"):
+        raise ValueError(f"set spark.sql.session.timeZone to UTC (it is {zone!r}); days are UTC days")
+
+
 def _configured_shared_dir(spark: SparkSession) -> str | None:
     """The base folder named by ``spark.checkpoint.dir``, if the session sets one."""
     value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)

@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from aerocast.session import require_utc
+
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
@@ -14,6 +16,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
     """Read table ``name`` from ``data_dir``; with ``schema`` nothing is inferred."""
+    require_utc(spark)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)

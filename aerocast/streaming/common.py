@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from aerocast.session import require_utc
 from aerocast.sources.snapshots import RunLog
 
 
 def landed_stream(spark: SparkSession, folder: str, table: str, schema: StructType,
                   files_per_batch: int | None = None) -> DataFrame:
     """Stream of the files of ``table`` landing in ``folder`` (``<table>*.parquet``)."""
+    require_utc(spark)
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

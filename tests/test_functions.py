@@ -97,3 +97,18 @@ def test_scan_grid_bands_and_half_open_range(spark, root):
     assert scan_grid(spark, data, "aerosol", None, "2024-12-21", "2024-12-21").count() == 0
     with pytest.raises(ValueError):
         scan_grid(spark, data, "aerosol", ["temperature_2m"])
+
+
+def test_jobs_refuse_a_non_utc_session(spark, root):
+    import os
+
+    import pytest
+
+    from aerocast.plans.daily import read_daily_table
+
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        with pytest.raises(ValueError):
+            read_daily_table(spark, os.path.join(root, "odd"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
