@@ -12,11 +12,13 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from aerocast.operators import gaps, merge, raster
 from aerocast.operators.readings import station_mean as station_mean_of
+from aerocast.functions.units import converted_weather
 from aerocast.plans.common import DEFAULT_AS_OF, as_date, load_daily
 from aerocast.plans.feeds import point_weather
 from aerocast.plans.series import backfill_rows, window_bounds
@@ -145,7 +147,7 @@ def replay_refresh_days(spark: SparkSession, data_dir: str, first="2024-12-26",
             series = read_snapshot(spark, done[key])
         else:
             merged, _ = refresh_series(spark, data_dir, series, day)
-            path = write_snapshot(merged, os.path.join(root, f"as_of={key}"))
+            path = write_snapshot(merged, os.path.join(root, f"as_of={key}", uuid.uuid4().hex))
             log.record(key, path)
             series = read_snapshot(spark, path)
         day += dt.timedelta(days=1)
@@ -185,15 +187,17 @@ def catch_up_series(spark: SparkSession, data_dir: str, series: DataFrame, as_of
         )).alias("n"),
     ).select("site", F.col("n.date").alias("date"), F.col("n.kind").alias("kind"))
 
-    station_tail = feeds.hourly_tail_mean(read_table(spark, data_dir, "station_payloads"))
-    pm25 = station_tail.where(F.col("pm25").isNotNull()).groupBy(*KEY).agg(F.avg("pm25").alias("pm25"))
     # Only the days some site needs; at most one per calendar day of the period, so the broadcast is bounded.
     days = F.broadcast(needed.select("date").distinct())
+    payloads = read_table(spark, data_dir, "station_payloads").join(days, "date", "left_semi")
+    station_tail = feeds.hourly_tail_mean(payloads)
+    pm25 = station_tail.where(F.col("pm25").isNotNull()).groupBy(*KEY).agg(F.avg("pm25").alias("pm25"))
     aer_px = read_table(spark, data_dir, "aerosol_pixels")
     aer_px = aer_px.join(days, F.to_date(aer_px["ts"]) == days["date"], "left_semi")
     satellite = raster.zonal_aod_mean(raster.clip_to_region(sites, boundaries, aer_px), raster.daily_composite(aer_px))
     fallback = gaps.recent_mean(series).withColumnRenamed("AOD_055", "_aod_fallback")
-    point = point_weather(spark, data_dir, wind_factor)
+    weather_payloads = read_table(spark, data_dir, "weather_payloads").join(days, "date", "left_semi")
+    point = feeds.weather_readings(weather_payloads).select("site", "date", *converted_weather(wind_factor))
 
     fresh = (
         needed.join(pm25, KEY, "left")
@@ -249,7 +253,7 @@ def catch_up_daily(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     done = log.completed()
     if key in done:
         return read_snapshot(spark, done[key])
-    run = os.path.join(root, f"as_of={key}")
+    run = os.path.join(root, f"as_of={key}", uuid.uuid4().hex)  # a fresh folder per attempt
     result, report = catch_up_series(spark, data_dir, load_daily(spark, data_dir), as_of, wind_factor)
     path = write_snapshot(result, os.path.join(run, "daily"))
     report.write.mode("errorifexists").parquet(os.path.join(run, "sites"))

@@ -51,7 +51,8 @@ def test_catch_up_runs_once_per_day(spark, root, scratch):
     second = jobs.catch_up_daily(spark, data, "2025-01-01", state=state)
     assert first.inputFiles() == second.inputFiles()
     _same(first, second)
-    report = spark.read.parquet(os.path.join(state, "as_of=2025-01-01", "sites"))
+    run = os.path.dirname(first.inputFiles()[0].replace("file://", "").replace("file:", ""))
+    report = spark.read.parquet(os.path.join(os.path.dirname(run), "sites"))
     assert report.count() == read_table(spark, data, "sites").count()
 
 
