@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import functools
 import hashlib
 import os
+import re
 import tempfile
 import uuid
+import zoneinfo
 
 from pyspark.sql import SparkSession
 
@@ -49,10 +52,22 @@ def require_utc(spark: SparkSession) -> None:
     derives them in the session time zone, so another zone would shift them.
     """
     zone = spark.conf.get("spark.sql.session.timeZone")
-    if zone not in ("UTC", "Etc/UTC", "GMT", "Z", "+00:00"):
+    if not _is_utc(zone):
         raise ValueError(f"set spark.sql.session.timeZone to UTC (it is {zone!r}); days are UTC days")
 
 
+def _is_utc(zone: str) -> bool:
+    """True for any spelling of a fixed zero offset (UTC, Etc/UTC, GMT, Z, +00:00, ...)."""
+    if re.fullmatch(r"(UTC|GMT|UT)?[+-]?0{1,2}(:?00)?|Z|UTC|GMT|UT", zone):
+        return True
+    try:
+        tz = zoneinfo.ZoneInfo(zone)
+    except (zoneinfo.ZoneInfoNotFoundError, ValueError):
+        return False
+    probes = [dt.datetime(year, month, 1) for year in (1990, 2024) for month in (1, 7)]
+    return all(tz.utcoffset(p) == dt.timedelta(0) for p in probes)
+
+
 def _configured_shared_dir(spark: SparkSession) -> str | None:
     """The base folder named by ``spark.checkpoint.dir``, if the session sets one."""
     value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
