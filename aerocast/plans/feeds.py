@@ -65,3 +65,8 @@ def quarantine_payloads(spark: SparkSession, data_dir: str, output: str | None =
     path = output or os.path.join(new_run_dir(spark, "quarantine"), "payloads")
     bad.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def station_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station: how often its feed gives a usable value, a zero or nothing, to spot failing monitors."""
+    return feeds.station_health(_stations(spark, data_dir))

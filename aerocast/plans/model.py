@@ -128,3 +128,13 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         aqi.category("predicted_aqi").alias("predicted_category"),
         aqi.category("observed_aqi").alias("observed_category"),
     ).withColumn("band_hit", F.col("predicted_category") == F.col("observed_category"))
+
+
+def forecast_band_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and observed AQI band: hold-out days, days whose forecast band was right, and the hit rate."""
+    bt = forecast_backtest(spark, data_dir)
+    agg = bt.groupBy("site", F.col("observed_category").alias("category")).agg(
+        F.count(F.lit(1)).alias("n_days"), F.count(F.when(F.col("band_hit"), True)).alias("n_hits"),
+        F.avg("abs_error").alias("mae"),
+    )
+    return agg.withColumn("hit_rate", F.col("n_hits") / F.col("n_days"))

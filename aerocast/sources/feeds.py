@@ -158,3 +158,32 @@ def weather_quarantine(payloads: DataFrame) -> DataFrame:
 def quarantine(station_payloads: DataFrame, weather_payloads: DataFrame) -> DataFrame:
     """Every bad landed payload row of both feeds (repeats kept), with its reason."""
     return station_quarantine(station_payloads).unionByName(weather_quarantine(weather_payloads))
+
+
+def station_health(payloads: DataFrame) -> DataFrame:
+    """Per station: fetches, credited days, and days whose latest value is usable, zero or missing.
+
+    ``n_bad_payloads`` counts landed rows that are malformed or carry an
+    error status.  Two aggregation levels, (station, day) then station,
+    each with a partial step before its shuffle.
+    """
+    rows = parsed(payloads).select(
+        "site", "station", "date", "fetched_at", current_pm25().alias("pm25"),
+        (F.col("v").isNull() | ~_status_ok(F.col("v"))).alias("bad"),
+    )
+    per_day = rows.groupBy(*STATION_KEY).agg(
+        F.max(F.struct("fetched_at", "pm25")).alias("best"),
+        F.count(F.lit(1)).alias("n_fetches"),
+        F.count(F.when(F.col("bad"), True)).alias("n_bad"),
+    )
+    value = F.col("best.pm25")
+    return per_day.groupBy("site", "station").agg(
+        F.sum("n_fetches").cast("long").alias("n_fetches"),
+        F.count(F.lit(1)).alias("n_days"),
+        F.count(F.when(value != 0, True)).alias("n_usable_days"),
+        F.count(F.when(value == 0, True)).alias("n_zero_days"),
+        F.count(F.when(value.isNull(), True)).alias("n_missing_days"),
+        F.sum("n_bad").cast("long").alias("n_bad_payloads"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+    )

@@ -190,3 +190,17 @@ def test_on_time_mean_equals_stream_rule(spark, root):
         "site", "date", F.col("pm25_on_time").alias("pm25"), F.col("n_on_time").alias("n_readings"))
     on_time = daily_pm25_mean(read_table(spark, data, "pollutant_readings"), within_horizon=True)
     _same(impact.where(F.col("n_readings") > 0), on_time.where(F.col("n_readings") > 0), rel=1e-9)
+
+
+def test_band_accuracy_equals_brute_force_over_backtest(spark, root):
+    data = os.path.join(root, "sf0.001")
+    bt = model.forecast_backtest(spark, data).toPandas()
+    want = {}
+    for r in bt.itertuples():
+        n, hits, errs = want.get((r.site, r.observed_category), (0, 0, []))
+        want[(r.site, r.observed_category)] = (n + 1, hits + int(r.band_hit), errs + [r.abs_error])
+    got = {(r.site, r.category): r for r in model.forecast_band_accuracy(spark, data).collect()}
+    assert set(got) == set(want)
+    for key, (n, hits, errs) in want.items():
+        assert (got[key].n_days, got[key].n_hits) == (n, hits)
+        assert math.isclose(got[key].hit_rate, hits / n) and math.isclose(got[key].mae, sum(errs) / n)
