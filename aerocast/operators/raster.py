@@ -1,11 +1,12 @@
 """Pixel grids clipped to site regions and reduced to daily regional means.
 
 Point-in-polygon runs on the distinct grid cells only, never on the pixel
-rows.  Each region feature's bounding box is covered by coarse tiles, so
-matching cells to candidate features is an equi-join on the tile key; the
-even-odd ray test then runs per (cell, feature) with higher-order functions
-over the ring edges, inside the JVM.  The resulting (site, x, y) mask is
-small and joins back onto the pixels.
+rows, and once per boundary feature however many sites share it.  Each
+feature's bounding box is covered by coarse tiles, so matching cells to
+candidate features is an equi-join on the tile key.  The even-odd ray test
+then runs per (cell, feature) with higher-order functions inside the JVM,
+over only the ring edges that span the cell's latitude band.  The
+resulting (site, x, y) mask is small and joins back onto the pixels.
 """
 
 from __future__ import annotations
@@ -39,34 +40,66 @@ def grid_cells(pixels: DataFrame) -> DataFrame:
     return pixels.groupBy("x", "y").agg(F.min("lon").alias("lon"), F.min("lat").alias("lat"))
 
 
-def _ring_contains(ring: Column, px: Column, py: Column) -> Column:
-    """Even-odd ray test of a point against one closed ring."""
-    def crosses(acc, i):
-        a = F.get(ring, i)
-        b = F.get(ring, i + 1)
-        xi, yi, xj, yj = a["lon"], a["lat"], b["lon"], b["lat"]
-        straddles = (yi > py) != (yj > py)
-        x_cross = (xj - xi) * (py - yi) / (yj - yi) + xi
+BAND_MARGIN = 1e-9  # degrees; edges within this of a band still belong to it
+
+
+def _ring_edges(ring: Column) -> Column:
+    """The edges of a closed ring as structs (x1, y1, x2, y2)."""
+    def edge(i):
+        a, b = F.get(ring, i), F.get(ring, i + 1)
+        return F.struct(a["lon"].alias("x1"), a["lat"].alias("y1"), b["lon"].alias("x2"), b["lat"].alias("y2"))
+
+    return F.transform(F.sequence(F.lit(0), F.size(ring) - 2), edge)
+
+
+def _odd_crossings(edges: Column, px: Column, py: Column) -> Column:
+    """Even-odd ray test: does a ray from (px, py) towards +x cross an odd number of edges?"""
+    def step(acc, e):
+        straddles = (e["y1"] > py) != (e["y2"] > py)
+        x_cross = (e["x2"] - e["x1"]) * (py - e["y1"]) / (e["y2"] - e["y1"]) + e["x1"]
         return acc != (straddles & (px < x_cross))
 
-    edges = F.sequence(F.lit(0), F.size(ring) - 2)
-    return F.aggregate(edges, F.lit(False), crosses)
+    return F.aggregate(edges, F.lit(False), step)
 
 
-def inside_feature(rings: Column, px: Column, py: Column) -> Column:
+def inside_feature(rings_edges: Column, px: Column, py: Column) -> Column:
     """Inside a feature: inside an odd number of its rings (later rings cut holes)."""
-    hits = F.size(F.filter(rings, lambda r: _ring_contains(r, px, py)))
+    hits = F.size(F.filter(rings_edges, lambda edges: _odd_crossings(edges, px, py)))
     return (hits % 2) == 1
 
 
-def region_features(sites: DataFrame, boundaries: DataFrame, tile: float = TILE_DEGREES) -> DataFrame:
-    """Each site's features with their rings, bounding box and the tiles covering it."""
-    feats = select_region(sites, boundaries).join(boundaries.select("feature_id", "rings"), "feature_id")
+def feature_bands(features: DataFrame, tile: float = TILE_DEGREES) -> DataFrame:
+    """(feature_id, ty, rings): per latitude band of a feature, each ring's edges that span it.
+
+    A horizontal ray at a latitude inside band ``ty`` can only cross edges
+    whose latitude range reaches into that band, so the ring test of a cell
+    needs only its band's edges.  Per band the list holds at most one entry
+    per ring of the feature.
+    """
+    rings = features.select("feature_id", F.posexplode("rings").alias("ring_no", "ring"))
+    lats = F.transform("ring", lambda p: p["lat"])
+    per_ring = rings.select(
+        "feature_id", "ring_no", _ring_edges(F.col("ring")).alias("edges"),
+        F.array_min(lats).alias("lo"), F.array_max(lats).alias("hi"),
+    )
+    banded = per_ring.select(
+        "feature_id", "ring_no", "edges",
+        F.explode(F.sequence(F.floor(F.col("lo") / tile), F.floor(F.col("hi") / tile))).alias("ty"),
+    )
+    low = F.col("ty") * tile - BAND_MARGIN
+    high = (F.col("ty") + 1) * tile + BAND_MARGIN
+    in_band = F.filter("edges", lambda e: (F.least(e["y1"], e["y2"]) <= high) & (F.greatest(e["y1"], e["y2"]) >= low))
+    return banded.select("feature_id", "ty", in_band.alias("edges")).groupBy("feature_id", "ty").agg(
+        F.collect_list("edges").alias("rings"))
+
+
+def feature_tiles(features: DataFrame, tile: float = TILE_DEGREES) -> DataFrame:
+    """(feature_id, tx, ty) tiles covering each feature's bounding box, with the box."""
     points = F.flatten("rings")
     lons = F.transform(points, lambda p: p["lon"])
     lats = F.transform(points, lambda p: p["lat"])
-    boxed = feats.select(
-        "site", "feature_id", "rings",
+    boxed = features.select(
+        "feature_id",
         F.array_min(lons).alias("min_lon"), F.array_max(lons).alias("max_lon"),
         F.array_min(lats).alias("min_lat"), F.array_max(lats).alias("max_lat"),
     )
@@ -77,18 +110,27 @@ def region_features(sites: DataFrame, boundaries: DataFrame, tile: float = TILE_
 
 def clip_to_region(sites: DataFrame, boundaries: DataFrame, pixels: DataFrame,
                    tile: float = TILE_DEGREES) -> DataFrame:
-    """(site, x, y) of the grid cells whose centre lies inside the site's region."""
+    """(site, x, y) of the grid cells whose centre lies inside the site's region.
+
+    Each needed feature is tested once per candidate cell, however many
+    sites share it; cells meet features through an equi-join on tiles of
+    the feature's bounding box, and the ray test uses only the edges of the
+    cell's latitude band.
+    """
+    regions = select_region(sites, boundaries)
+    features = boundaries.join(regions.select("feature_id").distinct(), "feature_id", "left_semi").select(
+        "feature_id", "rings")
     cells = grid_cells(pixels).select(
         "x", "y", "lon", "lat",
         F.floor(F.col("lon") / tile).alias("tx"), F.floor(F.col("lat") / tile).alias("ty"),
     )
-    feats = region_features(sites, boundaries, tile)
-    cand = cells.join(feats, ["tx", "ty"]).where(
+    cand = cells.join(feature_tiles(features, tile), ["tx", "ty"]).where(
         F.col("lon").between(F.col("min_lon"), F.col("max_lon"))
         & F.col("lat").between(F.col("min_lat"), F.col("max_lat"))
     )
-    inside = cand.where(inside_feature(F.col("rings"), F.col("lon"), F.col("lat")))
-    return inside.select("site", "x", "y").distinct()
+    tested = cand.join(feature_bands(features, tile), ["feature_id", "ty"])
+    inside = tested.where(inside_feature(F.col("rings"), F.col("lon"), F.col("lat"))).select("feature_id", "x", "y")
+    return inside.join(regions, "feature_id").select("site", "x", "y").distinct()
 
 
 def daily_composite(aerosol: DataFrame, band: str = AEROSOL_BAND) -> DataFrame:
