@@ -110,7 +110,13 @@ def feature_tiles(features: DataFrame, tile: float = TILE_DEGREES) -> DataFrame:
 
 def clip_to_region(sites: DataFrame, boundaries: DataFrame, pixels: DataFrame,
                    tile: float = TILE_DEGREES) -> DataFrame:
-    """(site, x, y) of the grid cells whose centre lies inside the site's region.
+    """(site, x, y) of the grid cells of ``pixels`` whose centre lies inside the site's region."""
+    return clip_cells(sites, boundaries, grid_cells(pixels), tile)
+
+
+def clip_cells(sites: DataFrame, boundaries: DataFrame, cells: DataFrame,
+               tile: float = TILE_DEGREES) -> DataFrame:
+    """(site, x, y) of the given cells (x, y, lon, lat) whose centre lies inside the site's region.
 
     Each needed feature is tested once per candidate cell, however many
     sites share it; cells meet features through an equi-join on tiles of
@@ -120,7 +126,7 @@ def clip_to_region(sites: DataFrame, boundaries: DataFrame, pixels: DataFrame,
     regions = select_region(sites, boundaries)
     features = boundaries.join(regions.select("feature_id").distinct(), "feature_id", "left_semi").select(
         "feature_id", "rings")
-    cells = grid_cells(pixels).select(
+    cells = cells.select(
         "x", "y", "lon", "lat",
         F.floor(F.col("lon") / tile).alias("tx"), F.floor(F.col("lat") / tile).alias("ty"),
     )
@@ -135,8 +141,26 @@ def clip_to_region(sites: DataFrame, boundaries: DataFrame, pixels: DataFrame,
 
 def daily_composite(aerosol: DataFrame, band: str = AEROSOL_BAND) -> DataFrame:
     """Per (UTC day, x, y): mean of the non-null passes; copies of a pass count once."""
-    passes = aerosol.where(F.col(band).isNotNull()).groupBy("ts", "x", "y").agg(F.max(band).alias("v"))
-    return passes.groupBy(F.to_date("ts").alias("date"), "x", "y").agg(F.avg("v").alias("value"))
+    return _composite_with_centre(aerosol, band).select("date", "x", "y", "value")
+
+
+def _composite_with_centre(aerosol: DataFrame, band: str = AEROSOL_BAND) -> DataFrame:
+    passes = aerosol.where(F.col(band).isNotNull()).groupBy("ts", "x", "y").agg(
+        F.max(band).alias("v"), F.min("lon").alias("lon"), F.min("lat").alias("lat"))
+    return passes.groupBy(F.to_date("ts").alias("date"), "x", "y").agg(
+        F.avg("v").alias("value"), F.min("lon").alias("lon"), F.min("lat").alias("lat"))
+
+
+def regional_aod(sites: DataFrame, boundaries: DataFrame, aerosol: DataFrame,
+                 tile: float = TILE_DEGREES) -> DataFrame:
+    """Per (site, day): regional aerosol from the pixels in one scan.
+
+    Only cells with a composite value can contribute, so the region mask is
+    built from the composite's own cells and the pixels are read once.
+    """
+    comp = _composite_with_centre(aerosol)
+    cells = comp.groupBy("x", "y").agg(F.min("lon").alias("lon"), F.min("lat").alias("lat"))
+    return zonal_aod_mean(clip_cells(sites, boundaries, cells, tile), comp.select("date", "x", "y", "value"))
 
 
 def zonal_aod_mean(mask: DataFrame, composite: DataFrame) -> DataFrame:
@@ -149,16 +173,28 @@ def zonal_aod_mean(mask: DataFrame, composite: DataFrame) -> DataFrame:
 
 
 def weather_cells(weather: DataFrame) -> DataFrame:
-    """One row per image cell (copies of (ts, x, y) collapse) with its UTC day."""
+    """One row per image cell (copies of (ts, x, y) collapse) with its UTC day and centre."""
     bands = list(WEATHER_BANDS) + [U_BAND, V_BAND]
-    return weather.groupBy("ts", "x", "y").agg(*[F.max(b).alias(b) for b in bands]).withColumn(
-        "date", F.to_date("ts")
-    )
+    return weather.groupBy("ts", "x", "y").agg(
+        *[F.max(b).alias(b) for b in bands], F.min("lon").alias("lon"), F.min("lat").alias("lat")
+    ).withColumn("date", F.to_date("ts"))
+
+
+def regional_weather(sites: DataFrame, boundaries: DataFrame, weather: DataFrame,
+                     tile: float = TILE_DEGREES) -> DataFrame:
+    """Per (site, day): regional weather and wind components from the pixels in one scan."""
+    images = weather_cells(weather)
+    cells = images.groupBy("x", "y").agg(F.min("lon").alias("lon"), F.min("lat").alias("lat"))
+    return _zonal_wind_of_cells(clip_cells(sites, boundaries, cells, tile), images)
 
 
 def zonal_wind(mask: DataFrame, weather: DataFrame) -> DataFrame:
     """Per (site, day): regional means of all bands, including the wind components."""
-    cells = weather_cells(weather).join(mask, ["x", "y"])
+    return _zonal_wind_of_cells(mask, weather_cells(weather))
+
+
+def _zonal_wind_of_cells(mask: DataFrame, images: DataFrame) -> DataFrame:
+    cells = images.join(mask, ["x", "y"])
     aggs = [F.avg(b).alias(c) for b, c in WEATHER_BANDS.items()]
     aggs += [F.avg(U_BAND).alias("u_mean"), F.avg(V_BAND).alias("v_mean")]
     means = cells.groupBy("site", "date").agg(*aggs)

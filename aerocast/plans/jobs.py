@@ -79,12 +79,12 @@ def refresh_series(spark: SparkSession, data_dir: str, series: DataFrame, as_of,
     spine = gaps.date_spine(sites, start, end)
 
     aer_px = grid.scan_grid(spark, data_dir, "aerosol", start=start, end=as_of)
-    aer_mask = raster.clip_to_region(sites, boundaries, aer_px)
-    satellite = raster.zonal_aod_mean(aer_mask, raster.daily_composite(aer_px))
+    satellite = raster.regional_aod(sites, boundaries, aer_px)
     aerosol = gaps.fill_from_latest(stored.select(*KEY, "AOD_055"), satellite, spine, start, "forward")
 
     wx_px = grid.scan_grid(spark, data_dir, "weather", start=start, end=as_of)
-    wx_grid = raster.zonal_weather_mean(raster.clip_to_region(sites, boundaries, wx_px), wx_px)
+    wx_grid = raster.regional_weather(sites, boundaries, wx_px).select(
+        "site", "date", *raster.WEATHER_BANDS.values(), "wind_speed_10m")
     point = point_weather(spark, data_dir, wind_factor).where(F.col("date").between(F.lit(start), F.lit(end)))
     weather = merge.weather_fallback(wx_grid, point)
 
@@ -194,7 +194,7 @@ def catch_up_series(spark: SparkSession, data_dir: str, series: DataFrame, as_of
     pm25 = station_tail.where(F.col("pm25").isNotNull()).groupBy(*KEY).agg(F.avg("pm25").alias("pm25"))
     aer_px = read_table(spark, data_dir, "aerosol_pixels")
     aer_px = aer_px.join(days, F.to_date(aer_px["ts"]) == days["date"], "left_semi")
-    satellite = raster.zonal_aod_mean(raster.clip_to_region(sites, boundaries, aer_px), raster.daily_composite(aer_px))
+    satellite = raster.regional_aod(sites, boundaries, aer_px)
     fallback = gaps.recent_mean(series).withColumnRenamed("AOD_055", "_aod_fallback")
     weather_payloads = read_table(spark, data_dir, "weather_payloads").join(days, "date", "left_semi")
     point = feeds.weather_readings(weather_payloads).select("site", "date", *converted_weather(wind_factor))

@@ -43,8 +43,7 @@ def daily_composite(spark: SparkSession, data_dir: str) -> DataFrame:
 def zonal_aod_mean(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Per site and day: mean over the region's cells of their daily aerosol composites."""
     px = grids.scan_grid(spark, data_dir, "aerosol", start=start, end=end)
-    mask = region_mask(spark, data_dir, "aerosol", px)
-    return raster.zonal_aod_mean(mask, raster.daily_composite(px))
+    return raster.regional_aod(_sites(spark, data_dir), _boundaries(spark, data_dir), px)
 
 
 def _weather_pixels(spark, data_dir, start=None, end=None):
@@ -54,13 +53,14 @@ def _weather_pixels(spark, data_dir, start=None, end=None):
 def zonal_weather_mean(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Per site and day: regional reanalysis weather in stored units."""
     px = _weather_pixels(spark, data_dir, start, end)
-    return raster.zonal_weather_mean(region_mask(spark, data_dir, "weather", px), px)
+    wind = raster.regional_weather(_sites(spark, data_dir), _boundaries(spark, data_dir), px)
+    return wind.select("site", "date", *raster.WEATHER_BANDS.values(), "wind_speed_10m")
 
 
 def wind_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and day: mean wind components and the speed derived from them."""
     px = _weather_pixels(spark, data_dir)
-    wind = raster.zonal_wind(region_mask(spark, data_dir, "weather", px), px)
+    wind = raster.regional_weather(_sites(spark, data_dir), _boundaries(spark, data_dir), px)
     return wind.select("site", "date", "u_mean", "v_mean", "wind_speed_10m")
 
 

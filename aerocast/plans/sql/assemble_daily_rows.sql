@@ -39,15 +39,15 @@ wlatest AS (
 ),
 wr AS (
   SELECT site, date,
-    TRY_CAST(json_extract_string(payload, '$.daily.temperature_2m_mean[0]') AS DOUBLE) AS temperature_2m_mean,
-    TRY_CAST(json_extract_string(payload, '$.daily.dewpoint_2m_mean[0]') AS DOUBLE) AS dewpoint_2m_mean,
-    TRY_CAST(json_extract_string(payload, '$.daily.precipitation_sum[0]') AS DOUBLE) AS precipitation_sum,
-    TRY_CAST(json_extract_string(payload, '$.daily.shortwave_radiation_sum[0]') AS DOUBLE) AS shortwave_radiation_sum,
-    TRY_CAST(json_extract_string(payload, '$.daily.surface_pressure_mean[0]') AS DOUBLE) AS surface_pressure_mean,
-    TRY_CAST(json_extract_string(payload, '$.daily.wind_speed_10m_mean[0]') AS DOUBLE) AS wind_speed_10m_mean
+    TRY_CAST(json_extract_string((CASE WHEN json_valid(payload) THEN payload END), '$.daily.temperature_2m_mean[0]') AS DOUBLE) AS temperature_2m_mean,
+    TRY_CAST(json_extract_string((CASE WHEN json_valid(payload) THEN payload END), '$.daily.dewpoint_2m_mean[0]') AS DOUBLE) AS dewpoint_2m_mean,
+    TRY_CAST(json_extract_string((CASE WHEN json_valid(payload) THEN payload END), '$.daily.precipitation_sum[0]') AS DOUBLE) AS precipitation_sum,
+    TRY_CAST(json_extract_string((CASE WHEN json_valid(payload) THEN payload END), '$.daily.shortwave_radiation_sum[0]') AS DOUBLE) AS shortwave_radiation_sum,
+    TRY_CAST(json_extract_string((CASE WHEN json_valid(payload) THEN payload END), '$.daily.surface_pressure_mean[0]') AS DOUBLE) AS surface_pressure_mean,
+    TRY_CAST(json_extract_string((CASE WHEN json_valid(payload) THEN payload END), '$.daily.wind_speed_10m_mean[0]') AS DOUBLE) AS wind_speed_10m_mean
   FROM wlatest
-  WHERE json_valid(payload) AND coalesce(json_extract_string(payload, '$.error') <> 'true', true)
-    AND json_type(payload, '$.daily') = 'OBJECT'
+  WHERE json_valid(payload) AND coalesce(json_extract_string((CASE WHEN json_valid(payload) THEN payload END), '$.error') <> 'true', true)
+    AND json_type((CASE WHEN json_valid(payload) THEN payload END), '$.daily') = 'OBJECT'
 ),
 conv AS (
   SELECT site, date,
@@ -93,10 +93,12 @@ comp AS (
 ),
 zaod AS (SELECT m.site, c.date, avg(c.value) AS AOD_055 FROM comp c JOIN a_mask m USING (x, y) GROUP BY m.site, c.date),
 sr AS (
-  SELECT site, station, date, arg_max(pm25, (fetched_at, pm25 IS NOT NULL, pm25)) AS pm25
-  FROM (SELECT site, station, date, fetched_at, CASE WHEN json_valid(payload) AND json_extract_string(payload, '$.status') = 'ok'
-                AND json_type(payload, '$.data.iaqi.pm25.v') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT', 'UHUGEINT')
-           THEN CAST(json_extract_string(payload, '$.data.iaqi.pm25.v') AS DOUBLE) END AS pm25 FROM station_payloads)
+  SELECT site, station, date, max(pm25) AS pm25 FROM (
+    SELECT *, max(fetched_at) OVER (PARTITION BY site, station, date) AS latest
+    FROM (SELECT site, station, date, fetched_at, CASE WHEN json_valid(payload) AND json_extract_string((CASE WHEN json_valid(payload) THEN payload END), '$.status') = 'ok'
+                AND json_type((CASE WHEN json_valid(payload) THEN payload END), '$.data.iaqi.pm25.v') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT', 'UHUGEINT')
+           THEN CAST(json_extract_string((CASE WHEN json_valid(payload) THEN payload END), '$.data.iaqi.pm25.v') AS DOUBLE) END AS pm25 FROM station_payloads))
+  WHERE fetched_at = latest
   GROUP BY site, station, date
 ),
 sm AS (

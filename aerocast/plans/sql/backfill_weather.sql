@@ -28,15 +28,15 @@ wlatest AS (
 ),
 wr AS (
   SELECT site, date,
-    TRY_CAST(json_extract_string(payload, '$.daily.temperature_2m_mean[0]') AS DOUBLE) AS temperature_2m_mean,
-    TRY_CAST(json_extract_string(payload, '$.daily.dewpoint_2m_mean[0]') AS DOUBLE) AS dewpoint_2m_mean,
-    TRY_CAST(json_extract_string(payload, '$.daily.precipitation_sum[0]') AS DOUBLE) AS precipitation_sum,
-    TRY_CAST(json_extract_string(payload, '$.daily.shortwave_radiation_sum[0]') AS DOUBLE) AS shortwave_radiation_sum,
-    TRY_CAST(json_extract_string(payload, '$.daily.surface_pressure_mean[0]') AS DOUBLE) AS surface_pressure_mean,
-    TRY_CAST(json_extract_string(payload, '$.daily.wind_speed_10m_mean[0]') AS DOUBLE) AS wind_speed_10m_mean
+    TRY_CAST(json_extract_string((CASE WHEN json_valid(payload) THEN payload END), '$.daily.temperature_2m_mean[0]') AS DOUBLE) AS temperature_2m_mean,
+    TRY_CAST(json_extract_string((CASE WHEN json_valid(payload) THEN payload END), '$.daily.dewpoint_2m_mean[0]') AS DOUBLE) AS dewpoint_2m_mean,
+    TRY_CAST(json_extract_string((CASE WHEN json_valid(payload) THEN payload END), '$.daily.precipitation_sum[0]') AS DOUBLE) AS precipitation_sum,
+    TRY_CAST(json_extract_string((CASE WHEN json_valid(payload) THEN payload END), '$.daily.shortwave_radiation_sum[0]') AS DOUBLE) AS shortwave_radiation_sum,
+    TRY_CAST(json_extract_string((CASE WHEN json_valid(payload) THEN payload END), '$.daily.surface_pressure_mean[0]') AS DOUBLE) AS surface_pressure_mean,
+    TRY_CAST(json_extract_string((CASE WHEN json_valid(payload) THEN payload END), '$.daily.wind_speed_10m_mean[0]') AS DOUBLE) AS wind_speed_10m_mean
   FROM wlatest
-  WHERE json_valid(payload) AND coalesce(json_extract_string(payload, '$.error') <> 'true', true)
-    AND json_type(payload, '$.daily') = 'OBJECT'
+  WHERE json_valid(payload) AND coalesce(json_extract_string((CASE WHEN json_valid(payload) THEN payload END), '$.error') <> 'true', true)
+    AND json_type((CASE WHEN json_valid(payload) THEN payload END), '$.daily') = 'OBJECT'
 ),
 conv AS (
   SELECT site, date,

@@ -6,11 +6,11 @@ WITH latest AS (
     FROM station_payloads) WHERE rn = 1
 ),
 arrs AS (
-  SELECT site, station, date, json_extract(payload, '$.data.forecast.hourly.pm25') AS arr
+  SELECT site, station, date, json_extract((CASE WHEN json_valid(payload) THEN payload END), '$.data.forecast.hourly.pm25') AS arr
   FROM latest
-  WHERE json_valid(payload) AND json_extract_string(payload, '$.status') = 'ok'
-    AND json_type(payload, '$.data.forecast.hourly.pm25') = 'ARRAY'
-    AND json_array_length(payload, '$.data.forecast.hourly.pm25') > 0
+  WHERE json_valid(payload) AND json_extract_string((CASE WHEN json_valid(payload) THEN payload END), '$.status') = 'ok'
+    AND json_type((CASE WHEN json_valid(payload) THEN payload END), '$.data.forecast.hourly.pm25') = 'ARRAY'
+    AND json_array_length((CASE WHEN json_valid(payload) THEN payload END), '$.data.forecast.hourly.pm25') > 0
 ),
 hourly AS (
   SELECT site, station, date, i::INTEGER AS pos, CAST(json_array_length(arr) AS BIGINT) AS n,

@@ -22,10 +22,12 @@ daily AS (
   FROM lines WHERE date IS NOT NULL GROUP BY site, date
 ),
 sr AS (
-  SELECT site, station, date, arg_max(pm25, (fetched_at, pm25 IS NOT NULL, pm25)) AS pm25
-  FROM (SELECT site, station, date, fetched_at, CASE WHEN json_valid(payload) AND json_extract_string(payload, '$.status') = 'ok'
-                AND json_type(payload, '$.data.iaqi.pm25.v') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT', 'UHUGEINT')
-           THEN CAST(json_extract_string(payload, '$.data.iaqi.pm25.v') AS DOUBLE) END AS pm25 FROM station_payloads)
+  SELECT site, station, date, max(pm25) AS pm25 FROM (
+    SELECT *, max(fetched_at) OVER (PARTITION BY site, station, date) AS latest
+    FROM (SELECT site, station, date, fetched_at, CASE WHEN json_valid(payload) AND json_extract_string((CASE WHEN json_valid(payload) THEN payload END), '$.status') = 'ok'
+                AND json_type((CASE WHEN json_valid(payload) THEN payload END), '$.data.iaqi.pm25.v') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT', 'UHUGEINT')
+           THEN CAST(json_extract_string((CASE WHEN json_valid(payload) THEN payload END), '$.data.iaqi.pm25.v') AS DOUBLE) END AS pm25 FROM station_payloads))
+  WHERE fetched_at = latest
   GROUP BY site, station, date
 ),
 sm AS (

@@ -1,16 +1,17 @@
 -- Per station: fetches, credited days, usable/zero/missing days and bad payloads.
 -- DuckDB SQL over the landed tables registered as views under their names.
 WITH rows AS (
-  SELECT site, station, date, fetched_at, CASE WHEN json_valid(payload) AND json_extract_string(payload, '$.status') = 'ok'
-                AND json_type(payload, '$.data.iaqi.pm25.v') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT', 'UHUGEINT')
-           THEN CAST(json_extract_string(payload, '$.data.iaqi.pm25.v') AS DOUBLE) END AS pm25,
-         (NOT json_valid(payload) OR coalesce(json_extract_string(payload, '$.status'), '') <> 'ok') AS bad
+  SELECT site, station, date, fetched_at, CASE WHEN json_valid(payload) AND json_extract_string((CASE WHEN json_valid(payload) THEN payload END), '$.status') = 'ok'
+                AND json_type((CASE WHEN json_valid(payload) THEN payload END), '$.data.iaqi.pm25.v') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT', 'UHUGEINT')
+           THEN CAST(json_extract_string((CASE WHEN json_valid(payload) THEN payload END), '$.data.iaqi.pm25.v') AS DOUBLE) END AS pm25,
+         (NOT json_valid(payload) OR coalesce(json_extract_string((CASE WHEN json_valid(payload) THEN payload END), '$.status'), '') <> 'ok') AS bad
   FROM station_payloads
 ),
 per_day AS (
-  SELECT site, station, date, arg_max(pm25, (fetched_at, pm25 IS NOT NULL, pm25)) AS pm25,
+  SELECT site, station, date, max(pm25) FILTER (WHERE fetched_at = latest) AS pm25,
          count(*) AS n_fetches, count(*) FILTER (WHERE bad) AS n_bad
-  FROM rows GROUP BY site, station, date
+  FROM (SELECT *, max(fetched_at) OVER (PARTITION BY site, station, date) AS latest FROM rows)
+  GROUP BY site, station, date
 )
 SELECT site, station, sum(n_fetches)::BIGINT AS n_fetches, count(*)::BIGINT AS n_days,
   count(*) FILTER (WHERE pm25 <> 0)::BIGINT AS n_usable_days, count(*) FILTER (WHERE pm25 = 0)::BIGINT AS n_zero_days,
