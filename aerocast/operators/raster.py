@@ -68,44 +68,33 @@ def inside_feature(rings_edges: Column, px: Column, py: Column) -> Column:
     return (hits % 2) == 1
 
 
-def feature_bands(features: DataFrame, tile: float = TILE_DEGREES) -> DataFrame:
-    """(feature_id, ty, rings): per latitude band of a feature, each ring's edges that span it.
+def feature_tiles(features: DataFrame, tile: float = TILE_DEGREES) -> DataFrame:
+    """Tiles (tx, ty) covering each feature's bounding box, each with the box and its band's edges.
 
     A horizontal ray at a latitude inside band ``ty`` can only cross edges
-    whose latitude range reaches into that band, so the ring test of a cell
-    needs only its band's edges.  Per band the list holds at most one entry
-    per ring of the feature.
+    whose latitude range reaches into that band, so a tile carries, per
+    ring, just those edges.  Everything is computed within each feature's
+    row (no shuffle); a tile holds at most the feature's own edges.
     """
-    rings = features.select("feature_id", F.posexplode("rings").alias("ring_no", "ring"))
-    lats = F.transform("ring", lambda p: p["lat"])
-    per_ring = rings.select(
-        "feature_id", "ring_no", _ring_edges(F.col("ring")).alias("edges"),
-        F.array_min(lats).alias("lo"), F.array_max(lats).alias("hi"),
-    )
-    banded = per_ring.select(
-        "feature_id", "ring_no", "edges",
-        F.explode(F.sequence(F.floor(F.col("lo") / tile), F.floor(F.col("hi") / tile))).alias("ty"),
-    )
-    low = F.col("ty") * tile - BAND_MARGIN
-    high = (F.col("ty") + 1) * tile + BAND_MARGIN
-    in_band = F.filter("edges", lambda e: (F.least(e["y1"], e["y2"]) <= high) & (F.greatest(e["y1"], e["y2"]) >= low))
-    return banded.select("feature_id", "ty", in_band.alias("edges")).groupBy("feature_id", "ty").agg(
-        F.collect_list("edges").alias("rings"))
-
-
-def feature_tiles(features: DataFrame, tile: float = TILE_DEGREES) -> DataFrame:
-    """(feature_id, tx, ty) tiles covering each feature's bounding box, with the box."""
     points = F.flatten("rings")
     lons = F.transform(points, lambda p: p["lon"])
     lats = F.transform(points, lambda p: p["lat"])
     boxed = features.select(
-        "feature_id",
+        "feature_id", F.transform("rings", _ring_edges).alias("edges"),
         F.array_min(lons).alias("min_lon"), F.array_max(lons).alias("max_lon"),
         F.array_min(lats).alias("min_lat"), F.array_max(lats).alias("max_lat"),
     )
-    tx = F.sequence(F.floor(F.col("min_lon") / tile), F.floor(F.col("max_lon") / tile))
     ty = F.sequence(F.floor(F.col("min_lat") / tile), F.floor(F.col("max_lat") / tile))
-    return boxed.select("*", F.explode(tx).alias("tx")).select("*", F.explode(ty).alias("ty"))
+    banded = boxed.select("*", F.explode(ty).alias("ty"))
+    low = F.col("ty") * tile - BAND_MARGIN
+    high = (F.col("ty") + 1) * tile + BAND_MARGIN
+    rings = F.transform("edges", lambda ring: F.filter(
+        ring, lambda e: (F.least(e["y1"], e["y2"]) <= high) & (F.greatest(e["y1"], e["y2"]) >= low)))
+    tx = F.sequence(F.floor(F.col("min_lon") / tile), F.floor(F.col("max_lon") / tile))
+    return banded.select(
+        "feature_id", "min_lon", "max_lon", "min_lat", "max_lat", "ty", rings.alias("rings"),
+        F.explode(tx).alias("tx"),
+    )
 
 
 def clip_to_region(sites: DataFrame, boundaries: DataFrame, pixels: DataFrame,
@@ -117,9 +106,8 @@ def clip_to_region(sites: DataFrame, boundaries: DataFrame, pixels: DataFrame,
     the feature's bounding box, and the ray test uses only the edges of the
     cell's latitude band.
     """
-    regions = select_region(sites, boundaries)
-    features = boundaries.join(regions.select("feature_id").distinct(), "feature_id", "left_semi").select(
-        "feature_id", "rings")
+    names = sites.select("ADM0_NAME", "ADM1_NAME").distinct()
+    features = boundaries.join(names, ["ADM0_NAME", "ADM1_NAME"], "left_semi").select("feature_id", "rings")
     cells = grid_cells(pixels).select(
         "x", "y", "lon", "lat",
         F.floor(F.col("lon") / tile).alias("tx"), F.floor(F.col("lat") / tile).alias("ty"),
@@ -128,9 +116,8 @@ def clip_to_region(sites: DataFrame, boundaries: DataFrame, pixels: DataFrame,
         F.col("lon").between(F.col("min_lon"), F.col("max_lon"))
         & F.col("lat").between(F.col("min_lat"), F.col("max_lat"))
     )
-    tested = cand.join(feature_bands(features, tile), ["feature_id", "ty"])
-    inside = tested.where(inside_feature(F.col("rings"), F.col("lon"), F.col("lat"))).select("feature_id", "x", "y")
-    return inside.join(regions, "feature_id").select("site", "x", "y").distinct()
+    inside = cand.where(inside_feature(F.col("rings"), F.col("lon"), F.col("lat"))).select("feature_id", "x", "y")
+    return inside.join(select_region(sites, boundaries), "feature_id").select("site", "x", "y").distinct()
 
 
 def daily_composite(aerosol: DataFrame, band: str = AEROSOL_BAND) -> DataFrame:
