@@ -204,3 +204,32 @@ def test_band_accuracy_equals_brute_force_over_backtest(spark, root):
     for key, (n, hits, errs) in want.items():
         assert (got[key].n_days, got[key].n_hits) == (n, hits)
         assert math.isclose(got[key].hit_rate, hits / n) and math.isclose(got[key].mae, sum(errs) / n)
+
+
+def test_sites_do_not_affect_each_other(spark, root):
+    data = os.path.join(root, "odd")
+    daily = load_daily(spark, data)
+    one = daily.select("site").distinct().orderBy("site").first()[0]
+    updates = read_table(spark, data, "daily_updates", upsert.DAILY_UPDATES)
+    from aerocast.operators import merge
+    together = merge.upsert(daily, merge.latest_supplied(updates)).where(F.col("site") == one)
+    alone = merge.upsert(daily.where(F.col("site") == one),
+                         merge.latest_supplied(updates.where(F.col("site") == one)))
+    _same(together, alone)
+    feats_together = feat.with_features(daily).where(F.col("site") == one)
+    feats_alone = feat.with_features(daily.where(F.col("site") == one))
+    _same(feats_together, feats_alone)
+
+
+def test_lags_do_not_change_when_later_rows_change(spark, root):
+    data = os.path.join(root, "odd")
+    daily = load_daily(spark, data)
+    cut = "2023-06-30"
+    later_changed = daily.withColumn(
+        "pm25", F.when(F.col("date") > F.lit(cut), F.col("pm25") * 3 + 1).otherwise(F.col("pm25"))
+    ).withColumn("AOD_055", F.when(F.col("date") > F.lit(cut), F.lit(None)).otherwise(F.col("AOD_055")))
+    cols = ["site", "date"] + [f"pm25_lag{k}" for k in range(1, 8)] + ["aod_lag1", "aod_lag2", "pm25_roll3",
+                                                                        "pm25_roll7", "pm25_trend"]
+    before = feat.with_features(daily).where(F.col("date") <= F.lit(cut)).select(*cols)
+    after = feat.with_features(later_changed).where(F.col("date") <= F.lit(cut)).select(*cols)
+    _same(before, after)
