@@ -125,10 +125,12 @@ def test_stream_station_mean_any_arrival_order(spark, root, scratch):
     table = table.sort_values("fetched_at", ascending=False)
     landing = os.path.join(scratch, "payloads")
     os.makedirs(landing)
+    state = os.path.join(scratch, "state")
     for i, part in enumerate([table.iloc[: len(table) // 2], table.iloc[len(table) // 2:]]):
+        # Land one half, run, stop; land the other half and restart from the same state.
         part.to_parquet(os.path.join(landing, f"station_payloads_{i}.parquet"), index=False)
-    stream = station_mean.landed_stream(spark, landing, "station_payloads", station_mean.PAYLOADS, 1)
-    result = station_mean.run_station_mean(spark, stream, os.path.join(scratch, "state"))
+        stream = station_mean.landed_stream(spark, landing, "station_payloads", station_mean.PAYLOADS, 1)
+        result = station_mean.run_station_mean(spark, stream, state)
     from aerocast.plans.feeds import station_mean as batch_station_mean
     _same(result, batch_station_mean(spark, data))
 
@@ -233,3 +235,20 @@ def test_lags_do_not_change_when_later_rows_change(spark, root):
     before = feat.with_features(daily).where(F.col("date") <= F.lit(cut)).select(*cols)
     after = feat.with_features(later_changed).where(F.col("date") <= F.lit(cut)).select(*cols)
     _same(before, after)
+
+
+def test_refresh_reports_the_source_of_each_window_value(spark, root, scratch):
+    data = os.path.join(root, "odd")
+    out = os.path.join(scratch, "refresh")
+    refreshed = jobs.refresh_daily(spark, data, "2025-01-01", output=out)
+    report = spark.read.parquet(os.path.join(out, "sources"))
+    n_sites = read_table(spark, data, "sites").count()
+    assert report.count() == 7 * n_sites
+    kinds = {r.aerosol_source for r in report.select("aerosol_source").distinct().collect()}
+    assert kinds <= {"satellite", "stored", "carried_forward", None}
+    weather = {r.weather_source for r in report.select("weather_source").distinct().collect()}
+    assert weather <= {"grid", "point", None}
+    window = refreshed.where(F.col("date").between("2024-12-25", "2024-12-31"))
+    joined = window.join(report, ["site", "date"])
+    assert joined.where(F.col("aerosol_source").isNotNull() & F.col("AOD_055").isNull()).count() == 0
+    assert joined.where((F.col("weather_source") == "point") & F.col("temp_2m_K").isNull()).count() == 0
