@@ -38,6 +38,8 @@ def trained_bundle(spark: SparkSession, data_dir: str, trees: int = mdl.DEFAULT_
         # The split rows feed the fit and both metric passes: build them once.
         split = feat.with_split(feat.training_table(featured_daily(spark, data_dir))).persist()
         try:
+            if split.where(F.col("split") == "train").limit(1).count() == 0:
+                raise ValueError(f"no complete training rows in {data_dir}; the forecaster cannot be trained")
             model = mdl.fit(split, trees, step)
             metrics = mdl.holdout_metrics(model, split)
             path = os.path.join(root, f"bundle-{uuid.uuid4().hex}")
