@@ -14,6 +14,9 @@ import hashlib
 import os
 import uuid
 
+from typing import NamedTuple
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from aerocast.operators import gaps, merge, raster
@@ -61,13 +64,27 @@ def export_daily_csv(spark: SparkSession, data_dir: str, output: str | None = No
 
 # ---------------------------------------------------------------- refresh
 
+class Refreshed(NamedTuple):
+    """Result of one refresh: the merged series, the per-day source report, and the
+    interpolated history they share (persisted; call ``release`` after writing both)."""
+
+    series: DataFrame
+    report: DataFrame
+    history: DataFrame
+
+    def release(self) -> None:
+        self.history.unpersist()
+
+
 def refresh_series(spark: SparkSession, data_dir: str, series: DataFrame, as_of,
-                   wind_factor: float = 1.0) -> tuple[DataFrame, DataFrame]:
+                   wind_factor: float = 1.0) -> Refreshed:
     """Re-derive the window before ``as_of`` from every feed and merge it into ``series``.
 
     Returns the merged series and a report of which source supplied the
     aerosol and weather values of each window day.  Feed tables are read
-    only for the window, so their scans prune by time.
+    only for the window, so their scans prune by time.  The interpolated
+    history feeds both the window and the merge, so it is persisted for the
+    duration of the run instead of being scanned and sorted twice.
     """
     as_of = as_date(as_of)
     start, end = window_bounds(as_of)
@@ -75,7 +92,7 @@ def refresh_series(spark: SparkSession, data_dir: str, series: DataFrame, as_of,
     sites = read_table(spark, data_dir, "sites")
     boundaries = read_table(spark, data_dir, "boundaries")
 
-    stored = gaps.interpolate(series.select(*KEY, *MEASUREMENTS))
+    stored = gaps.interpolate(series.select(*KEY, *MEASUREMENTS)).persist(StorageLevel.MEMORY_AND_DISK)
     spine = gaps.date_spine(sites, start, end)
 
     aer_px = grid.scan_grid(spark, data_dir, "aerosol", start=start, end=as_of)
@@ -112,7 +129,7 @@ def refresh_series(spark: SparkSession, data_dir: str, series: DataFrame, as_of,
     means = station_mean_of(feeds.station_readings(payloads))
     patched = merge.patch_pm25(merged, means, y)
     report = updates.select(*KEY, "aerosol_source", "weather_source")
-    return patched, report
+    return Refreshed(patched, report, stored)
 
 
 def refresh_daily(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, wind_factor: float = 1.0,
@@ -123,9 +140,12 @@ def refresh_daily(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, wind_
     to ``<output>/sources``.
     """
     root = output or new_run_dir(spark, "refresh")
-    merged, report = refresh_series(spark, data_dir, load_daily(spark, data_dir), as_of, wind_factor)
-    path = write_snapshot(merged, os.path.join(root, "daily"))
-    report.write.mode("errorifexists").parquet(os.path.join(root, "sources"))
+    run = refresh_series(spark, data_dir, load_daily(spark, data_dir), as_of, wind_factor)
+    try:
+        path = write_snapshot(run.series, os.path.join(root, "daily"))
+        run.report.write.mode("errorifexists").parquet(os.path.join(root, "sources"))
+    finally:
+        run.release()
     return read_snapshot(spark, path)
 
 
@@ -146,8 +166,11 @@ def replay_refresh_days(spark: SparkSession, data_dir: str, first="2024-12-26",
         if key in done:
             series = read_snapshot(spark, done[key])
         else:
-            merged, _ = refresh_series(spark, data_dir, series, day)
-            path = write_snapshot(merged, os.path.join(root, f"as_of={key}", uuid.uuid4().hex))
+            run = refresh_series(spark, data_dir, series, day)
+            try:
+                path = write_snapshot(run.series, os.path.join(root, f"as_of={key}", uuid.uuid4().hex))
+            finally:
+                run.release()
             log.record(key, path)
             series = read_snapshot(spark, path)
         day += dt.timedelta(days=1)

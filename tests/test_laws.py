@@ -38,10 +38,12 @@ def test_daily_table_ignores_line_order_and_repeats(spark, root):
 
 def test_refresh_is_idempotent(spark, root):
     data = os.path.join(root, "odd")
-    once, _ = jobs.refresh_series(spark, data, load_daily(spark, data), "2025-01-01")
-    once = once.checkpoint()
-    twice, _ = jobs.refresh_series(spark, data, once, "2025-01-01")
-    _same(once, twice)
+    first = jobs.refresh_series(spark, data, load_daily(spark, data), "2025-01-01")
+    once = first.series.checkpoint()
+    first.release()
+    second = jobs.refresh_series(spark, data, once, "2025-01-01")
+    _same(once, second.series)
+    second.release()
 
 
 def test_catch_up_runs_once_per_day(spark, root, scratch):
