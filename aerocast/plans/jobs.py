@@ -277,9 +277,15 @@ def catch_up_daily(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     if key in done:
         return read_snapshot(spark, done[key])
     run = os.path.join(root, f"as_of={key}", uuid.uuid4().hex)  # a fresh folder per attempt
-    result, report = catch_up_series(spark, data_dir, load_daily(spark, data_dir), as_of, wind_factor)
-    path = write_snapshot(result, os.path.join(run, "daily"))
-    report.write.mode("errorifexists").parquet(os.path.join(run, "sites"))
+    # The typed series feeds the last-row check, the aerosol fallback and the
+    # result; keep it for the run instead of reading and shuffling it again.
+    series = load_daily(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        result, report = catch_up_series(spark, data_dir, series, as_of, wind_factor)
+        path = write_snapshot(result, os.path.join(run, "daily"))
+        report.write.mode("errorifexists").parquet(os.path.join(run, "sites"))
+    finally:
+        series.unpersist()
     log.record(key, path)
     return read_snapshot(spark, path)
 
