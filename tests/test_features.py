@@ -1,6 +1,5 @@
 """Row-based features, the training table and the split on hand-worked series."""
 
-import datetime as dt
 import math
 
 from pyspark.sql import functions as F
@@ -103,7 +102,13 @@ def test_gap_report(spark):
     assert gaps_found == [(day(3), day(4), 2), (day(8), day(8), 1)]
 
 
-def test_first_split_row_count_matches_integer_rule():
-    for n in range(1, 500):
-        assert (n * 4) // 5 == int(0.8 * n) or n % 5 != 0
-    assert dt.date(2024, 1, 8).weekday() == 0
+def test_split_counts_floor_of_eighty_percent(spark):
+    # A series of 8 + n days gives exactly n training rows (lag 7 and the next-day target need 8 more).
+    for n in (1, 2, 4, 5, 9, 10, 11, 23):
+        daily = daily_rows(spark, [float(k) for k in range(1, n + 9)])
+        featured = feat.with_features(daily)
+        split = feat.with_split(feat.training_table(featured))
+        flags = feat.with_split_flags(featured).where(F.col("split").isNotNull())
+        assert split.count() == n
+        assert split.where(F.col("split") == "train").count() == (4 * n) // 5
+        assert sorted(flags.select("date", "split").collect()) == sorted(split.select("date", "split").collect())
