@@ -112,3 +112,27 @@ def test_jobs_refuse_a_non_utc_session(spark, root):
             read_daily_table(spark, os.path.join(root, "odd"))
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_quality_report_hand_worked(spark):
+    from aerocast.schemas import DAILY_RAW
+    from aerocast.sources.daily import quality_report
+
+    def line(site, text, pm25=None, aod=None):
+        return (site, text, pm25, aod) + (None,) * 6
+
+    rows = [
+        line("A", "2024-01-01", 1.0, 5.0),
+        line("A", "2024-01-01", 2.0, 5.0),        # same day, conflicting PM2.5
+        line("A", " 01/04/2024 ", float("nan")),  # 4 January, NaN counts as missing
+        line("A", "2024-01-04 00:00:00"),          # same day again, agreeing (all missing)
+        line("A", "31/02/2024", 9.0),              # impossible date
+        line("B", "not a date", 1.0),
+    ]
+    report = {r.site: r for r in quality_report(spark.createDataFrame(rows, DAILY_RAW)).collect()}
+    a, b = report["A"], report["B"]
+    assert (a.n_lines, a.n_bad_date, a.n_repeated, a.n_conflicting, a.n_days) == (5, 1, 2, 1, 2)
+    assert (a.first_date, a.last_date, a.n_gap_days, a.n_null_pm25) == (
+        dt.date(2024, 1, 1), dt.date(2024, 1, 4), 2, 1)
+    assert (b.n_lines, b.n_bad_date, b.n_repeated, b.n_conflicting, b.n_days) == (1, 1, 0, 0, 0)
+    assert (b.first_date, b.last_date, b.n_gap_days, b.n_null_pm25) == (None, None, 0, 0)
