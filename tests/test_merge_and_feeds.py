@@ -214,3 +214,19 @@ def test_guideline_buckets(spark):
     assert out[("o3", "peak_season", dt.datetime(2024, 4, 1))] == (70.0, True)
     assert ("o3", "peak_season", dt.datetime(2024, 11, 1)) not in out
     assert not any(k[0] == "nh3" for k in out)
+
+
+def test_guideline_ten_minute_and_annual_buckets(spark):
+    rows = [("S", "a", dt.datetime(2024, 3, 9, 10, 7), "so2", 600.0),
+            ("S", "a", dt.datetime(2024, 3, 9, 10, 12), "so2", 100.0),
+            ("S", "a", dt.datetime(2023, 12, 31, 23, 59), "pm25", 4.0),
+            ("S", "a", dt.datetime(2024, 1, 1, 0, 0), "pm25", 8.0),
+            ("S", "b", dt.datetime(2024, 1, 1, 0, 0), "pm25", None)]
+    df = spark.createDataFrame(rows, "site string, station string, ts timestamp, pollutant string, value double")
+    distinct = readings.distinct_readings(df.withColumn("received_at", F.col("ts")))
+    out = {(r.pollutant, r.period, r.bucket_start): (r.mean, r.exceeds)
+           for r in readings.guideline_exceedance(distinct).collect()}
+    assert out[("so2", "10min", dt.datetime(2024, 3, 9, 10, 0))] == (600.0, True)
+    assert out[("so2", "10min", dt.datetime(2024, 3, 9, 10, 10))] == (100.0, False)
+    assert out[("pm25", "annual", dt.datetime(2023, 1, 1))] == (4.0, False)
+    assert out[("pm25", "annual", dt.datetime(2024, 1, 1))] == (8.0, True)
