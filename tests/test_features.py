@@ -112,3 +112,11 @@ def test_split_counts_floor_of_eighty_percent(spark):
         assert split.count() == n
         assert split.where(F.col("split") == "train").count() == (4 * n) // 5
         assert sorted(flags.select("date", "split").collect()) == sorted(split.select("date", "split").collect())
+
+
+def test_calendar_lags_equal_row_lags_without_gaps(spark):
+    daily = daily_rows(spark, [float(k % 11) if k % 6 else None for k in range(40)])
+    rows = daily.select("site", "date", *feat.lag_columns()).orderBy("date").collect()
+    cal = gaps.calendar_lags(daily).orderBy("date").collect()
+    for r, c in zip(rows, cal):
+        assert [r[f"pm25_lag{k}"] for k in range(1, 8)] == [c[f"pm25_dlag{k}"] for k in range(1, 8)]
