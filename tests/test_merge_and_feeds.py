@@ -230,3 +230,15 @@ def test_guideline_ten_minute_and_annual_buckets(spark):
     assert out[("so2", "10min", dt.datetime(2024, 3, 9, 10, 10))] == (100.0, False)
     assert out[("pm25", "annual", dt.datetime(2023, 1, 1))] == (4.0, False)
     assert out[("pm25", "annual", dt.datetime(2024, 1, 1))] == (8.0, True)
+
+
+def test_ties_on_fetch_time(spark):
+    schema = "site string, station string, date date, fetched_at timestamp, payload string"
+    low = _payload(10, [{"v": 1.0}])
+    high = _payload(30, [{"v": 2.0}, {"v": 4.0}])
+    rows = [("S", "a", day(1), T0, low), ("S", "a", day(1), T0, high), ("S", "a", day(1), T0, low)]
+    df = spark.createDataFrame(rows, schema)
+    assert feeds.station_readings(df).collect()[0].pm25 == 30.0
+    last_text = max(low, high)
+    expected = [1.0] if last_text == low else [2.0, 4.0]
+    assert [r.v for r in feeds.hourly_readings(df).orderBy("pos").collect()] == expected
