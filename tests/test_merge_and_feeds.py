@@ -242,3 +242,18 @@ def test_ties_on_fetch_time(spark):
     last_text = max(low, high)
     expected = [1.0] if last_text == low else [2.0, 4.0]
     assert [r.v for r in feeds.hourly_readings(df).orderBy("pos").collect()] == expected
+
+
+def test_revision_horizon_boundary(spark):
+    ts = dt.datetime(2024, 6, 1, 12, 0)
+    edge = dt.datetime(2024, 6, 9, 0, 0)  # end of 1 June + 7 days
+    rows = [("S", "a", ts, "pm25", 10.0, edge),
+            ("S", "b", ts, "pm25", 30.0, edge + dt.timedelta(microseconds=1))]
+    df = spark.createDataFrame(
+        rows, "site string, station string, ts timestamp, pollutant string, value double, received_at timestamp")
+    audit = readings.late_reading_audit(df).collect()[0]
+    assert (audit.n_rows, audit.n_late) == (2, 1)
+    on_time = readings.daily_pm25_mean(df, within_horizon=True).collect()[0]
+    every = readings.daily_pm25_mean(df, within_horizon=False).collect()[0]
+    assert (on_time.pm25, on_time.n_readings) == (10.0, 1)
+    assert (every.pm25, every.n_readings) == (20.0, 2)
