@@ -7,7 +7,6 @@ few words, repeats itself, or loses too many of its words with the failed lines.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,9 +20,9 @@ from aerocast.sources.tables import read_table
 SYMBOLS = b"#*$%&|<>"
 CLOSING = b".!?:;\"')]}"
 #: Phrases of notices that sites repeat on every page.
-BOILERPLATE = re.compile(
-    rb"all rights reserved|licensed under|terms of (?:use|service)|privacy policy|cookie policy|uses? cookies"
-    rb"|enable javascript|click here|subscribe to our|sign up for our|log in to|back to top", re.I)
+BOILERPLATE = [
+    b"all rights reserved", b"licensed under", b"terms of use", b"terms of service", b"privacy policy", b"cookie policy",
+    b"uses cookies", b"enable javascript", b"click here", b"subscribe to our", b"sign up for our", b"log in to", b"back to top"]
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 VERDICT = T.StructType(
     [T.StructField(c, T.LongType()) for c in MEASURES]
@@ -66,6 +65,17 @@ def _repeated(rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndar
     return later, any_
 
 
+def _find(data: bytes, phrases: list[bytes]) -> list[int]:
+    """Where any of the phrases begins."""
+    found = []
+    for phrase in phrases:
+        at = data.find(phrase)
+        while at >= 0:
+            found.append(at)
+            at = data.find(phrase, at + 1)
+    return found
+
+
 def judge(piece: tx.Piece, rules: Rules) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
     """Measures and verdict of each text; where its lines begin; which lines fail."""
     data, offsets, words = piece.data, piece.offsets, tx.words(piece)
@@ -83,9 +93,9 @@ def judge(piece: tx.Piece, rules: Rules) -> tuple[dict[str, np.ndarray], np.ndar
     ends = np.where(is_last, offsets[row + 1], ends - 1)
 
     def count(values: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
-        sums = np.zeros(len(values) + 1, np.int64)
-        np.cumsum(values, out=sums[1:])
-        return sums[highs] - sums[lows]
+        sums = np.zeros(len(values) + 1, np.int32)
+        np.cumsum(values, out=sums[1:], dtype=np.int32)
+        return (sums[highs] - sums[lows]).astype(np.int64)
 
     line_words = np.searchsorted(words.starts, ends) - np.searchsorted(words.starts, starts)
     lines = tx.span_hash(tx.prefix_sums(tx.byte_values()[data]), starts, ends)
@@ -123,7 +133,7 @@ def judge(piece: tx.Piece, rules: Rules) -> tuple[dict[str, np.ndarray], np.ndar
     failed |= (links >= 2) & (links >= rules.min_link_share * line_words)
     failed |= (count(IS_UPPER[data], starts, ends) > rules.max_upper_share * letters) & (letters >= 20)
     failed |= ~closed & (line_words < rules.fragment_words)
-    notices = np.fromiter((m.start() for m in BOILERPLATE.finditer(data.tobytes())), np.int64)
+    notices = np.array(_find(data.tobytes().lower(), BOILERPLATE), np.int64)
     failed[np.searchsorted(starts, notices, "right") - 1] = True
     failed &= line_words > 0
 
