@@ -82,7 +82,7 @@ def shingle_weights(docs: DataFrame) -> np.ndarray:
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(used, -1), pa.int32()), pa.array(np.append(total[used], texts))], ["cell", "n"])
 
-    found = docs.select("text").mapInArrow(batches, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    found = docs.select("text").mapInArrow(batches, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(CELLS + 1)  # the last entry, cell -1, counts documents
     counts[found["cell"].to_numpy()] = found["n"].to_numpy()
     frequency, documents = counts[:-1], max(2.0, counts[-1])
