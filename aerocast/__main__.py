@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
 
 from aerocast.session import build_session
 
@@ -25,6 +26,14 @@ def _job(name: str):
     return getattr(importlib.import_module(f"aerocast.{module}"), function)
 
 
+def _typed(job, name: str, value: str):
+    """The text as a number if the parameter's default is one."""
+    if name not in inspect.signature(job).parameters:
+        raise SystemExit(f"the job has no parameter {name}")
+    default = inspect.signature(job).parameters[name].default
+    return type(default)(value) if type(default) in (int, float) else value
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m aerocast", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", help="module.function below aerocast, e.g. plans.jobs.refresh_daily")
@@ -33,12 +42,12 @@ def main(argv: list[str] | None = None) -> None:
                         help="job parameter, e.g. as_of=2025-01-01 (repeatable)")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--rows", type=int, default=20, help="rows to show without --output")
-    parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--master", help="Spark master; default: that of spark-submit")
     args = parser.parse_args(argv)
 
-    params = dict(p.split("=", 1) for p in args.param)
-    spark = build_session(args.master)
-    result = _job(args.job)(spark, args.data_dir, **params)
+    job = _job(args.job)
+    params = {name: _typed(job, name, value) for name, value in (p.split("=", 1) for p in args.param)}
+    result = job(build_session(args.master), args.data_dir, **params)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

@@ -13,8 +13,13 @@ _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
 def parse(c) -> Column:
-    """VARIANT of the text, NULL when it is not valid JSON."""
-    return F.try_parse_json(F.col(c) if isinstance(c, str) else c)
+    """VARIANT of the text, NULL when it is not one valid JSON value.
+
+    The parser ignores what follows a value, so the text is parsed as the
+    only element of an array.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(c) if isinstance(c, str) else c, F.lit("]")))
+    return F.when(F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def get(v: Column, path: str, type_: str) -> Column:

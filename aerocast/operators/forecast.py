@@ -18,10 +18,11 @@ def interval_columns(log_prediction: str = "log_prediction", mae: str = "mae"):
     """p = exp(log prediction) - 1 with a band of +/- MAE (floored at 0).
 
     PM2.5 values are rounded half-even to two decimals and AQI values are
-    those rounded half-even to whole numbers.  Without an MAE the band is NULL.
+    those rounded half-even to whole numbers.  Without a
+    prediction or an MAE the band is NULL.
     """
     p = F.expm1(F.col(log_prediction))
-    has_mae = F.col(mae).isNotNull()
+    has_mae = F.col(mae).isNotNull() & p.isNotNull()
     predicted = aqi.round2_half_even(p)
     low = F.when(has_mae, aqi.round2_half_even(F.greatest(p - F.col(mae), F.lit(0.0))))
     high = F.when(has_mae, aqi.round2_half_even(p + F.col(mae)))

@@ -10,7 +10,6 @@ and a stopped replay resumes at the next run day.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import os
 import uuid
 
@@ -26,7 +25,7 @@ from aerocast.plans.common import DEFAULT_AS_OF, as_date, load_daily
 from aerocast.plans.feeds import point_weather
 from aerocast.plans.series import backfill_rows, window_bounds
 from aerocast.schemas import KEY, MEASUREMENTS, WEATHER
-from aerocast.session import code_fingerprint, new_run_dir, shared_dir
+from aerocast.session import new_run_dir, shared_dir, state_key
 from aerocast.sources import feeds, grid
 from aerocast.sources.snapshots import (
     RunLog, export_csv, materialize, read_csv_export, read_snapshot, write_snapshot,
@@ -38,8 +37,7 @@ CATCH_UP_WIND_FACTOR = 0.1
 
 def _state_root(spark: SparkSession, job: str, data_dir: str) -> str:
     """Stable state folder of a run-once job over one data folder."""
-    digest = hashlib.sha1(f"{code_fingerprint()}|{os.path.abspath(data_dir)}".encode()).hexdigest()[:12]
-    return os.path.join(shared_dir(spark), job, digest)
+    return os.path.join(shared_dir(spark), job, state_key(data_dir))
 
 
 # ---------------------------------------------------------------- snapshots
@@ -126,7 +124,8 @@ def refresh_series(spark: SparkSession, data_dir: str, series: DataFrame, as_of,
     merged = merge.upsert(stored, updates.select(*KEY, *MEASUREMENTS))
 
     payloads = read_table(spark, data_dir, "station_payloads").where(F.col("date") == F.lit(y))
-    means = station_mean_of(feeds.station_readings(payloads))
+    listed = read_table(spark, data_dir, "sites").select("site")
+    means = station_mean_of(feeds.station_readings(payloads)).join(listed, "site", "left_semi")
     patched = merge.patch_pm25(merged, means, y)
     report = updates.select(*KEY, "aerosol_source", "weather_source")
     return Refreshed(patched, report, stored)

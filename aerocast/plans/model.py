@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import hashlib
+import datetime as dt
 import os
 import uuid
 
@@ -14,27 +14,25 @@ from aerocast.operators import forecast as fc
 from aerocast.operators import model as mdl
 from aerocast.plans.features import featured_daily
 from aerocast.schemas import FEATURES
-from aerocast.session import code_fingerprint, shared_dir
+from aerocast.session import shared_dir, state_key
 from aerocast.sources.snapshots import RunLog
 
 
 def _bundle_root(spark: SparkSession, data_dir: str, trees: int, step: float) -> str:
-    settings = sorted(mdl.TREE_SETTINGS.items())
-    ident = f"{code_fingerprint()}|{os.path.abspath(data_dir)}|{trees}|{step}|{settings}"
-    return os.path.join(shared_dir(spark), "forecaster", hashlib.sha1(ident.encode()).hexdigest()[:12])
+    return os.path.join(shared_dir(spark), "forecaster", state_key(data_dir, trees, step, sorted(mdl.TREE_SETTINGS.items())))
 
 
 def trained_bundle(spark: SparkSession, data_dir: str, trees: int = mdl.DEFAULT_TREES,
-                   step: float = mdl.DEFAULT_STEP, bundle: str | None = None):
-    """Load the bundle trained on this data, training and saving it first if needed.
+                   step: float = mdl.DEFAULT_STEP, bundle: str | None = None, retrain: bool = False):
+    """Load the newest bundle for this data folder; train and save one if there is none, or to ``retrain``.
 
-    Jobs in one session share the bundle, so the model is fitted once and
-    loaded once per job rather than per site.
+    Scoring jobs share the bundle, so the model is fitted once and loaded
+    once per job rather than per site.
     """
     root = bundle or _bundle_root(spark, data_dir, trees, step)
     log = RunLog(spark, root)
     done = log.completed()
-    if "bundle" not in done:
+    if retrain or not done:
         # The split rows feed the fit and both metric passes: build them once.
         split = feat.with_split(feat.training_table(featured_daily(spark, data_dir))).persist()
         try:
@@ -46,15 +44,16 @@ def trained_bundle(spark: SparkSession, data_dir: str, trees: int = mdl.DEFAULT_
             mdl.save_bundle(model, metrics, path)
         finally:
             split.unpersist()
-        log.record("bundle", path)
-        done = {"bundle": path}
-    return mdl.load_bundle(spark, done["bundle"])
+        trained_at = dt.datetime.now(dt.timezone.utc).isoformat(timespec="microseconds")
+        log.record(trained_at, path)
+        done = {trained_at: path}
+    return mdl.load_bundle(spark, done[max(done)])
 
 
 def train_forecaster(spark: SparkSession, data_dir: str, trees: int = mdl.DEFAULT_TREES,
                      step: float = mdl.DEFAULT_STEP) -> DataFrame:
-    """Per-site hold-out metrics of the boosted-tree forecaster (trained and saved as a bundle)."""
-    _, _, metrics = trained_bundle(spark, data_dir, trees, step)
+    """Per-site hold-out metrics of the boosted-tree forecaster (always trained anew and saved as a bundle)."""
+    _, _, metrics = trained_bundle(spark, data_dir, trees, step, retrain=True)
     return metrics
 
 

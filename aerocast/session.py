@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import functools
 import hashlib
 import os
 import re
@@ -24,16 +23,19 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "aerocast", shuffle_partitions: int | None = None,
+def build_session(master: str | None = None, app: str = "aerocast", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect.
 
-    ``shuffle_partitions`` is for local runs; on a cluster leave it unset and
+    ``master`` is for local runs; without it the one that ``spark-submit`` names
+    holds, or else Spark's default.  ``shuffle_partitions`` is for local runs; on a cluster leave it unset and
     let the cluster's setting and adaptive coalescing size the shuffles.
     """
-    builder = SparkSession.builder.master(master).appName(app)
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
-    if shuffle_partitions is None and master.startswith("local"):
+    if shuffle_partitions is None and master and master.startswith("local"):
         shuffle_partitions = 8
     if shuffle_partitions is not None:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -103,16 +105,11 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_dir(spark), job, uuid.uuid4().hex)
 
 
-@functools.cache
-def code_fingerprint() -> str:
-    """Digest of the package source; state kept by run-once jobs is keyed by it,
-    so a changed job never reuses what an older version wrote."""
-    digest = hashlib.sha1()
-    package = os.path.dirname(os.path.abspath(__file__))
-    for folder, _, names in sorted(os.walk(package)):
-        for name in sorted(names):
-            if name.endswith((".py", ".sql")):
-                with open(os.path.join(folder, name), "rb") as fh:
-                    digest.update(name.encode())
-                    digest.update(fh.read())
-    return digest.hexdigest()[:16]
+#: Raise this when a run-once job changes what it keeps, so that older state is not used.
+STATE_VERSION = 1
+
+
+def state_key(data_dir: str, *settings: object) -> str:
+    """Name of what a job keeps about one data folder: the same on every run until ``STATE_VERSION`` changes."""
+    place = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    return hashlib.sha1("|".join(map(str, (STATE_VERSION, place.rstrip("/"), *settings))).encode()).hexdigest()[:12]

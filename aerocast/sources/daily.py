@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from aerocast.functions.dates import parse_date_text
 from aerocast.schemas import CSV_HEADER, DAILY_RAW, MEASUREMENTS
+from aerocast.sources.snapshots import CSV_TEXT
 
 # The exported CSV as the forecasting scripts write it: date as text, PM2.5 under its own header.
 DAILY_CSV = T.StructType(
@@ -17,18 +18,13 @@ DAILY_CSV = T.StructType(
 def read_daily_csv(spark: SparkSession, path: str) -> DataFrame:
     """The exported series from CSV files with a header, in the raw layout of the Parquet export.
 
-    The schema is declared, never inferred; columns are taken by position
-    and ``PM2.5`` becomes ``pm25``.  Empty fields and the text NaN read as
+    The schema is declared, never inferred; columns are matched by
+    header name in any order, and ``PM2.5`` becomes ``pm25``.  Empty fields and the text NaN read as
     missing.  Feed the result to ``daily_table`` for typed rows.
     """
-    df = (
-        spark.read.schema(DAILY_CSV)
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("nanValue", "NaN")
-        .csv(path)
-    )
-    return df.toDF(*DAILY_RAW.fieldNames())
+    text = spark.read.options(**CSV_TEXT).option("multiLine", True).csv(path)
+    typed = [F.col(f"`{f.name}`").try_cast(f.dataType).alias(name) for f, name in zip(DAILY_CSV, DAILY_RAW.fieldNames())]
+    return text.select(*typed)
 
 
 def null_if_nan(c: str):

@@ -23,6 +23,10 @@ RUN_LOG = T.StructType([
 ])
 
 
+#: Options that keep spaces, quotes and line breaks of text in CSV files.
+CSV_TEXT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_snapshot(df: DataFrame, path: str) -> str:
     """Write rows ordered by site and date within each file to a new path."""
     df.sortWithinPartitions(*KEY).write.mode("errorifexists").parquet(path)
@@ -55,7 +59,7 @@ def export_csv(df: DataFrame, path: str) -> str:
     """
     cols = [F.col("site"), F.col("date")] + [F.col(c) for c in MEASUREMENTS]
     out = df.select(*cols).toDF(*CSV_HEADER).orderBy("site", "date")
-    out.write.mode("errorifexists").option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
+    out.write.mode("errorifexists").options(**CSV_TEXT).option("dateFormat", "yyyy-MM-dd").csv(path)
     return path
 
 
@@ -65,7 +69,7 @@ def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
         [T.StructField("site", T.StringType()), T.StructField("date", T.DateType())]
         + [T.StructField(c, T.DoubleType()) for c in CSV_HEADER[2:]]
     )
-    df = spark.read.schema(schema).option("header", True).option("enforceSchema", False).csv(path)
+    df = spark.read.schema(schema).options(**CSV_TEXT).option("multiLine", True).option("enforceSchema", False).csv(path)
     return df.toDF("site", "date", *MEASUREMENTS)
 
 

@@ -13,12 +13,12 @@ from aerocast.sources.snapshots import RunLog
 
 def landed_stream(spark: SparkSession, folder: str, table: str, schema: StructType,
                   files_per_batch: int | None = None) -> DataFrame:
-    """Stream of the files of ``table`` landing in ``folder`` (``<table>*.parquet``)."""
+    """Stream of the files of ``table`` landing in ``folder``: files or folders named ``<table>*.parquet``."""
     require_utc(spark)
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(os.path.join(folder, f"{table}*.parquet"))
 
 
 def run_available(df: DataFrame, state: str, handler, output_mode: str = "append") -> None:

@@ -1,10 +1,11 @@
 """Streaming daily PM2.5 mean per site, revisable for seven days after each day.
 
 A reading counts only when it arrives before its day's horizon (end of
-day + 7 days), which is decided from the reading itself.  The watermark
-on measurement time trails the newest reading by the horizon plus one
-day, so no reading that can still count is ever dropped as late, while
-deduplication and aggregation state of days past the horizon is evicted.
+day + 7 days), which is decided from the reading itself.  Files may land
+long after that, one site's before another's, so readings are held for
+``LANDING_DELAY`` to drop copies; the time that counts for it is never
+later than the reading's receipt, so a station clock that runs ahead ends
+nothing early.
 Update mode emits every revised day; each micro-batch's rows are written
 to their own folder and the newest row per day is the result.
 """
@@ -13,9 +14,10 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from aerocast.operators.readings import HORIZON_DAYS, horizon_end, usable
+from aerocast.operators.readings import horizon_end, usable
 from aerocast.session import new_run_dir
 from aerocast.streaming.common import BatchLog, landed_stream, run_available
 
@@ -27,7 +29,8 @@ READINGS = T.StructType([
     T.StructField("value", T.DoubleType()),
     T.StructField("received_at", T.TimestampType()),
 ])
-WATERMARK = f"{HORIZON_DAYS + 1} days"
+#: How far the files of one site may lag behind those of another.
+LANDING_DELAY = "400 days"
 
 
 def daily_mean_stream(readings: DataFrame) -> DataFrame:
@@ -35,7 +38,8 @@ def daily_mean_stream(readings: DataFrame) -> DataFrame:
     pm = readings.where(F.col("pollutant") == "pm25").where(
         F.col("received_at") <= horizon_end(F.to_date("ts"))
     )
-    distinct = pm.withWatermark("ts", WATERMARK).dropDuplicates(["site", "station", "ts", "value"])
+    seen = pm.withColumn("seen", F.least("ts", "received_at")).withWatermark("seen", LANDING_DELAY)
+    distinct = seen.dropDuplicates(["site", "station", "ts", "value", "seen"])
     agg = distinct.groupBy("site", F.window("ts", "1 day").alias("day")).agg(
         F.avg(usable("value")).alias("pm25"), F.count(usable("value")).alias("n_readings")
     )
@@ -62,7 +66,9 @@ def latest_rows(spark: SparkSession, emitted: str) -> DataFrame:
     """The newest emitted row of each (site, date)."""
     try:
         rows = spark.read.parquet(emitted)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], "site string, date date, pm25 double, n_readings long")
     best = rows.groupBy("site", "date").agg(F.max(F.struct("batch_id", "pm25", "n_readings")).alias("r"))
     return best.select("site", "date", F.col("r.pm25").alias("pm25"), F.col("r.n_readings").alias("n_readings"))
