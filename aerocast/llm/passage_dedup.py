@@ -1,11 +1,12 @@
 """Remove passages that stand earlier in the corpus, to the byte.
 
 A byte goes if some string of ``LENGTH`` bytes around it also starts earlier.
-Comparing all such strings would multiply the corpus, so strings are first grouped
-by an anchor: the 32 bytes with the smallest hash inside each string.  Neighbouring
+Sorting all such strings would multiply the corpus, so strings are first grouped by
+an anchor: the 32 bytes with the smallest hash inside each string.  Neighbouring
 strings mostly share their anchor and form a run; equal runs are settled as a whole.
-Only where one anchor stands in different surroundings, as at the edges of a copied
-passage, are single strings compared.
+Where one anchor stands in different surroundings, as at the edges of a copied
+passage, the runs' bytes go through an index of suffix arrays: each batch of runs is
+sorted, scanned against the arrays before it, and arrays of similar size are merged.
 """
 
 from __future__ import annotations
@@ -25,6 +26,10 @@ LENGTH = 100
 ANCHOR = 32
 #: Long texts are searched in stretches of so many bytes, so that a position fits in 24 bits.
 STRETCH = 1 << 23
+#: An anchor with more different surroundings is split: its strings are compared by hash, each by itself.
+HOT_ANCHOR = 1000
+#: Runs per index, so that one fits into a task's memory.
+INDEX_RUNS = 20_000
 
 
 def _smallest(values: np.ndarray, size: int) -> np.ndarray:
@@ -73,27 +78,82 @@ def _all_runs(docs: DataFrame) -> DataFrame:
     return docs.select("number", "text").mapInArrow(batches, "anchor long, content long, number long, start long, size int")
 
 
-def _strings(docs: DataFrame, open_: DataFrame) -> DataFrame:
-    """``hash, number, start`` of each single string in the open runs."""
-    spans = open_.groupBy("number").agg(F.collect_list("start").alias("starts"), F.collect_list("size").alias("sizes"))
+def _open_runs(docs: DataFrame, open_: DataFrame) -> DataFrame:
+    """``key, number, start, body`` of the open runs; those of hot anchors as single strings without ``body``."""
+    spans = open_.groupBy("number").agg(F.collect_list(F.struct("anchor", "start", "size", "hot")).alias("runs"))
+    names = ["key", "number", "start", "body"]
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            numbers, starts, sizes = (batch.column(c) for c in ("number", "starts", "sizes"))
             for piece in tx.pieces(batch.column("text")):
-                sums = tx.prefix_sums(tx.byte_values()[piece.data])
-                own = slice(piece.first, piece.first + piece.rows)
-                n = np.diff(starts[own].offsets.to_numpy())
-                first, size = starts[own].flatten().to_numpy(), sizes[own].flatten().to_numpy().astype(np.int64)
-                row = np.repeat(np.repeat(np.arange(piece.rows), n), size)
-                at = np.repeat(first - np.append(0, np.cumsum(size)[:-1]), size) + np.arange(size.sum())
-                begin = at + piece.offsets[row]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(tx.span_hash(sums, begin, begin + LENGTH).view(np.int64)),
-                    pa.array(numbers.to_numpy()[own][row]), pa.array(at)], ["hash", "number", "start"])
+                own = batch.column("runs").slice(piece.first, piece.rows)
+                row = np.repeat(np.arange(piece.rows), np.diff(own.offsets.to_numpy()))
+                number = batch.column("number").to_numpy()[piece.first + row]
+                anchor, start, size, hot = (own.flatten().field(k).to_numpy(zero_copy_only=False) for k in range(4))
+                begin = start + piece.offsets[row]
+                body = [piece.data[b:b + n - 1 + LENGTH].tobytes() for b, n in zip(begin[~hot], size[~hot])]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(anchor[~hot]), pa.array(number[~hot]), pa.array(start[~hot]), pa.array(body, pa.binary())], names)
+                if hot.any():
+                    run, step = _each(size[hot])
+                    at = begin[hot][run] + step
+                    key = tx.span_hash(tx.prefix_sums(tx.byte_values()[piece.data]), at, at + LENGTH).view(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(number[hot][run]), pa.array(start[hot][run] + step),
+                                                      pa.nulls(len(key), pa.binary())], names)
+
+    return (docs.select("number", "text").join(spans, "number").select("number", "text", "runs")
+            .mapInArrow(batches, "key long, number long, start long, body binary"))
+
+
+def _each(size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Run and place within the run of each string, for runs of ``size`` strings."""
+    run = np.repeat(np.arange(len(size)), size)
+    return run, np.arange(len(run)) - (np.cumsum(size) - size)[run]
+
+
+class SuffixIndex:
+    """Suffix arrays of all strings so far, each at least twice as long as the next.
+
+    Suffixes are cut to ``LENGTH`` bytes, and each array holds its own in order.
+    """
 
-    return (docs.select("number", "text").join(spans, "number").select("number", "text", "starts", "sizes")
-            .mapInArrow(batches, "hash long, number long, start long"))
+    def __init__(self) -> None:
+        self.levels: list[np.ndarray] = []
+
+    def add(self, strings: np.ndarray) -> np.ndarray:
+        """Whether each string was there before, in an earlier batch or further up in this one."""
+        order = np.argsort(strings, kind="stable")
+        array = strings[order]
+        known = np.zeros(len(array), bool)
+        known[1:] = array[1:] == array[:-1]
+        for level in self.levels:
+            known |= level[np.minimum(np.searchsorted(level, array), len(level) - 1)] == array
+        if not known.all():
+            self.levels.append(array[~known])
+        while len(self.levels) > 1 and 2 * len(self.levels[-1]) > len(self.levels[-2]):
+            self.levels.append(np.sort(np.concatenate([self.levels.pop(), self.levels.pop()]), kind="stable"))
+        out = np.empty(len(array), bool)
+        out[order] = known
+        return out
+
+
+def _index_scan(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``number, start, length`` of the stretches that stand in an earlier run; runs come in corpus order."""
+    index = SuffixIndex()
+    for batch in rows:
+        if len(batch) == 0:
+            continue
+        body = batch.column("body").cast(pa.large_binary())
+        offsets = np.frombuffer(body.buffers()[1], np.int64)[body.offset:body.offset + len(body) + 1]
+        run, step = _each(np.diff(offsets) - LENGTH + 1)
+        data = body.buffers()[2]
+        suffixes = np.ndarray((len(data) - LENGTH + 1,), f"S{LENGTH}", data, strides=(1,))
+        known = index.add(suffixes[offsets[run] + step])
+        begins = np.flatnonzero(known & ~np.append(False, known[:-1] & (run[1:] == run[:-1])))
+        ends = np.flatnonzero(known & ~np.append(known[1:] & (run[1:] == run[:-1]), False))
+        number, start = (batch.column(c).to_numpy()[run[begins]] for c in ("number", "start"))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(number), pa.array(start + step[begins]), pa.array(ends - begins + LENGTH)], ["number", "start", "length"])
 
 
 def _numbered(docs: DataFrame, scratch: Scratch) -> DataFrame:
@@ -106,11 +166,26 @@ def _numbered(docs: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.write(ordered.select(F.monotonically_increasing_id().alias("number"), "doc_id", "text"), "numbered")
 
 
-def _later(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows that equal an earlier one in ``keys``; hot keys are summed up before the shuffle."""
+def _covered(docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """``number, start, length`` of stretches that stand earlier; hot keys are summed up before each shuffle."""
+    repeated = _all_runs(docs).groupBy("anchor").count().where("count > 1")
+    found = scratch.write(_all_runs(docs).join(repeated, "anchor", "left_semi"), "runs")
+    run = F.struct("number", "start", "size")
+    variants = scratch.write(found.groupBy("anchor", "content").agg(F.min(run).alias("first"), F.max(run).alias("last")), "variants")
+    mixed = variants.groupBy("anchor").count().where("count > 1").select("anchor", (F.col("count") > HOT_ANCHOR).alias("hot"))
+    open_ = scratch.write(_open_runs(docs, variants.join(mixed, "anchor").select("anchor", "hot", "first.*")), "open")
+
+    copies = (found.join(variants.where("first != last").select("anchor", "content", "first"), ["anchor", "content"])
+              .where(run > F.col("first")).select("number", "start", (F.col("size") - 1 + LENGTH).cast("long").alias("length")))
+    whole = open_.where("body is not null")
+    indexed = (whole.repartition(whole.count() // INDEX_RUNS + 1, "key").sortWithinPartitions("number", "start")
+               .select("number", "start", "body").mapInArrow(_index_scan, "number long, start long, length long"))
     place = F.struct("number", "start")
-    first = rows.groupBy(*keys).agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
-    return rows.join(first.select(*keys, "first"), keys).where(place > F.col("first"))
+    single = open_.where("body is null").select("key", "number", "start")
+    first = single.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    split = (single.join(first.select("key", "first"), "key").where(place > F.col("first"))
+             .select("number", "start", F.lit(LENGTH).cast("long").alias("length")))
+    return copies.union(indexed).union(split)
 
 
 def remove_passages(docs: DataFrame) -> DataFrame:
@@ -123,17 +198,9 @@ def remove_passages(docs: DataFrame) -> DataFrame:
     """
     scratch = Scratch(docs.sparkSession, "passage_dedup")
     docs = _numbered(docs, scratch)
-    found = scratch.write(_all_runs(docs), "runs")
-    variants = found.groupBy("anchor", "content").agg(F.min(F.struct("number", "start", "size")).alias("first"))
-    mixed = found.groupBy("anchor").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low != high")
-    open_ = variants.join(mixed.select("anchor"), "anchor").select("first.*")
-    strings = scratch.write(_strings(docs, open_), "strings")
-    length = F.col("size") - 1 + LENGTH
-    covered = (_later(found, ["anchor", "content"]).select("number", "start", length.alias("length"))
-               .union(_later(strings, ["hash"]).select("number", "start", F.lit(LENGTH))))
-    spans = covered.groupBy("number").agg(F.collect_list("start").alias("starts"), F.collect_list("length").alias("lengths"))
+    spans = _covered(docs, scratch).groupBy("number").agg(F.collect_list("start").alias("starts"), F.collect_list("length").alias("lengths"))
     spans = scratch.write(spans, "spans")
-    scratch.drop("runs", "strings")
+    scratch.drop("runs", "variants", "open")
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:

@@ -2,9 +2,10 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from aerocast.llm import text as tx
-from aerocast.llm.passage_dedup import remove_passages, runs
+from aerocast.llm import passage_dedup, text as tx
+from aerocast.llm.passage_dedup import SuffixIndex, remove_passages, runs
 from tests.llm import samples
 
 
@@ -27,7 +28,9 @@ def check(spark, rows):
     assert [(r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got] == brute(rows)
 
 
-def test_every_covered_byte_goes(spark):
+@pytest.mark.parametrize("hot", [1000, 3])
+def test_every_covered_byte_goes(spark, monkeypatch, hot):
+    monkeypatch.setattr(passage_dedup, "HOT_ANCHOR", hot)
     rng = random.Random(11)
     shared = [samples.prose(rng, n) for n in (12, 20, 30, 60)]
     rows = []
@@ -52,6 +55,18 @@ def test_every_string_lies_in_one_run():
         assert own == list(range(max(0, len(piece.data[piece.offsets[r]:piece.offsets[r + 1]]) - 99)))
 
 
+def test_index_knows_every_earlier_string():
+    rng, index, seen = random.Random(13), SuffixIndex(), set()
+    for _ in range(40):
+        batch = [bytes([rng.randrange(3)]) * 99 + bytes([rng.randrange(200)]) for _ in range(rng.randint(1, 30))]
+        known = index.add(np.array(batch, "S100"))
+        for string, k in zip(batch, known):
+            assert k == (string in seen)
+            seen.add(string)
+    sizes = [len(level) for level in index.levels]
+    assert sum(sizes) == len(seen) and all(a >= 2 * b for a, b in zip(sizes, sizes[1:]))
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = samples.odd_table(spark)
     assert remove_passages(docs).count() == docs.count()
