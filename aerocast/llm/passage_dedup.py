@@ -167,12 +167,16 @@ def _numbered(docs: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _covered(docs: DataFrame, scratch: Scratch) -> DataFrame:
-    """``number, start, length`` of stretches that stand earlier; hot keys are summed up before each shuffle."""
-    repeated = _all_runs(docs).groupBy("anchor").count().where("count > 1")
+    """``number, start, length`` of stretches that stand earlier; hot keys are summed up before each shuffle.
+
+    Sums are written before they are joined: Spark splits a skewed join only if both sides come straight from a shuffle.
+    """
+    repeated = scratch.write(_all_runs(docs).groupBy("anchor").count().where("count > 1").select("anchor"), "repeated")
     found = scratch.write(_all_runs(docs).join(repeated, "anchor", "left_semi"), "runs")
     run = F.struct("number", "start", "size")
     variants = scratch.write(found.groupBy("anchor", "content").agg(F.min(run).alias("first"), F.max(run).alias("last")), "variants")
     mixed = variants.groupBy("anchor").count().where("count > 1").select("anchor", (F.col("count") > HOT_ANCHOR).alias("hot"))
+    mixed = scratch.write(mixed, "mixed")
     open_ = scratch.write(_open_runs(docs, variants.join(mixed, "anchor").select("anchor", "hot", "first.*")), "open")
 
     copies = (found.join(variants.where("first != last").select("anchor", "content", "first"), ["anchor", "content"])
@@ -183,7 +187,8 @@ def _covered(docs: DataFrame, scratch: Scratch) -> DataFrame:
     place = F.struct("number", "start")
     single = open_.where("body is null").select("key", "number", "start")
     first = single.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
-    split = (single.join(first.select("key", "first"), "key").where(place > F.col("first"))
+    first = scratch.write(first.select("key", "first"), "first")
+    split = (single.join(first, "key").where(place > F.col("first"))
              .select("number", "start", F.lit(LENGTH).cast("long").alias("length")))
     return copies.union(indexed).union(split)
 
@@ -200,7 +205,7 @@ def remove_passages(docs: DataFrame) -> DataFrame:
     docs = _numbered(docs, scratch)
     spans = _covered(docs, scratch).groupBy("number").agg(F.collect_list("start").alias("starts"), F.collect_list("length").alias("lengths"))
     spans = scratch.write(spans, "spans")
-    scratch.drop("runs", "variants", "open")
+    scratch.drop("repeated", "runs", "variants", "mixed", "open", "first")
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
