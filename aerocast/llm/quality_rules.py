@@ -1,7 +1,7 @@
 """Line-first quality rules: clean each text line by line, then judge what is left.
 
-A line fails if it is mostly markup symbols, a row of links, shouted, boilerplate,
-or a short fragment without closing punctuation.  A text is rejected if it has too
+A line fails if it is mostly markup symbols, a row of links, shouted, a notice, or a
+short fragment without closing punctuation.  A text is rejected if it has too
 few words, repeats itself, or loses too many of its words with the failed lines.
 """
 
@@ -40,6 +40,7 @@ class Rules:
     max_symbol_share: float = 0.1
     min_link_share: float = 0.25
     max_upper_share: float = 0.6
+    min_notice_share: float = 0.1
     fragment_words: int = 3
     max_lost_share: float = 0.5
 
@@ -66,12 +67,12 @@ def _repeated(rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _find(data: bytes, phrases: list[bytes]) -> list[int]:
-    """Where any of the phrases begins."""
+    """Where any of the phrases begins, once for each of its words."""
     found = []
     for phrase in phrases:
         at = data.find(phrase)
         while at >= 0:
-            found.append(at)
+            found += [at] * len(phrase.split())
             at = data.find(phrase, at + 1)
     return found
 
@@ -134,7 +135,8 @@ def judge(piece: tx.Piece, rules: Rules) -> tuple[dict[str, np.ndarray], np.ndar
     failed |= (count(IS_UPPER[data], starts, ends) > rules.max_upper_share * letters) & (letters >= 20)
     failed |= ~closed & (line_words < rules.fragment_words)
     notices = np.array(_find(data.tobytes().lower(), BOILERPLATE), np.int64)
-    failed[np.searchsorted(starts, notices, "right") - 1] = True
+    notice_words = np.bincount(np.searchsorted(starts, notices, "right") - 1, minlength=len(starts))
+    failed |= (notice_words > 0) & (notice_words >= rules.min_notice_share * line_words)
     failed &= line_words > 0
 
     lost = np.bincount(row[failed], line_words[failed], piece.rows).astype(np.int64)

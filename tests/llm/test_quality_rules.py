@@ -41,6 +41,14 @@ def test_failed_lines_go_and_clean_texts_stay(spark):
     assert kept[1] == good and kept[2].strip() == good
 
 
+def test_long_lines_may_mention_a_notice(spark):
+    article = samples.prose(random.Random(4), 80).replace("\n", " ")
+    mentions = f"{article} The new privacy policy tells readers to click here. {samples.prose(random.Random(5), 30)}".replace("\n", " ")
+    rows = [(1, mentions), (2, f"{article}\nRead our privacy policy, or click here to log in to your account.")]
+    kept = {r.doc_id: r.text.strip() for r in keep_good_documents(samples.table(spark, rows)).collect()}
+    assert kept == {1: mentions, 2: article}
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = samples.odd_table(spark)
     assert apply_rules(docs).count() == docs.count()
