@@ -15,11 +15,15 @@ _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 def parse(c) -> Column:
     """VARIANT of the text, NULL when it is not one valid JSON value.
 
-    The parser ignores what follows a value, so the text is parsed as the
-    only element of an array.
+    The parser ignores what follows a value, so the text must parse both as
+    the only element of an array and as the value of an object's field: no
+    text can close both early.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), F.col(c) if isinstance(c, str) else c, F.lit("]")))
-    return F.when(F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant"))
+    text = F.col(c) if isinstance(c, str) else c
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    field = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    single = F.try_variant_get(listed, "$[1]", "variant").isNull() & field.isNotNull()
+    return F.when(single, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def get(v: Column, path: str, type_: str) -> Column:

@@ -71,23 +71,30 @@ def late_reading_audit(readings: DataFrame) -> DataFrame:
     )
 
 
-def daily_pm25_mean(readings: DataFrame, within_horizon: bool = False) -> DataFrame:
-    """Per (site, UTC day): mean of distinct (station, ts, value) PM2.5 readings.
+def distinct_pm25(readings: DataFrame, within_horizon: bool = False) -> DataFrame:
+    """Distinct PM2.5 readings (station, ts, value) with their UTC day.
 
-    Zeros and NULLs are not averaged.  With ``within_horizon`` only readings
-    received before the day's revision horizon count.
+    With ``within_horizon`` only readings received before the day's revision
+    horizon count.
     """
-    pm = readings.where(F.col("pollutant") == "pm25").select(
-        "site", "station", "ts", "value", day_of().alias("date"), "received_at"
-    )
+    pm = readings.where(F.col("pollutant") == "pm25").select("site", day_of().alias("date"), "station", "ts", "value", "received_at")
     if within_horizon:
         pm = pm.where(F.col("received_at") <= horizon_end(F.col("date")))
-    distinct = pm.select("site", "date", "station", "ts", "value").distinct()
+    return pm.select("site", "date", "station", "ts", "value").distinct()
+
+
+def mean_of_distinct(distinct: DataFrame) -> DataFrame:
+    """Per (site, day): mean and number of the readings that are neither NULL nor zero."""
     return distinct.groupBy("site", "date").agg(
         F.avg(usable("value")).alias("pm25"), F.count(usable("value")).alias("n_readings")
     )
 
 
+def daily_pm25_mean(readings: DataFrame, within_horizon: bool = False) -> DataFrame:
+    """Per (site, UTC day): mean of the distinct PM2.5 readings."""
+    return mean_of_distinct(distinct_pm25(readings, within_horizon))
+
+
 def _limits_array() -> Column:
     expr = None
     for pollutant, limits in GUIDELINE_LIMITS.items():

@@ -35,9 +35,9 @@ from aerocast.sources.tables import read_table
 CATCH_UP_WIND_FACTOR = 0.1
 
 
-def _state_root(spark: SparkSession, job: str, data_dir: str) -> str:
+def _state_root(spark: SparkSession, job: str, data_dir: str, *settings: object) -> str:
     """Stable state folder of a run-once job over one data folder."""
-    return os.path.join(shared_dir(spark), job, state_key(data_dir))
+    return os.path.join(shared_dir(spark), job, state_key(data_dir, *settings))
 
 
 # ---------------------------------------------------------------- snapshots
@@ -152,10 +152,10 @@ def replay_refresh_days(spark: SparkSession, data_dir: str, first="2024-12-26",
                         output: str | None = None) -> DataFrame:
     """Run the daily refresh for each run day in order, each on the previous run's snapshot.
 
-    Every run's snapshot is kept and logged; a replay over the same
-    ``output`` resumes after the last completed run day.
+    Every run's snapshot is kept and logged; a stopped replay of the same
+    data from the same first day resumes after the last completed run day.
     """
-    root = output or new_run_dir(spark, "replay")
+    root = output or _state_root(spark, "replay", data_dir, as_date(first))
     log = RunLog(spark, root)
     done = log.completed()
     series = load_daily(spark, data_dir)

@@ -7,8 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from aerocast.session import require_utc
-from aerocast.sources.snapshots import RunLog
+from aerocast.session import require_utc, shared_dir, state_key
 
 
 def landed_stream(spark: SparkSession, folder: str, table: str, schema: StructType,
@@ -33,15 +32,11 @@ def run_available(df: DataFrame, state: str, handler, output_mode: str = "append
     query.awaitTermination()
 
 
-class BatchLog(RunLog):
-    """Micro-batches whose output is written, keyed by batch id."""
+def state_root(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Where a stream over one data folder keeps its progress, so that its next run goes on from there."""
+    return os.path.join(shared_dir(spark), job, state_key(data_dir))
 
-    def batch_key(self, batch_id: int) -> str:
-        return f"batch={batch_id:012d}"
 
-    def latest(self) -> tuple[str, str] | None:
-        done = self.completed()
-        if not done:
-            return None
-        key = max(done)
-        return key, done[key]
+def update_key(batch_id: int) -> str:
+    """Name of a micro-batch; names sort like the batches."""
+    return f"batch={batch_id:012d}"

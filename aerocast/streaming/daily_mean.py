@@ -1,25 +1,23 @@
 """Streaming daily PM2.5 mean per site, revisable for seven days after each day.
 
-A reading counts only when it arrives before its day's horizon (end of
-day + 7 days), which is decided from the reading itself.  Files may land
-long after that, one site's before another's, so readings are held for
-``LANDING_DELAY`` to drop copies; the time that counts for it is never
-later than the reading's receipt, so a station clock that runs ahead ends
-nothing early.
-Update mode emits every revised day; each micro-batch's rows are written
-to their own folder and the newest row per day is the result.
+A reading counts only when it was received before its day's horizon (end of
+day + 7 days), which is decided from the reading itself.  Distinct readings are
+kept in a table split by day.  A micro-batch merges its readings into the days
+it touches and writes those days' means anew; all other days stay as they are.
+So files may land in any order and at any time, re-sent readings count once,
+and the stream itself holds no state: once a day's horizon has passed, nothing
+reads or writes it again.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from aerocast.operators.readings import horizon_end, usable
-from aerocast.session import new_run_dir
-from aerocast.streaming.common import BatchLog, landed_stream, run_available
+from aerocast.operators.readings import day_of, distinct_pm25, mean_of_distinct
+from aerocast.sources.parts import PartedTable, parts_of
+from aerocast.streaming.common import landed_stream, run_available, state_root, update_key
 
 READINGS = T.StructType([
     T.StructField("site", T.StringType()),
@@ -29,54 +27,53 @@ READINGS = T.StructType([
     T.StructField("value", T.DoubleType()),
     T.StructField("received_at", T.TimestampType()),
 ])
-#: How far the files of one site may lag behind those of another.
-LANDING_DELAY = "400 days"
-
-
-def daily_mean_stream(readings: DataFrame) -> DataFrame:
-    """Streaming plan: counted PM2.5 readings, de-duplicated, averaged per site and UTC day."""
-    pm = readings.where(F.col("pollutant") == "pm25").where(
-        F.col("received_at") <= horizon_end(F.to_date("ts"))
-    )
-    seen = pm.withColumn("seen", F.least("ts", "received_at")).withWatermark("seen", LANDING_DELAY)
-    distinct = seen.dropDuplicates(["site", "station", "ts", "value", "seen"])
-    agg = distinct.groupBy("site", F.window("ts", "1 day").alias("day")).agg(
-        F.avg(usable("value")).alias("pm25"), F.count(usable("value")).alias("n_readings")
-    )
-    return agg.select("site", F.to_date(F.col("day.start")).alias("date"), "pm25", "n_readings")
+KEPT = "site string, date date, station string, ts timestamp, value double"
+MEANS = "site string, date date, pm25 double, n_readings long"
 
 
 def run_daily_mean(spark: SparkSession, readings: DataFrame, state: str) -> DataFrame:
-    log = BatchLog(spark, state)
-    out = os.path.join(state, "emitted")
+    """Merge all landed readings into the table below ``state``; return the daily means."""
+    table = PartedTable(spark, os.path.join(state, "readings"), KEPT)
+    day = F.col("date").cast("string")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        key = log.batch_key(batch_id)
-        if key in log.completed():
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        key = update_key(batch_id)
+        if any(u["update"] == key for u in table.updates()):
             return
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            os.path.join(out, key))
-        log.record(key, os.path.join(out, key))
-
-    run_available(daily_mean_stream(readings), state, write, output_mode="update")
-    return latest_rows(spark, out)
-
-
-def latest_rows(spark: SparkSession, emitted: str) -> DataFrame:
-    """The newest emitted row of each (site, date)."""
-    try:
-        rows = spark.read.parquet(emitted)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], "site string, date date, pm25 double, n_readings long")
-    best = rows.groupBy("site", "date").agg(F.max(F.struct("batch_id", "pm25", "n_readings")).alias("r"))
-    return best.select("site", "date", F.col("r.pm25").alias("pm25"), F.col("r.n_readings").alias("n_readings"))
+        new = distinct_pm25(batch.where(day_of().isNotNull()), within_horizon=True)
+        merged = table.read(parts_of(new, day)).unionByName(new).distinct()
+        root = table.new_folder(key)
+        folder = os.path.join(root, "readings")
+        days = table.write(merged, day, folder)
+        means = mean_of_distinct(spark.read.schema(table.schema).parquet(folder)).withColumn("folder", F.lit(folder))
+        means.write.mode("errorifexists").parquet(os.path.join(root, "means"))
+        table.finish(key, folder, days)
+
+    run_available(readings, state, merge)
+    return current_means(spark, table)
+
+
+def current_means(spark: SparkSession, table: PartedTable) -> DataFrame:
+    """The means of each day from the update that wrote it last.
+
+    Only updates that still supply a day are read.  The list of days joined to
+    them is bounded by the calendar.
+    """
+    current = table.current()
+    if not current:
+        return spark.createDataFrame([], MEANS)
+    folders = {os.path.join(os.path.dirname(f), "means") for f in current.values()}
+    means = spark.read.schema(f"{MEANS}, folder string").parquet(*sorted(folders))
+    latest = spark.createDataFrame(list(current.items()), "day string, folder string")
+    latest = F.broadcast(latest.select(F.to_date("day").alias("date"), "folder"))
+    return means.join(latest, ["date", "folder"], "left_semi").select("site", "date", "pm25", "n_readings")
 
 
 def stream_daily_mean(spark: SparkSession, data_dir: str, state: str | None = None,
                       files_per_batch: int | None = None) -> DataFrame:
-    """Daily PM2.5 per site from the landed ``pollutant_readings`` files, as a stream."""
-    root = state or new_run_dir(spark, "stream_daily_mean")
+    """Daily PM2.5 per site from the landed ``pollutant_readings`` files, as a stream.
+
+    Running it again takes in only files that have landed since.
+    """
     readings = landed_stream(spark, data_dir, "pollutant_readings", READINGS, files_per_batch)
-    return run_daily_mean(spark, readings, root)
+    return run_daily_mean(spark, readings, state or state_root(spark, "stream_daily_mean", data_dir))

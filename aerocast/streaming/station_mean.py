@@ -1,8 +1,8 @@
 """Per-site daily station mean maintained as station payloads land.
 
 Each micro-batch reduces its payloads to one candidate per (site, station,
-day) and merges it into the kept readings, where the latest fetch wins
-whatever order payloads arrive in.  Bad payloads are written to the
+day) and merges it into the kept readings of its months, where the latest
+fetch wins whatever order payloads arrive in.  Bad payloads are written to the
 quarantine folder of the batch and never stop the stream.
 """
 
@@ -13,9 +13,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from aerocast.operators.readings import station_mean
-from aerocast.session import new_run_dir
 from aerocast.sources import feeds
-from aerocast.streaming.common import BatchLog, landed_stream, run_available
+from aerocast.sources.parts import PartedTable, parts_of
+from aerocast.streaming.common import landed_stream, run_available, state_root, update_key
 
 PAYLOADS = T.StructType([
     T.StructField("site", T.StringType()),
@@ -41,30 +41,27 @@ def merge_kept(kept: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def run_station_mean(spark: SparkSession, payloads: DataFrame, state: str) -> DataFrame:
-    log = BatchLog(spark, state)
+    kept = PartedTable(spark, os.path.join(state, "kept"), KEPT)
+    month = F.date_format("date", "yyyy-MM")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        key = log.batch_key(batch_id)
-        done = log.completed()
-        if key in done:
+        key = update_key(batch_id)
+        if any(u["update"] == key for u in kept.updates()):
             return
-        feeds.station_quarantine(batch).write.mode("overwrite").parquet(os.path.join(state, "quarantine", key))
-        new = candidates(batch)
-        if done:
-            new = merge_kept(spark.read.parquet(done[max(done)]), new)
-        path = os.path.join(state, "kept", key)
-        new.write.mode("overwrite").parquet(path)
-        log.record(key, path)
+        root = kept.new_folder(key)
+        feeds.station_quarantine(batch).write.mode("errorifexists").parquet(os.path.join(root, "quarantine"))
+        new, folder = candidates(batch), os.path.join(root, "kept")
+        kept.finish(key, folder, kept.write(merge_kept(kept.read(parts_of(batch, month)), new), month, folder))
 
     run_available(payloads, state, apply)
-    latest = log.latest()
-    kept = spark.read.parquet(latest[1]) if latest else spark.createDataFrame([], KEPT)
-    return station_mean(kept)
+    return station_mean(kept.read())
 
 
 def stream_station_mean(spark: SparkSession, data_dir: str, state: str | None = None,
                         files_per_batch: int | None = None) -> DataFrame:
-    """Per-site daily station mean from the landed ``station_payloads`` files, as a stream."""
-    root = state or new_run_dir(spark, "stream_station_mean")
+    """Per-site daily station mean from the landed ``station_payloads`` files, as a stream.
+
+    Running it again takes in only files that have landed since.
+    """
     payloads = landed_stream(spark, data_dir, "station_payloads", PAYLOADS, files_per_batch)
-    return run_station_mean(spark, payloads, root)
+    return run_station_mean(spark, payloads, state or state_root(spark, "stream_station_mean", data_dir))

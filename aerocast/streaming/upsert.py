@@ -1,6 +1,7 @@
 """Stream of landed update batches applied to the daily series.
 
-The series snapshot carries, for every measurement, the batch id that
+The series is kept in parts by month, and a batch rewrites only the months it
+touches.  It carries, for every measurement, the batch id that
 supplied its value (``_b_<column>``).  A new value replaces the stored one
 only when its batch is at least as new, with the larger value breaking a
 tie inside one batch, so the result does not depend on the order or
@@ -11,14 +12,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from aerocast.operators.merge import latest_supplied
 from aerocast.plans.common import load_daily
-from aerocast.schemas import DAILY_UPDATES, KEY, MEASUREMENTS
-from aerocast.session import new_run_dir
-from aerocast.sources.snapshots import write_snapshot
-from aerocast.streaming.common import BatchLog, landed_stream, run_available
+from aerocast.schemas import DAILY, DAILY_UPDATES, KEY, MEASUREMENTS
+from aerocast.sources.parts import PartedTable, parts_of
+from aerocast.streaming.common import landed_stream, run_available, state_root, update_key
+
+#: The daily columns, then the batch that supplied each measurement.
+STORED = T.StructType([*DAILY, *[T.StructField(f"_b_{c}", T.LongType()) for c in MEASUREMENTS]])
+BASE = "base"  # sorts before every batch
 
 
 def with_provenance(series: DataFrame) -> DataFrame:
@@ -44,32 +48,35 @@ def merge_supplied(current: DataFrame, supplied: DataFrame) -> DataFrame:
 
 
 def apply_update_stream(spark: SparkSession, updates: DataFrame, base: DataFrame, state: str) -> DataFrame:
-    """Apply every landed update batch to ``base``; return the newest snapshot (provenance dropped)."""
-    log = BatchLog(spark, state)
-    if log.latest() is None:
-        path = write_snapshot(with_provenance(base), os.path.join(state, "snapshots", "base"))
-        log.record("base", path)
+    """Apply every landed update batch to ``base``; return the series with all of them applied.
+
+    ``base`` is written once, by the first run over ``state``.
+    """
+    series = PartedTable(spark, os.path.join(state, "series"), STORED)
+    month = F.date_format("date", "yyyy-MM")
+
+    def store(rows: DataFrame, key: str) -> None:
+        folder = series.new_folder(key)
+        series.finish(key, folder, series.write(rows, month, folder))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        key = log.batch_key(batch_id)
-        done = log.completed()
-        if key in done:
+        key = update_key(batch_id)
+        if any(u["update"] == key for u in series.updates()):
             return
-        current_key = max(k for k in done)
-        current = spark.read.parquet(done[current_key])
-        merged = merge_supplied(current, latest_supplied(batch))
-        path = os.path.join(state, "snapshots", key)
-        merged.sortWithinPartitions(*KEY).write.mode("overwrite").parquet(path)
-        log.record(key, path)
+        supplied = latest_supplied(batch)
+        store(merge_supplied(series.read(parts_of(supplied, month)), supplied), key)
 
+    if not series.updates():
+        store(with_provenance(base), BASE)
     run_available(updates, state, apply)
-    _, latest = log.latest()
-    return spark.read.parquet(latest).select(*KEY, *MEASUREMENTS)
+    return series.read().select(*KEY, *MEASUREMENTS)
 
 
 def stream_upsert(spark: SparkSession, data_dir: str, state: str | None = None,
                   files_per_batch: int | None = None) -> DataFrame:
-    """Daily series after applying every landed ``daily_updates`` file as a stream."""
-    root = state or new_run_dir(spark, "stream_upsert")
+    """Daily series after applying every landed ``daily_updates`` file as a stream.
+
+    Running it again applies only files that have landed since.
+    """
     updates = landed_stream(spark, data_dir, "daily_updates", DAILY_UPDATES, files_per_batch)
-    return apply_update_stream(spark, updates, load_daily(spark, data_dir), root)
+    return apply_update_stream(spark, updates, load_daily(spark, data_dir), state or state_root(spark, "stream_upsert", data_dir))

@@ -25,6 +25,7 @@ def test_stream_reads_folders_and_counts_sites_that_land_later(spark, scratch):
 
 
 @pytest.mark.parametrize("text, ok", [('{"a": 1}', True), ('{"a": 1} xx', False), ('{"a": 1}}', False), ('{"a": 1}, {}', False),
+                                      ('{"a": 1}] xx', False), ('{"a": 1}], [', False), ('{"a": 1}, "b": 2', False),
                                       ('{"a": ', False), ("", False)])
 def test_payload_must_be_one_json_value(spark, text, ok):
     value = spark.createDataFrame([(text,)], "payload string").select(json.number(json.parse("payload"), "$.a").alias("a")).first().a
