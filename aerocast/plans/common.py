@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from aerocast.schemas import DAILY_RAW
-from aerocast.sources.daily import daily_table
+from aerocast.sources.daily import daily_table, read_daily_csv
 from aerocast.sources.tables import read_table
 
 # Run day of the landed data: feeds cover the 14 days before it.
@@ -19,8 +21,17 @@ def as_date(value) -> dt.date:
 
 
 def raw_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exported daily series exactly as landed, with its declared schema."""
-    return read_table(spark, data_dir, "daily_history", DAILY_RAW)
+    """The exported daily series exactly as landed, with its declared schema.
+
+    A folder without the Parquet table may hold the series as CSV: one file or a
+    folder of files named ``daily_history.csv``.
+    """
+    try:
+        return read_table(spark, data_dir, "daily_history", DAILY_RAW)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return read_daily_csv(spark, os.path.join(data_dir, "daily_history.csv"))
 
 
 def load_daily(spark: SparkSession, data_dir: str) -> DataFrame:

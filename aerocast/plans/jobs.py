@@ -27,6 +27,7 @@ from aerocast.plans.series import backfill_rows, window_bounds
 from aerocast.schemas import KEY, MEASUREMENTS, WEATHER
 from aerocast.session import new_run_dir, shared_dir, state_key
 from aerocast.sources import feeds, grid
+from aerocast.sources.daily import daily_table, read_daily_csv, unparsed_lines
 from aerocast.sources.snapshots import (
     RunLog, export_csv, materialize, read_csv_export, read_snapshot, write_snapshot,
 )
@@ -60,6 +61,18 @@ def export_daily_csv(spark: SparkSession, data_dir: str, output: str | None = No
     return read_csv_export(spark, path)
 
 
+def import_daily_csv(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    """Load a series delivered as CSV files with headers; write and return it as a new snapshot.
+
+    ``path`` is a file or a folder.  The snapshot goes to ``<output>/daily``;
+    lines whose date doesn't parse are set aside in ``<output>/set_aside``.
+    """
+    root = output or new_run_dir(spark, "daily_import")
+    raw = read_daily_csv(spark, path)
+    unparsed_lines(raw).write.mode("errorifexists").parquet(os.path.join(root, "set_aside"))
+    return read_snapshot(spark, write_snapshot(daily_table(raw), os.path.join(root, "daily")))
+
+
 # ---------------------------------------------------------------- refresh
 
 class Refreshed(NamedTuple):

@@ -2,29 +2,57 @@
 
 from __future__ import annotations
 
+import csv
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from aerocast.functions.dates import parse_date_text
 from aerocast.schemas import CSV_HEADER, DAILY_RAW, MEASUREMENTS
 from aerocast.sources.snapshots import CSV_TEXT
 
-# The exported CSV as the forecasting scripts write it: date as text, PM2.5 under its own header.
-DAILY_CSV = T.StructType(
-    [T.StructField("site", T.StringType()), T.StructField("date", T.StringType())]
-    + [T.StructField(c, T.DoubleType()) for c in CSV_HEADER[2:]]
-)
+#: Header of the delivered CSV -> column of the series; other headers keep their names.
+CSV_NAMES = dict(zip(CSV_HEADER, DAILY_RAW.fieldNames()))
+#: Not in any file, so that an empty text in quotes isn't taken for a missing value.
+NOT_A_VALUE = "\x00"
+
+
+def csv_headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """First line -> the CSV files below ``path`` that start with it.
+
+    Lines are only scanned, not parsed, and one row per file reaches the driver.
+    """
+    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("at"))
+    first = lines.where("file_block_start = 0").groupBy("file_path").agg(F.min(F.struct("at", "value")).alias("first"))
+    files = first.groupBy("first.value").agg(F.collect_list("file_path")).collect()
+    # paths are given as URIs, and read as patterns
+    return {header: [re.sub(r"([][{}*?\\])", r"\\\1", unquote(f)) for f in found] for header, found in files}
 
 
 def read_daily_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The exported series from CSV files with a header, in the raw layout of the Parquet export.
+    """The daily series from CSV files, in the raw layout of the Parquet export.
 
-    The schema is declared, never inferred; columns are matched by
-    header name in any order, and ``PM2.5`` becomes ``pm25``.  Empty fields and the text NaN read as
-    missing.  Feed the result to ``daily_table`` for typed rows.
+    Each file starts with a header line, and a value belongs to the column that its
+    own file's header names.  Files are read together with those of the same header.
+    ``PM2.5`` and ``pm25`` are the same column; unknown columns are ignored; missing
+    ones, empty fields and text that is no number are NULL.  Site text, empty text in
+    quotes included, stays as it is.  Feed the result to ``daily_table`` for typed rows.
     """
-    text = spark.read.options(**CSV_TEXT).option("multiLine", True).csv(path)
-    typed = [F.col(f"`{f.name}`").try_cast(f.dataType).alias(name) for f, name in zip(DAILY_CSV, DAILY_RAW.fieldNames())]
-    return text.select(*typed)
+    result = spark.createDataFrame([], DAILY_RAW)
+    for header, files in sorted(csv_headers(spark, path).items()):
+        names = [CSV_NAMES.get(n, n) for n in next(csv.reader([header.removeprefix("\ufeff")]), [])]
+        columns = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(len(names))])
+        text = spark.read.schema(columns).options(**CSV_TEXT, nullValue=NOT_A_VALUE).option("multiLine", True).csv(files)
+        result = result.unionByName(text.select(*[
+            (F.col(f"_{names.index(f.name)}") if f.name in names else F.lit(None)).try_cast(f.dataType).alias(f.name)
+            for f in DAILY_RAW]))
+    return result
+
+
+def unparsed_lines(raw: DataFrame) -> DataFrame:
+    """Lines that have no place in the series because their date doesn't parse."""
+    return raw.where(parse_date_text("date").isNull())
 
 
 def null_if_nan(c: str):
