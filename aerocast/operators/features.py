@@ -49,13 +49,18 @@ def trend_column(w=None) -> Column:
     return (F.lag("pm25", 1).over(w) - F.lag("pm25", 3).over(w)).alias("pm25_trend")
 
 
-def target_column(w=None) -> Column:
-    """ln(1 + next row's PM2.5); NULL without a next value or when 1 + PM2.5 <= 0."""
+def target_column(w=None, ahead: int = 1) -> Column:
+    """ln(1 + PM2.5) of the next row, or of that ``ahead`` rows later; NULL without a value or when 1 + PM2.5 <= 0."""
     w = w if w is not None else series_window()
-    nxt = F.lead("pm25", 1).over(w)
+    nxt = F.lead("pm25", ahead).over(w)
     return F.when(nxt > -1.0, F.log1p(nxt)).alias("target")
 
 
+def target_columns(distances) -> list[Column]:
+    """``target<h>`` for each distance ``h`` in rows."""
+    return [target_column(ahead=h).alias(f"target{h}") for h in distances]
+
+
 def calendar_columns(date: str = "date") -> list[Column]:
     return [
         F.month(date).alias("month"),

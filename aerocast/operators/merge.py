@@ -120,6 +120,20 @@ def backfill_weather(stored: DataFrame, point: DataFrame, start) -> DataFrame:
     )
 
 
+def backfill_pm25(stored: DataFrame, means: DataFrame) -> DataFrame:
+    """Stored rows with missing PM2.5 taken from ``means``, and rows for missing days between a site's first and last.
+
+    Means that are NULL or zero are no values.  ``pm25_source`` is stored,
+    readings or NULL; the other measurements of added rows are NULL.
+    """
+    span = stored.groupBy("site").agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
+    inside = means.where(F.col("pm25") != 0).join(span, "site").where(F.col("date").between(F.col("_first"), F.col("_last")))
+    old = stored.select(*KEY, F.col("pm25").alias("_old"), *MEASUREMENTS[1:])
+    joined = old.join(inside.select(*KEY, F.col("pm25").alias("_mean")), KEY, "full_outer")
+    source = F.when(F.col("_old").isNotNull(), "stored").when(F.col("_mean").isNotNull(), "readings")
+    return joined.select(*KEY, F.coalesce("_old", "_mean").alias("pm25"), *MEASUREMENTS[1:], source.alias("pm25_source"))
+
+
 def weather_fallback(grid: DataFrame, point: DataFrame) -> DataFrame:
     """Per (site, date): the whole grid record if any, else a complete point record; with its source."""
     g = grid.select(*KEY, F.struct(*WEATHER).alias("_g"))

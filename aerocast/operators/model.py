@@ -9,7 +9,11 @@ feature order) and the per-site hold-out metrics as Parquet.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterable
+from multiprocessing.pool import ThreadPool
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -30,20 +34,29 @@ TREE_SETTINGS = dict(
     lossType="squared",
     seed=42,
 )
-DEFAULT_STEP = 0.3
+DEFAULT_STEP = 0.1
+PARALLEL_FITS = 4
+T, R = TypeVar("T"), TypeVar("R")
 
 
-def forecaster(trees: int = DEFAULT_TREES, step: float = DEFAULT_STEP) -> Pipeline:
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="error")
+def forecaster(trees: int = DEFAULT_TREES, step: float = DEFAULT_STEP, features: list[str] = FEATURES) -> Pipeline:
+    assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="error")
     gbt = GBTRegressor(featuresCol="features", labelCol="target", predictionCol="prediction",
                        maxIter=trees, stepSize=step, **TREE_SETTINGS)
     return Pipeline(stages=[assembler, gbt])
 
 
-def fit(split_rows: DataFrame, trees: int = DEFAULT_TREES, step: float = DEFAULT_STEP) -> PipelineModel:
+def fit(split_rows: DataFrame, trees: int = DEFAULT_TREES, step: float = DEFAULT_STEP,
+        features: list[str] = FEATURES) -> PipelineModel:
     """Fit on the 'train' rows only (the boosting loop caches its own input)."""
-    train = split_rows.where(F.col("split") == "train").select(*FEATURES, "target")
-    return forecaster(trees, step).fit(train)
+    train = split_rows.where(F.col("split") == "train").select(*features, "target")
+    return forecaster(trees, step, features).fit(train)
+
+
+def fit_each(spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """Run a fitting job for each item, a few at a time: one fit keeps only a part of a cluster busy."""
+    with ThreadPool(PARALLEL_FITS) as pool:
+        return pool.map(inheritable_thread_target(spark)(job), items)
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:

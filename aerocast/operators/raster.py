@@ -11,7 +11,7 @@ resulting (site, x, y) mask is small and joins back onto the pixels.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 TILE_DEGREES = 0.25
 
@@ -56,8 +56,9 @@ def _odd_crossings(edges: Column, px: Column, py: Column) -> Column:
     """Even-odd ray test: does a ray from (px, py) towards +x cross an odd number of edges?"""
     def step(acc, e):
         straddles = (e["y1"] > py) != (e["y2"] > py)
-        x_cross = (e["x2"] - e["x1"]) * (py - e["y1"]) / (e["y2"] - e["y1"]) + e["x1"]
-        return acc != (straddles & (px < x_cross))
+        # a horizontal edge straddles no latitude; its division gives NULL
+        x_cross = F.try_divide((e["x2"] - e["x1"]) * (py - e["y1"]), e["y2"] - e["y1"]) + e["x1"]
+        return acc != (straddles & F.coalesce(px < x_cross, F.lit(False)))
 
     return F.aggregate(edges, F.lit(False), step)
 
@@ -120,10 +121,14 @@ def clip_to_region(sites: DataFrame, boundaries: DataFrame, pixels: DataFrame,
     return inside.join(select_region(sites, boundaries), "feature_id").select("site", "x", "y").distinct()
 
 
-def daily_composite(aerosol: DataFrame, band: str = AEROSOL_BAND) -> DataFrame:
-    """Per (UTC day, x, y): mean of the non-null passes; copies of a pass count once."""
-    passes = aerosol.where(F.col(band).isNotNull()).groupBy("ts", "x", "y").agg(F.max(band).alias("v"))
-    return passes.groupBy(F.to_date("ts").alias("date"), "x", "y").agg(F.avg("v").alias("value"))
+def daily_composite(aerosol: DataFrame, band: str = AEROSOL_BAND, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per (UTC day, x, y): mean of the non-null passes; copies of a pass count once.
+
+    ``keep`` names columns that are the same in all rows of a cell.
+    """
+    same = [F.min(c).alias(c) for c in keep]
+    passes = aerosol.where(F.col(band).isNotNull()).groupBy("ts", "x", "y").agg(F.max(band).alias("v"), *same)
+    return passes.groupBy(F.to_date("ts").alias("date"), "x", "y").agg(F.avg("v").alias("value"), *same)
 
 
 def zonal_aod_mean(mask: DataFrame, composite: DataFrame) -> DataFrame:
@@ -135,6 +140,19 @@ def zonal_aod_mean(mask: DataFrame, composite: DataFrame) -> DataFrame:
     )
 
 
+def spread_over_cells(mask: DataFrame, composite: DataFrame, means: DataFrame) -> DataFrame:
+    """Each day's station mean of a site, spread over its region's cells in proportion to their aerosol.
+
+    The plain mean over the cells of a day is the station mean again.  Days without
+    a usable station mean or without aerosol have no rows, nor have cells without a
+    value.  ``composite`` carries lon and lat.
+    """
+    cells = composite.join(mask, ["x", "y"]).join(means.where(F.col("pm25") != 0).select("site", "date", "pm25"), ["site", "date"])
+    region = F.avg("value").over(Window.partitionBy("site", "date"))
+    spread = cells.withColumn("_region", region).where(F.col("_region") > 0)
+    return spread.select("site", "date", "x", "y", "lon", "lat", (F.col("pm25") * F.col("value") / F.col("_region")).alias("pm25"))
+
+
 def weather_cells(weather: DataFrame) -> DataFrame:
     """One row per image cell (copies of (ts, x, y) collapse) with its UTC day."""
     bands = list(WEATHER_BANDS) + [U_BAND, V_BAND]

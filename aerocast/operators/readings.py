@@ -23,6 +23,16 @@ GUIDELINE_LIMITS = {
     "co": [("8h", 10.0), ("1h", 35.0)],
     "o3": [("8h", 100.0), ("peak_season", 60.0)],
 }
+# Concentrations at which a pollutant's sub-index reaches each of these values.
+SUB_INDEX_VALUES = [50.0, 100.0, 200.0, 300.0, 400.0]
+SUB_INDEX_POINTS = {
+    "pm25": [30.0, 60.0, 90.0, 120.0, 250.0],
+    "pm10": [50.0, 100.0, 250.0, 350.0, 430.0],
+    "no2": [40.0, 80.0, 180.0, 280.0, 400.0],
+    "so2": [40.0, 80.0, 380.0, 800.0, 1600.0],
+    "co": [1.0, 2.0, 10.0, 17.0, 34.0],
+    "o3": [50.0, 100.0, 168.0, 208.0, 748.0],
+}
 PEAK_SEASON_MONTHS = (4, 9)  # 1 April to 30 September
 
 
@@ -155,6 +165,31 @@ def composite_aqi(subindices: DataFrame) -> DataFrame:
     )
 
 
+def sub_index(pollutant: str, c: Column) -> Column:
+    """Sub-index of a concentration: straight lines between the breakpoints, the last one going on up to 500."""
+    points = [(0.0, 0.0), *zip(SUB_INDEX_POINTS[pollutant], SUB_INDEX_VALUES)]
+    index = F.when(c <= 0, F.lit(0.0))
+    for (c0, v0), (c1, v1) in zip(points, points[1:]):
+        slope = (v1 - v0) / (c1 - c0)
+        index = index.when(c < c1, v0 + (c - c0) * slope)
+    return index.when(c.isNotNull(), F.least(v1 + (c - c1) * slope, F.lit(500.0)))
+
+
+def aqi_from_means(exceedance: DataFrame) -> DataFrame:
+    """Per (site, day): the sub-index of each pollutant's mean, the highest of them (ties: code sorting first) and its band.
+
+    Means are those of the guideline periods: 24 hours, or the day's highest 8 hours for co and o3.
+    """
+    means = exceedance.where(F.col("period").isin("24h", "8h")).select("site", F.to_date("bucket_start").alias("date"), "pollutant", "mean")
+    codes = sorted(SUB_INDEX_POINTS)
+    days = means.groupBy("site", "date").agg(*[F.max(F.when(F.col("pollutant") == p, F.col("mean"))).alias(p) for p in codes])
+    indexed = days.select("site", "date", *[sub_index(p, F.col(p)).alias(f"{p}_index") for p in codes])
+    highest = indexed.withColumn("aqi", F.greatest(*[f"{p}_index" for p in codes]))
+    leading = F.coalesce(*[F.when(F.col(f"{p}_index") == F.col("aqi"), p) for p in codes])
+    return highest.where(F.col("aqi").isNotNull()).select(
+        "site", "date", *[f"{p}_index" for p in SUB_INDEX_POINTS], "aqi", leading.alias("leading_pollutant"), aqi.category("aqi").alias("category"))
+
+
 def guideline_streaks(exceedance: DataFrame, period: str = "24h") -> DataFrame:
     """Runs of consecutive days whose daily mean exceeds the guideline, per site and pollutant.
 

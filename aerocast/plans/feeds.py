@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from aerocast.functions.units import converted_weather
 from aerocast.operators import readings as rd
+from aerocast.plans.common import as_date
 from aerocast.session import new_run_dir
 from aerocast.sources import feeds
 from aerocast.sources.tables import read_table
@@ -46,13 +47,19 @@ def convert_weather_units(spark: SparkSession, data_dir: str, wind_factor: float
     return point_weather(spark, data_dir, wind_factor)
 
 
-def point_weather(spark: SparkSession, data_dir: str, wind_factor: float = 1.0) -> DataFrame:
-    return weather_readings(spark, data_dir).select("site", "date", *converted_weather(wind_factor))
+def in_days(rows: DataFrame, start, end) -> DataFrame:
+    """Rows dated ``start`` to ``end`` inclusive; all rows without a range."""
+    return rows if start is None else rows.where(F.col("date").between(F.lit(as_date(start)), F.lit(as_date(end))))
 
 
-def station_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_weather(spark: SparkSession, data_dir: str, wind_factor: float = 1.0, start=None, end=None) -> DataFrame:
+    payloads = in_days(_weather(spark, data_dir), start, end)
+    return feeds.weather_readings(payloads).select("site", "date", *converted_weather(wind_factor))
+
+
+def station_mean(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Per site and credited day: mean PM2.5 over stations, zero counted as missing."""
-    return rd.station_mean(station_readings(spark, data_dir))
+    return rd.station_mean(feeds.station_readings(in_days(_stations(spark, data_dir), start, end)))
 
 
 def quarantine_payloads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

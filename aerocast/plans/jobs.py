@@ -12,14 +12,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
-
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from aerocast.operators import gaps, merge, raster
-from aerocast.operators.readings import station_mean as station_mean_of
+from aerocast.operators.readings import daily_pm25_mean, station_mean as station_mean_of
 from aerocast.functions.units import converted_weather
 from aerocast.plans.common import DEFAULT_AS_OF, as_date, load_daily
 from aerocast.plans.feeds import point_weather
@@ -222,16 +222,19 @@ def catch_up_series(spark: SparkSession, data_dir: str, series: DataFrame, as_of
         )).alias("n"),
     ).select("site", F.col("n.date").alias("date"), F.col("n.kind").alias("kind"))
 
-    # Only the days some site needs; at most one per calendar day of the period, so the broadcast is bounded.
-    days = F.broadcast(needed.select("date").distinct())
-    payloads = read_table(spark, data_dir, "station_payloads").join(days, "date", "left_semi")
+    # Only the days some site needs; at most one per calendar day of the period, so the list is bounded.
+    # Their ranges reach the scans, which then skip all other files and row groups.
+    listed = sorted(r["date"] for r in needed.select("date").distinct().collect())
+    days = F.broadcast(spark.createDataFrame([(d,) for d in listed], "date date"))
+    ranges = day_ranges(listed)
+    payloads = read_table(spark, data_dir, "station_payloads").where(within(ranges, "date")).join(days, "date", "left_semi")
     station_tail = feeds.hourly_tail_mean(payloads)
     pm25 = station_tail.where(F.col("pm25").isNotNull()).groupBy(*KEY).agg(F.avg("pm25").alias("pm25"))
-    aer_px = read_table(spark, data_dir, "aerosol_pixels")
+    aer_px = read_table(spark, data_dir, "aerosol_pixels").where(within(ranges, "ts"))
     aer_px = aer_px.join(days, F.to_date(aer_px["ts"]) == days["date"], "left_semi")
     satellite = raster.zonal_aod_mean(raster.clip_to_region(sites, boundaries, aer_px), raster.daily_composite(aer_px))
     fallback = gaps.recent_mean(series).withColumnRenamed("AOD_055", "_aod_fallback")
-    weather_payloads = read_table(spark, data_dir, "weather_payloads").join(days, "date", "left_semi")
+    weather_payloads = read_table(spark, data_dir, "weather_payloads").where(within(ranges, "date")).join(days, "date", "left_semi")
     point = feeds.weather_readings(weather_payloads).select("site", "date", *converted_weather(wind_factor))
 
     fresh = (
@@ -267,6 +270,24 @@ def catch_up_series(spark: SparkSession, data_dir: str, series: DataFrame, as_of
     return result, report
 
 
+def day_ranges(days: list[dt.date], gap: int = 7) -> list[tuple[dt.date, dt.date]]:
+    """First and last day of each run of sorted days; runs up to ``gap`` days apart are one."""
+    ranges = []
+    for day in days:
+        if ranges and (day - ranges[-1][1]).days <= gap:
+            ranges[-1] = (ranges[-1][0], day)
+        else:
+            ranges.append((day, day))
+    return ranges
+
+
+def within(ranges: list[tuple[dt.date, dt.date]], column: str) -> Column:
+    """Does a date or time lie in one of the ranges of days?"""
+    moment = (lambda d: F.lit(d)) if column == "date" else (lambda d: F.lit(dt.datetime.combine(d, dt.time(), dt.timezone.utc)))
+    inside = [(F.col(column) >= moment(a)) & (F.col(column) < moment(b + dt.timedelta(days=1))) for a, b in ranges]
+    return reduce(Column.__or__, inside, F.lit(False))
+
+
 def merge_any_null(struct_col: str):
     cond = F.lit(False)
     for c in MEASUREMENTS:
@@ -308,3 +329,15 @@ def backfill_weather(spark: SparkSession, data_dir: str, start="2024-12-20",
     path = output or os.path.join(new_run_dir(spark, "backfill"), "daily")
     write_snapshot(backfill_rows(spark, data_dir, start, wind_factor), path)
     return read_snapshot(spark, path)
+
+
+def backfill_pm25(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Fill missing days and missing PM2.5 inside each stored series from the raw readings; a new snapshot.
+
+    ``pm25_source`` says where a value comes from.  No stored value changes and no
+    series gets longer.
+    """
+    path = output or os.path.join(new_run_dir(spark, "backfill_pm25"), "daily")
+    means = daily_pm25_mean(read_table(spark, data_dir, "pollutant_readings"))
+    write_snapshot(merge.backfill_pm25(load_daily(spark, data_dir), means), path)
+    return spark.read.parquet(path)

@@ -5,49 +5,71 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from functools import reduce
 
+from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from aerocast.operators import features as feat
 from aerocast.functions import aqi
 from aerocast.operators import forecast as fc
 from aerocast.operators import model as mdl
+from aerocast.operators.metrics import finish_metrics, metric_aggregates, regression_metrics
+from aerocast.plans.common import DEFAULT_AS_OF, as_date, load_daily
 from aerocast.plans.features import featured_daily
+from aerocast.plans.jobs import refresh_daily
 from aerocast.schemas import FEATURES
-from aerocast.session import shared_dir, state_key
-from aerocast.sources.snapshots import RunLog
+from aerocast.session import new_run_dir, shared_dir, state_key
+from aerocast.sources.parts import PartedTable
+from aerocast.sources.snapshots import RunLog, materialize
 
+HORIZONS = range(1, 8)  # days ahead of the weekly outlook
+FORECAST = ("site string, prediction_date date, last_data_date date, feature_date date, predicted_pm25 double, pm25_low double, "
+            "pm25_high double, predicted_aqi int, aqi_low int, aqi_high int, category string, color string, transition_message string")
+COMPARISON = ("model string, n_train long, last_train_date date, n_test long, mae double, rmse double, r2 double, chosen boolean")
 
-def _bundle_root(spark: SparkSession, data_dir: str, trees: int, step: float) -> str:
-    return os.path.join(shared_dir(spark), "forecaster", state_key(data_dir, trees, step, sorted(mdl.TREE_SETTINGS.items())))
 
+#: Bundles fitted on the chronological training split, whose test rows stay out of sample.
+SPLIT = "split"
+#: Bundles that ``retrain_forecaster`` put into service; they know all but the newest days.
+RETRAINED = "retrained"
 
-def trained_bundle(spark: SparkSession, data_dir: str, trees: int = mdl.DEFAULT_TREES,
-                   step: float = mdl.DEFAULT_STEP, bundle: str | None = None, retrain: bool = False):
-    """Load the newest bundle for this data folder; train and save one if there is none, or to ``retrain``.
+
+def _bundles(spark: SparkSession, data_dir: str, bundle: str | None = None) -> RunLog:
+    """The bundles of one data folder, whatever their settings: the newest is in service."""
+    return RunLog(spark, bundle or os.path.join(shared_dir(spark), "forecaster", state_key(data_dir)))
+
+
+def put_into_service(log: RunLog, kind: str, model: PipelineModel, metrics: DataFrame) -> str:
+    """Save a bundle; scoring jobs load it from now on."""
+    path = os.path.join(log.root, kind, uuid.uuid4().hex)
+    mdl.save_bundle(model, metrics, path)
+    log.record(dt.datetime.now(dt.timezone.utc).isoformat(timespec="microseconds"), path)
+    return path
+
+
+def trained_bundle(spark: SparkSession, data_dir: str, trees: int = mdl.DEFAULT_TREES, step: float = mdl.DEFAULT_STEP,
+                   bundle: str | None = None, retrain: bool = False, kind: str | None = None):
+    """Load the bundle in service for this data folder; train and save one if there is none, or to ``retrain``.
 
     Scoring jobs share the bundle, so the model is fitted once and loaded
-    once per job rather than per site.
+    once per job rather than per site.  With ``kind`` only such bundles count.
     """
-    root = bundle or _bundle_root(spark, data_dir, trees, step)
-    log = RunLog(spark, root)
-    done = log.completed()
-    if retrain or not done:
-        # The split rows feed the fit and both metric passes: build them once.
-        split = feat.with_split(feat.training_table(featured_daily(spark, data_dir))).persist()
-        try:
-            if split.where(F.col("split") == "train").limit(1).count() == 0:
-                raise ValueError(f"no complete training rows in {data_dir}; the forecaster cannot be trained")
-            model = mdl.fit(split, trees, step)
-            metrics = mdl.holdout_metrics(model, split)
-            path = os.path.join(root, f"bundle-{uuid.uuid4().hex}")
-            mdl.save_bundle(model, metrics, path)
-        finally:
-            split.unpersist()
-        trained_at = dt.datetime.now(dt.timezone.utc).isoformat(timespec="microseconds")
-        log.record(trained_at, path)
-        done = {trained_at: path}
-    return mdl.load_bundle(spark, done[max(done)])
+    log = _bundles(spark, data_dir, bundle)
+    done = {at: path for at, path in log.completed().items() if kind is None or os.path.basename(os.path.dirname(path)) == kind}
+    if done and not retrain:
+        return mdl.load_bundle(spark, done[max(done)])
+    # The split rows feed the fit and both metric passes: build them once.
+    split = feat.with_split(feat.training_table(featured_daily(spark, data_dir))).persist()
+    try:
+        if split.where(F.col("split") == "train").isEmpty():
+            raise ValueError(f"no complete training rows in {data_dir}; the forecaster cannot be trained")
+        model = mdl.fit(split, trees, step)
+        path = put_into_service(log, SPLIT, model, mdl.holdout_metrics(model, split))
+    finally:
+        split.unpersist()
+    return mdl.load_bundle(spark, path)
 
 
 def train_forecaster(spark: SparkSession, data_dir: str, trees: int = mdl.DEFAULT_TREES,
@@ -64,16 +86,95 @@ def score_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return mdl.score(model, rows).select("site", "date", "prediction")
 
 
-def forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per site: tomorrow's forecast from the trained model with a +/- hold-out MAE band."""
-    model, _, metrics = trained_bundle(spark, data_dir)
-    featured = featured_daily(spark, data_dir)
-    latest = feat.latest_complete(featured, extra=FEATURES)
+def next_day_records(model: PipelineModel, metrics: DataFrame, series: DataFrame) -> DataFrame:
+    """Per site of ``series``: tomorrow's forecast from its newest complete row, with a +/- hold-out MAE band."""
+    latest = feat.latest_complete(feat.with_features(series), extra=FEATURES)
     scored = mdl.score(model, latest).withColumnRenamed("prediction", "log_prediction")
     return fc.forecast_record(scored.select("site", "last_date", "feature_date", "log_prediction"),
                               metrics.select("site", "mae"))
 
 
+def forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site: tomorrow's forecast from the trained model with a +/- hold-out MAE band."""
+    model, _, metrics = trained_bundle(spark, data_dir)
+    return next_day_records(model, metrics, load_daily(spark, data_dir))
+
+
+def nightly_forecast(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, state: str | None = None) -> DataFrame:
+    """The daily run: refresh the series from all feeds, forecast the next day from it and publish the forecasts.
+
+    Forecasts are published to a table kept across run days, in which a repeated
+    run replaces its own day.  The refreshed series is a new snapshot; the model is
+    the bundle in service and is not retrained.
+    """
+    root, day = state or os.path.join(shared_dir(spark), "nightly", state_key(data_dir)), as_date(as_of).isoformat()
+    published = PartedTable(spark, os.path.join(root, "forecasts"), FORECAST)
+    attempt = dt.datetime.now(dt.timezone.utc).isoformat(timespec="microseconds")
+    model, _, metrics = trained_bundle(spark, data_dir)
+    series = refresh_daily(spark, data_dir, as_of, output=os.path.join(root, f"as_of={day}", uuid.uuid4().hex))
+    published.replace(next_day_records(model, metrics, series), day, attempt)
+    return published.read({day})
+
+
+def retrain_forecaster(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, test_days: int = 90) -> DataFrame:
+    """Compare the model of the usual training split with one that knows all but the newest days.
+
+    Both are tested on the ``test_days`` days before ``as_of``, which neither has
+    seen, and the better one goes into service.  One row per model.
+    """
+    as_of = as_date(as_of)
+    rows = feat.with_split(feat.training_table(featured_daily(spark, data_dir))).where(F.col("date") < F.lit(as_of)).persist()
+    old = F.col("date") < F.lit(as_of - dt.timedelta(days=test_days))
+    known = {"current": old & (F.col("split") == "train"), "candidate": old}
+    models, results = {}, []
+    try:
+        for name, seen in known.items():
+            fitted = rows.where(seen)
+            n, last = fitted.agg(F.count("*"), F.max("date")).first()
+            models[name] = mdl.fit(fitted.withColumn("split", F.lit("train"))) if n else None
+            tested = mdl.score(models[name], rows.where(~old)) if n else rows.where(~old).withColumn("prediction", F.lit(None).cast("double"))
+            m = tested.agg(*metric_aggregates()).select(*finish_metrics()).first()
+            results.append((name, n, last, m.n, m.mae, m.rmse, m.r2))
+        if not models["candidate"]:
+            raise ValueError(f"no complete training rows before the last {test_days} days in {data_dir}")
+        mae = {r[0]: r[4] for r in results}
+        better = mae["candidate"] is not None and (mae["current"] is None or mae["candidate"] < mae["current"])
+        chosen = "candidate" if better or not models["current"] else "current"
+        split = rows.withColumn("split", F.when(known[chosen], "train").when(~old, "test"))
+        put_into_service(_bundles(spark, data_dir), RETRAINED, models[chosen], mdl.holdout_metrics(models[chosen], split))
+    finally:
+        rows.unpersist()
+    return spark.createDataFrame([(*r, r[0] == chosen) for r in results], COMPARISON)
+
+
+def forecast_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and each of the next seven days: a forecast with an error band fit for its distance.
+
+    Every distance has its own target, model and hold-out error.
+    """
+    series = feat.with_features(load_daily(spark, data_dir)).select("*", *feat.target_columns(HORIZONS)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        latest = feat.latest_complete(series, extra=FEATURES)
+
+        def outlook(h: int) -> DataFrame:
+            usable = series.where(feat.all_present([*FEATURES, f"target{h}"])).select("site", "date", *FEATURES, F.col(f"target{h}").alias("target"))
+            split = feat.with_split(usable)
+            model = mdl.fit(split)
+            tested = regression_metrics(mdl.score(model, split.where(F.col("split") == "test"))).select("site", "mae")
+            scored = mdl.score(model, latest).withColumnRenamed("prediction", "log_prediction")
+            return (scored.join(tested, "site", "left").withColumn("horizon", F.lit(h))
+                    .select("site", "horizon", "last_date", "feature_date", "mae", "log_prediction"))
+
+        rows = reduce(DataFrame.unionByName, mdl.fit_each(spark, outlook, HORIZONS))
+        rows = materialize(rows, os.path.join(new_run_dir(spark, "forecast_week"), "outlook"))
+    finally:
+        series.unpersist()
+    banded = rows.select("site", "horizon", F.date_add("last_date", F.col("horizon")).alias("prediction_date"), "feature_date",
+                         *fc.interval_columns(), "mae")
+    return banded.select("site", "horizon", "prediction_date", "feature_date", "predicted_pm25", "pm25_low", "pm25_high",
+                         "predicted_aqi", aqi.category("predicted_aqi").alias("category"), "mae")
+
+
 def model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Round trip of the saved bundle: every complete row scored by the fitted model and by the reloaded one.
 
@@ -106,7 +207,7 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     forecast is out of sample.  ``band_hit`` tells whether the forecast AQI
     band equals the observed one.
     """
-    model_, _, _ = trained_bundle(spark, data_dir)
+    model_, _, _ = trained_bundle(spark, data_dir, kind=SPLIT)
     featured = featured_daily(spark, data_dir).withColumn(
         "target_date", F.lead("date").over(Window.partitionBy("site").orderBy("date")))
     split = feat.with_split(feat.training_table(featured))

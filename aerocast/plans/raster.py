@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aerocast.functions import aqi
 from aerocast.operators import raster
+from aerocast.plans.feeds import station_mean
 from aerocast.sources import grid as grids
 from aerocast.sources.tables import read_table
 
@@ -64,6 +66,14 @@ def wind_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     return wind.select("site", "date", "u_mean", "v_mean", "wind_speed_10m")
 
 
+def aqi_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site, day and aerosol cell of its region: the station PM2.5 spread by aerosol, with AQI and band."""
+    pixels = read_table(spark, data_dir, "aerosol_pixels")
+    composite = raster.daily_composite(pixels, keep=("lon", "lat"))
+    cells = raster.spread_over_cells(region_mask(spark, data_dir, "aerosol", pixels), composite, station_mean(spark, data_dir))
+    return cells.withColumn("aqi_int", aqi.aqi_int(aqi.pm25_to_aqi("pm25"))).withColumn("category", aqi.category("aqi_int"))
+
+
 def scan_grid(spark: SparkSession, data_dir: str, collection: str = "aerosol", bands=None,
               start="2024-12-25", end="2025-01-01") -> DataFrame:
     """Chosen bands of a pixel collection for start <= ts < end (UTC)."""

@@ -32,6 +32,11 @@ def guideline_exceedance(spark: SparkSession, data_dir: str) -> DataFrame:
     return rd.guideline_exceedance(rd.distinct_readings(_readings(spark, data_dir)))
 
 
+def aqi_from_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and day: the AQI measured from raw readings, with each pollutant's sub-index."""
+    return rd.aqi_from_means(guideline_exceedance(spark, data_dir))
+
+
 def composite_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and day: the highest pollutant sub-index, its pollutant and band."""
     return rd.composite_aqi(read_table(spark, data_dir, "subindex_reports"))

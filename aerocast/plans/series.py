@@ -96,17 +96,19 @@ def weather_fallback(spark: SparkSession, data_dir: str, wind_factor: float = 1.
     return merge.weather_fallback(zonal_weather_mean(spark, data_dir), point_weather(spark, data_dir, wind_factor))
 
 
-def assemble_daily_rows(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Aerosol, weather and PM2.5 of each window day on one row per site."""
-    start, end = window_bounds(as_of)
-    end_excl = as_date(as_of)
-    spine = gaps.date_spine(_sites(spark, data_dir), start, end)
-    aerosol = zonal_aod_mean(spark, data_dir, start, end_excl)
+def assembled_rows(spark: SparkSession, data_dir: str, start: dt.date, end: dt.date) -> DataFrame:
+    """One row per site and day from ``start`` to ``end`` inclusive, from the feeds alone; only those days are read."""
+    stop = end + dt.timedelta(days=1)
     weather = merge.weather_fallback(
-        zonal_weather_mean(spark, data_dir, start, end_excl), point_weather(spark, data_dir, 1.0)
+        zonal_weather_mean(spark, data_dir, start, stop), point_weather(spark, data_dir, 1.0, start, end)
     )
-    pm25 = station_mean(spark, data_dir)
-    return merge.assemble(spine, aerosol, weather, pm25)
+    return merge.assemble(gaps.date_spine(_sites(spark, data_dir), start, end), zonal_aod_mean(spark, data_dir, start, stop),
+                          weather, station_mean(spark, data_dir, start, end))
+
+
+def assemble_daily_rows(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Aerosol, weather and PM2.5 of each window day on one row per site."""
+    return assembled_rows(spark, data_dir, *window_bounds(as_of))
 
 
 def backfill_rows(spark: SparkSession, data_dir: str, start="2024-12-20", wind_factor: float = 0.1) -> DataFrame:

@@ -58,6 +58,12 @@ class PartedTable:
         written = self.spark.read.schema(StructType([*self.schema, StructField(PART, StringType())])).parquet(folder)
         return parts_of(written, F.col(PART))
 
+    def replace(self, rows: DataFrame, part: str, update: str) -> None:
+        """Make ``rows``, which may be none, the whole content of one part."""
+        folder = self.new_folder(update)
+        rows.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(os.path.join(folder, f"{PART}={part}"))
+        self.finish(update, folder, {part})
+
     def finish(self, update: str, folder: str, parts: set[str]) -> None:
         row = self.spark.createDataFrame([(update, folder, sorted(parts))], LOG)
         row.coalesce(1).write.mode("append").parquet(self._log)
