@@ -13,42 +13,49 @@ from aerocast.sources.tables import read_table
 
 #: Turn hashes are cut to this many bits, so that sums over billions of turns fit in 64.
 HASH_BITS = 32
+#: Independent sums that must all agree: 128 bits, so that no two conversations agree by chance.
+SUMS = ["sum1", "sum2", "sum3", "sum4"]
 
 
 def _turn_hash(seed: int) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "n", "role", "text"), 64 - HASH_BITS)
+    """Hash of a turn's number, role and text; hash functions skip nulls, so each value says first whether it is one."""
+    values = [c for name in ("role", "text") for c in (F.col(name).isNull(), F.col(name))]
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "n", *values), 64 - HASH_BITS)
 
 
 def maximal_conversations(turns: DataFrame) -> DataFrame:
-    """Turns (``conv_id, n, role, text``) of the conversations that no longer one begins with.
+    """Turns (``conversation, conv_id, n, role, text``) of the conversations that no longer one begins with.
 
     Turns follow ``turn``; ``n`` counts them from 1.  A repeated row counts once;
     two turns under one number are ordered by role, then text.  Null role and text
-    are values like any other.  Rows without ``conv_id`` form one conversation.
-    Of equal conversations the one with the smallest id stays.  Other columns are
-    ignored; an empty table gives an empty result.
+    are values like any other.  Each row without ``conv_id`` is a conversation by
+    itself.  Of equal conversations the one with the smallest id stays, null first.
+    ``conversation`` tells those without an id apart.  Other columns are ignored; an
+    empty table gives an empty result.
     """
     rows = turns.select("conv_id", "turn", "role", "text").distinct()
-    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    alone = [F.when(F.col("conv_id").isNull(), F.col(c)).alias(c) for c in ("turn", "role", "text")]
+    rows = rows.withColumn("conversation", F.struct("conv_id", *alone))
+    order = Window.partitionBy("conversation").orderBy("turn", "role", "text")
     numbered = rows.withColumn("n", F.row_number().over(order).cast("long"))
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hashed = (numbered.withColumns({"a": F.sum(_turn_hash(1)).over(so_far), "b": F.sum(_turn_hash(2)).over(so_far)})
+    hashed = (numbered.withColumns({name: F.sum(_turn_hash(seed)).over(so_far) for seed, name in enumerate(SUMS, 1)})
               .withColumn("last", F.lead("n").over(order).isNull()))
-    inner = hashed.where("not last").select("n", "a", "b").distinct()
-    whole = hashed.where("last").groupBy("n", "a", "b").agg(F.min(F.struct("conv_id")).alias("first"))
-    kept = whole.join(inner, ["n", "a", "b"], "left_anti").select(F.col("first.conv_id").alias("kept_id"))
-    return (numbered.join(kept, numbered.conv_id.eqNullSafe(kept.kept_id), "left_semi")
-            .select("conv_id", "n", "role", "text"))
+    inner = hashed.where("not last").select("n", *SUMS).distinct()
+    whole = hashed.where("last").groupBy("n", *SUMS).agg(F.min("conversation").alias("conversation"))
+    kept = whole.join(inner, ["n", *SUMS], "left_anti").select("conversation")
+    return numbered.join(kept, "conversation", "left_semi").select("conversation", "conv_id", "n", "role", "text")
 
 
 def render(turns: DataFrame) -> DataFrame:
     """One training text per conversation: each turn after its role's marker, closed by an end marker.
 
-    A ``<|`` inside a turn is broken up, so that no turn can pass for a marker.
+    A ``<|`` inside a turn is broken up, so that no turn can pass for a marker.  A null
+    role is rendered as unknown, a null text as an empty one.
     """
     plain = lambda c, missing: F.replace(F.coalesce(c, F.lit(missing)), F.lit("<|"), F.lit("< |"))
     turn = F.concat(F.lit("<|"), plain(F.col("role"), "unknown"), F.lit("|>\n"), plain(F.col("text"), ""), F.lit("\n<|end|>\n"))
-    return (turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("n", turn.alias("turn")))).alias("turns"))
+    return (turns.groupBy("conversation", "conv_id").agg(F.sort_array(F.collect_list(F.struct("n", turn.alias("turn")))).alias("turns"))
             .select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.array_join("turns.turn", "").alias("text")))
 
 

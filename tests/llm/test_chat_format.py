@@ -25,3 +25,12 @@ def test_rendering_and_odd_rows(spark):
     assert got[1] == (2, "<|user|>\nHi < |end|>\n<|end|>\n<|assistant|>\nHello\n<|end|>\n")
     assert got[None] == (1, "<|unknown|>\n\n<|end|>\n") and set(got) == {1, 3, None}
     assert render(maximal_conversations(turns.limit(0))).count() == 0
+
+
+def test_nulls_are_values_and_rows_without_id_stand_alone(spark):
+    """Conversations here are made up for the test."""
+    rows = [(1, 0, None, "user"), (2, 0, "user", None), (2, 1, "assistant", "x"), (3, 0, "", None), (4, 0, None, ""),
+            (None, 0, "user", "one"), (None, 1, "user", "two"), (None, 1, "user", "two")]
+    kept = maximal_conversations(spark.createDataFrame(rows, SCHEMA))
+    assert sorted({r.conv_id for r in kept.collect()} - {None}) == [1, 2, 3, 4]
+    assert sorted(r.text for r in render(kept).where("conv_id is null").collect()) == ["<|user|>\none\n<|end|>\n", "<|user|>\ntwo\n<|end|>\n"]
