@@ -3,7 +3,8 @@
 Greedy longest-match splitting of a word is one walk through a trie of the
 vocabulary.  Where the trie has no next letter, a failure link leads to the node
 for what is left after the pieces that are certain by then, and the link carries
-their number, so that every letter is read once.
+their number, so that every letter is read once.  A letter that no piece spells
+counts as its UTF-8 bytes, for which vocabularies of this kind hold one piece each.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ CACHED_WORDS = 500_000
 class PieceCounter(dict):
     """Maps a word (bytes) to its number of pieces; answers for up to ``CACHED_WORDS`` words are kept.
 
-    A word that the vocabulary cannot spell counts as one unknown token.
+    Letters that are no piece by themselves cost as many pieces as they have bytes.
     """
 
     def __init__(self, vocabulary: Iterable[str]):
@@ -40,7 +41,7 @@ class PieceCounter(dict):
                     self.next.append({})
                 node = self.next[node][letter]
             ends.add(node)
-        self.fail: list[int | None] = [None] * len(self.next)
+        self.fail = [0] * len(self.next)
         self.popped = [0] * len(self.next)
         level = [0]
         while level:
@@ -51,28 +52,29 @@ class PieceCounter(dict):
 
     def _link(self, node: int, letter: str, child: int, is_piece: bool) -> None:
         if is_piece:
-            self.fail[child], self.popped[child] = 0, 1
-            return
-        count, at = self.popped[node], self.fail[node]
-        while at is not None and letter not in self.next[at]:
-            count += self.popped[at]
-            at = self.fail[at]
-        if at is not None:
-            self.fail[child], self.popped[child] = self.next[at][letter], count
+            self.popped[child] = 1
+        elif node == 0:
+            self.popped[child] = len(letter.encode())
+        else:
+            self.fail[child], self.popped[child] = self._step(self.fail[node], letter, self.popped[node])
+
+    def _step(self, node: int, letter: str, count: int) -> tuple[int, int]:
+        """Read a letter: the next node, and ``count`` with the pieces that are certain by then."""
+        while node and letter not in self.next[node]:
+            count += self.popped[node]
+            node = self.fail[node]
+        if letter in self.next[node]:
+            return self.next[node][letter], count
+        return 0, count + len(letter.encode())
 
     def pieces(self, word: str) -> int:
         node, count = 0, 0
         for letter in WORD_START + word:
-            while letter not in self.next[node]:
-                count += self.popped[node]
-                node = self.fail[node]
-                if node is None:
-                    return 1
-            node = self.next[node][letter]
+            node, count = self._step(node, letter, count)
         while node:
             count += self.popped[node]
             node = self.fail[node]
-        return 1 if node is None else count
+        return count
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= CACHED_WORDS:
