@@ -14,6 +14,7 @@ sample; an empty bin borrows another's draw.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -34,9 +35,11 @@ BANDS = PERMUTATIONS * BINS // ROWS
 CELLS = 1 << 20
 #: Weight of a shingle that all documents hold, relative to one that a single document holds.
 LEAST_WEIGHT = 0.85
-#: Candidates go on to verification if at least this share of sampled bits agrees.  Bits of
-#: documents at the threshold agree with 0.9 on average and a standard deviation of 0.019.
-LEAST_AGREEMENT = 0.83
+#: Bits kept of each sample.  Different samples agree in all of them once in 2**PLANES.
+PLANES = 4
+#: Candidates go on to verification unless fewer of their samples agree than at the threshold,
+#: by more than this many standard deviations.
+DEVIATIONS = 3.7
 
 
 class Shingles(NamedTuple):
@@ -130,24 +133,37 @@ def _filled(drawn: np.ndarray) -> np.ndarray:
     return drawn
 
 
+def most_different(n_shingles: np.ndarray) -> np.ndarray:
+    """How many samples may differ between a text with so many shingles and one at the threshold.
+
+    Few shingles fill few bins.  The rest borrow, so there are fewer independent samples.
+    """
+    draws = PERMUTATIONS * BINS * -np.expm1(-n_shingles / BINS)
+    differ = (1 - SIMILARITY) * (1 - 0.5 ** PLANES)
+    return np.ceil(PERMUTATIONS * BINS * (differ + DEVIATIONS * np.sqrt(differ * (1 - differ) / np.maximum(draws, 1)))).astype(np.int32)
+
+
 def _sketches(docs: DataFrame, weights) -> DataFrame:
-    """``node``, its band hashes and one bit of each sample, for texts with words."""
+    """``node``, its band hashes, some bits of each sample and how many samples may differ, for texts with words."""
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             for piece in tx.pieces(batch.column("text")):
-                drawn = samples(shingles(piece), weights.value, piece.rows)
+                found = shingles(piece)
+                drawn = samples(found, weights.value, piece.rows)
                 live = np.flatnonzero(drawn[:, 0])
+                allowed = pa.array(most_different(np.bincount(found.row, minlength=piece.rows)[live]))
                 drawn = drawn[live]
                 bands = np.zeros((len(live), BANDS), np.uint64)
                 for k in range(ROWS):
                     bands = bands * tx.BASE + drawn[:, k::ROWS]
                 bands = tx.mix(bands + np.arange(BANDS, dtype=np.uint64))
-                bits = np.packbits((drawn >> np.uint64(7) & np.uint64(1)).astype(bool), axis=1).view(np.int64)
+                planes = [np.packbits((drawn >> np.uint64(7 + k) & np.uint64(1)).astype(bool), axis=1).view(np.int64) for k in range(PLANES)]
+                bits = np.concatenate(planes, axis=1)
                 as_lists = lambda x: pa.FixedSizeListArray.from_arrays(pa.array(x.view(np.int64).reshape(-1)), x.shape[1]).cast(pa.list_(pa.int64()))
                 node = batch.column("node").slice(piece.first, piece.rows).take(pa.array(live))
-                yield pa.RecordBatch.from_arrays([node, as_lists(bands), as_lists(np.ascontiguousarray(bits))], ["node", "bands", "bits"])
+                yield pa.RecordBatch.from_arrays([node, as_lists(bands), as_lists(np.ascontiguousarray(bits)), allowed], ["node", "bands", "bits", "allowed"])
 
-    return docs.select("node", "text").mapInArrow(batches, "node binary, bands array<long>, bits array<long>")
+    return docs.select("node", "text").mapInArrow(batches, "node binary, bands array<long>, bits array<long>, allowed int")
 
 
 def _sets(docs: DataFrame) -> DataFrame:
@@ -190,10 +206,12 @@ def _verified(pairs: DataFrame, sets: DataFrame, weights) -> DataFrame:
     return full.select("a", "b", "a_keys", "a_counts", "b_keys", "b_counts").mapInArrow(batches, "a binary, b binary")
 
 
-def _agree(a: Column, b: Column) -> Column:
-    """Do enough of two sketches' bits agree?"""
-    differ = sum((F.bit_count(F.get(a, F.lit(k)).bitwiseXOR(F.get(b, F.lit(k)))) for k in range(PERMUTATIONS * BINS // 64)), F.lit(0))
-    return differ <= int((1 - LEAST_AGREEMENT) * PERMUTATIONS * BINS)
+def _agree(a: str, b: str) -> Column:
+    """Do enough samples of two sketches agree?  ``a`` and ``b`` are prefixes of ``bits`` and ``allowed``."""
+    words = PERMUTATIONS * BINS // 64
+    other = lambda k: F.get(F.col(f"{a}bits"), F.lit(k)).bitwiseXOR(F.get(F.col(f"{b}bits"), F.lit(k)))
+    differ = [reduce(Column.bitwiseOR, [other(word + plane * words) for plane in range(PLANES)]) for word in range(words)]
+    return reduce(Column.__add__, [F.bit_count(d) for d in differ]) <= F.greatest(f"{a}allowed", f"{b}allowed")
 
 
 def duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -206,29 +224,31 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     scratch = Scratch(docs.sparkSession, "near_dedup")
     texts = docs.select(F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("node"), F.col("text"))
     weights = docs.sparkSession.sparkContext.broadcast(shingle_weights(docs))
-    sketches = scratch.write(_sketches(texts, weights), "sketches")
-    members = sketches.select("node", F.explode("bands").alias("bucket"), "bits").distinct()
-    leader = F.min(F.struct(F.xxhash64("bucket", "node").alias("rank"), "node", "bits"))
+    sketches = scratch.write(_sketches(texts, weights).dropDuplicates(["node"]), "sketches")
+    # only the bucket and the node go through the shuffles; sketches join the few that share a bucket
+    members = sketches.select("node", F.explode("bands").alias("bucket"))
+    leader = F.min(F.struct(F.xxhash64("bucket", "node").alias("rank"), "node"))
     buckets = members.groupBy("bucket").agg(leader.alias("leader"), F.count("*").alias("n")).where("n > 1")
-    shared = scratch.write(members.join(buckets.select("bucket", "leader"), "bucket"), "buckets")
-    scratch.drop("sketches")
-    pairs = (shared.where((F.col("node") != F.col("leader.node")) & _agree(F.col("bits"), F.col("leader.bits")))
-             .select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct())
+    shared = scratch.write(members.join(buckets.select("bucket", F.col("leader.node").alias("leader")), "bucket"), "buckets")
     nodes = shared.select("node").distinct()
+    bits = scratch.write(sketches.join(nodes, "node", "left_semi").select("node", "bits", "allowed"), "bits")
+    scratch.drop("sketches")
+    side = lambda s: bits.select(F.col("node").alias(s), F.col("bits").alias(f"{s}_bits"), F.col("allowed").alias(f"{s}_allowed"))
+    led = shared.where("node != leader").select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
+    pairs = led.join(side("a"), "a").join(side("b"), "b").where(_agree("a_", "b_")).select("a", "b")
     sets = scratch.write(_sets(texts.join(nodes, "node", "left_semi").dropDuplicates(["node"])), "sets")
     links = scratch.write(_verified(pairs, sets, weights), "links")
     classes = components(links, scratch, "first")
 
-    known = shared.join(classes, "node", "left").select("bucket", "node", "bits", F.coalesce("root", "node").alias("root"))
+    known = shared.join(classes, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
     mixed = known.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("bucket")
-    open_ = scratch.write(known.join(mixed, "bucket", "left_semi"), "open")
-    other = open_.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("node", "bits", "root")])
-    pairs = (open_.join(other, "bucket").where((F.col("node") < F.col("other_node")) & (F.col("root") != F.col("other_root"))
-                                               & _agree(F.col("bits"), F.col("other_bits")))
+    open_ = scratch.write(known.join(mixed, "bucket", "left_semi").join(bits, "node"), "open")
+    other = open_.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("node", "bits", "allowed", "root")])
+    pairs = (open_.join(other, "bucket").where((F.col("node") < F.col("other_node")) & (F.col("root") != F.col("other_root")) & _agree("", "other_"))
              .select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct())
     more = scratch.write(_verified(pairs, sets, weights), "more")
     classes = scratch.write(components(links.union(more), scratch, "second"), "classes")
-    scratch.drop("buckets", "sets", "links", "open", "more")
+    scratch.drop("buckets", "bits", "sets", "links", "open", "more")
     return classes.select(F.lower(F.hex("node")).alias("text_key"), F.lower(F.hex("root")).alias("root"))
 
 
