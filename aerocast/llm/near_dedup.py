@@ -217,9 +217,10 @@ def _agree(a: str, b: str) -> Column:
 def duplicate_classes(docs: DataFrame) -> DataFrame:
     """``text_key, root``: the class of every text that has near duplicates; ``text_key`` is the text's MD5.
 
-    Every bucket's members are first compared with one of them, which joins most
-    classes.  Members of a bucket that are still in different classes are then
-    compared with each other, so no link between buckets' members is lost.
+    Every text is first compared with one other, the first in rank of all that share
+    a bucket with it, which joins most classes.  Members of a bucket that are still in
+    different classes are then compared with each other, so no link between buckets'
+    members is lost.
     """
     scratch = Scratch(docs.sparkSession, "near_dedup")
     texts = docs.select(F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("node"), F.col("text"))
@@ -227,15 +228,15 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     sketches = scratch.write(_sketches(texts, weights).dropDuplicates(["node"]), "sketches")
     # only the bucket and the node go through the shuffles; sketches join the few that share a bucket
     members = sketches.select("node", F.explode("bands").alias("bucket"))
-    leader = F.min(F.struct(F.xxhash64("bucket", "node").alias("rank"), "node"))
+    leader = F.min(F.struct(F.xxhash64("node").alias("rank"), "node"))
     buckets = members.groupBy("bucket").agg(leader.alias("leader"), F.count("*").alias("n")).where("n > 1")
-    shared = scratch.write(members.join(buckets.select("bucket", F.col("leader.node").alias("leader")), "bucket"), "buckets")
+    shared = scratch.write(members.join(buckets.select("bucket", "leader"), "bucket"), "buckets")
     nodes = shared.select("node").distinct()
     bits = scratch.write(sketches.join(nodes, "node", "left_semi").select("node", "bits", "allowed"), "bits")
     scratch.drop("sketches")
     side = lambda s: bits.select(F.col("node").alias(s), F.col("bits").alias(f"{s}_bits"), F.col("allowed").alias(f"{s}_allowed"))
-    led = shared.where("node != leader").select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
-    pairs = led.join(side("a"), "a").join(side("b"), "b").where(_agree("a_", "b_")).select("a", "b")
+    led = shared.groupBy("node").agg(F.min("leader").alias("leader")).where("node != leader.node")
+    pairs = led.select(F.col("node").alias("a"), F.col("leader.node").alias("b")).join(side("a"), "a").join(side("b"), "b").where(_agree("a_", "b_")).select("a", "b")
     sets = scratch.write(_sets(texts.join(nodes, "node", "left_semi").dropDuplicates(["node"])), "sets")
     links = scratch.write(_verified(pairs, sets, weights), "links")
     classes = components(links, scratch, "first")

@@ -17,9 +17,9 @@ class Scratch:
         self.spark, self.root = spark, new_run_dir(spark, job)
         self._made: set[str] = set()
 
-    def write(self, df: DataFrame, name: str) -> DataFrame:
+    def write(self, df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
         path = f"{self.root}/{name}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").parquet(path, compression=compression)
         self._made.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 
