@@ -5,7 +5,6 @@ import os
 from aerocast.plans import forecast, jobs
 from aerocast.plans.common import load_daily
 from aerocast.schemas import CSV_HEADER
-from pyspark.sql import functions as F
 
 REST = ",".join(CSV_HEADER[4:])
 FILES = {

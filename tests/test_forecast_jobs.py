@@ -7,7 +7,6 @@ import os
 import pytest
 
 from aerocast.operators import features as feat
-from aerocast.operators import model as mdl
 from aerocast.plans import feed_value, model, new_sites
 from aerocast.plans.common import load_daily
 from aerocast.plans.features import featured_daily
