@@ -1,8 +1,8 @@
 """Find benchmark passages in training documents.
 
 Benchmark texts are cut into windows of 13 normalised words (a shorter item is one
-window).  The hashes of the windows form a set that is sent to every task, and each
-document's windows are looked up in it as the document is read.  A benchmark with
+window).  The hashes of the windows form a hash set that is broadcast to every task, and
+each document's windows are looked up in it as the document is read.  A benchmark with
 more windows than one set may hold takes several passes.  Hits are then verified
 word by word.
 """
@@ -21,23 +21,9 @@ WINDOW = 13
 WORD = r"[0-9A-Za-z\x80-\x{10FFFF}]+"
 #: A document is contaminated if at least one in this many of its words lies in benchmark windows.
 ONE_IN = 20
-#: Most hashes (8 bytes each) in the set of one pass.
-MAX_SET = 50_000
+#: Most hashes (under 100 bytes each) in the set of one pass.
+MAX_SET = 1_000_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Number of words and hits of one text.  ``transform(array(x), name -> ...)[0]`` names a
-#: value that is computed once per row.  A window's first two words are looked up before
-#: the whole window, which rules most windows out at little cost.
-SCAN = """
-transform(array(regexp_extract_all(coalesce(text, ''), r'{word}', 0)), words ->
-  transform(array(transform(words, w -> xxhash64(lower(w)))), hashes ->
-    named_struct('n_words', cast(size(words) as bigint), 'hits', concat({parts})))[0])[0]"""
-HITS = """
-transform(
-  filter(sequence(0, size(hashes)), i -> {head} in ({heads}) and i + {size} <= size(hashes)
-         and xxhash64(slice(hashes, i + 1, {size})) in ({known})),
-  i -> named_struct('start', i, 'size', {size}, 'hash', xxhash64(slice(hashes, i + 1, {size})),
-                    'passage', translate(array_join(slice(words, i + 1, {size}), ' '), '{upper}', '{lower}')))"""
-NO_HITS = "cast(array() as array<struct<start:int,size:int,hash:bigint,passage:string>>)"
 
 
 def _words(text: Column) -> Column:
@@ -45,32 +31,42 @@ def _words(text: Column) -> Column:
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """``hash, head, size, passage, item_id`` of every benchmark window; items without words have none.
+    """``hash, size, passage, item_id`` of every benchmark window; items without words have none.
 
     Words are hashed in full lower case, so those that differ in ASCII case alone are
     always equal; the passage, in which only A-Z are lowered, decides.
     """
     words = benchmark.select("item_id", _words(F.col("text")).alias("words")).where(F.size("words") > 0)
-    cut = words.withColumn("size", F.least(F.lit(WINDOW), F.size("words"))).withColumn(
-        "hashes", F.transform("words", lambda w: F.xxhash64(F.lower(w))))
+    cut = words.withColumn("size", F.least(F.lit(WINDOW), F.size("words")))
     cut = cut.select("*", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("size"))).alias("start"))
-    at = F.col("start")
-    first = F.get("hashes", at)
-    head = F.when(F.col("size") > 1, F.xxhash64(first, F.get("hashes", at + 1))).otherwise(F.xxhash64(first))
-    return cut.select(F.xxhash64(F.slice("hashes", at + 1, F.col("size"))).alias("hash"), head.alias("head"), "size",
-                      F.translate(F.array_join(F.slice("words", at + 1, F.col("size")), " "), UPPER, LOWER).alias("passage"),
-                      "item_id").distinct()
+    passage = F.slice("words", F.col("start") + 1, F.col("size"))
+    return cut.select(F.xxhash64(F.transform(passage, _word_hash)).alias("hash"), "size", _passage(passage).alias("passage"), "item_id").distinct()
 
 
-def _scan(windows: list[tuple[int, int, int]]) -> Column:
-    """``n_words`` of a text and its windows whose hashes are among ``windows`` (hash, head, size)."""
-    parts = [NO_HITS]
-    for size in sorted({s for _, _, s in windows}):
-        heads, known = ({w[k] for w in windows if w[2] == size} for k in (1, 0))
-        parts.append(HITS.format(
-            size=size, head="xxhash64(get(hashes, i), get(hashes, i + 1))" if size > 1 else "xxhash64(get(hashes, i))",
-            heads=",".join(f"{h}L" for h in heads), known=",".join(f"{h}L" for h in known), upper=UPPER, lower=LOWER))
-    return F.expr(SCAN.format(word=WORD, parts=", ".join(parts)))
+def _word_hash(word: Column) -> Column:
+    return F.xxhash64(F.lower(word))
+
+
+def _passage(words: Column) -> Column:
+    return F.translate(F.array_join(words, " "), UPPER, LOWER)
+
+
+def _windows(hashes: Column, sizes: list[int]) -> Column:
+    """``start, size, hash`` of all windows of these sizes in a text, given its words' hashes."""
+    window = lambda size: lambda i: F.struct(i.alias("start"), F.lit(size).alias("size"), F.xxhash64(F.slice(hashes, i + 1, size)).alias("hash"))
+    none = F.array().cast("array<struct<start: int, size: int, hash: bigint>>")
+    return F.concat(none, *[F.when(F.size(hashes) >= size, F.transform(F.sequence(F.lit(0), F.size(hashes) - size), window(size))).otherwise(none)
+                            for size in sizes])
+
+
+def _look_up(rows: DataFrame, known: DataFrame, sizes: list[int]) -> DataFrame:
+    """``text_key, start, size, hash, passage`` of the windows of ``rows`` whose hashes are ``known``."""
+    # transform(array(x), f)[0] computes x once for all uses within f
+    seen = F.transform(F.array(_words(F.col("text"))), lambda words: F.transform(
+        F.array(F.transform(words, _word_hash)), lambda hashes: F.struct(words.alias("words"), _windows(hashes, sizes).alias("windows")))[0])[0]
+    cut = rows.select("text_key", seen.alias("seen")).select("text_key", "seen.words", F.explode("seen.windows").alias("window"))
+    found = cut.select("text_key", "words", "window.*").join(F.broadcast(known), ["hash", "size"], "left_semi")
+    return found.select("text_key", "start", "size", "hash", _passage(F.slice("words", F.col("start") + 1, F.col("size"))).alias("passage"))
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -84,23 +80,19 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     scratch = Scratch(docs.sparkSession, "decontamination")
     windows = scratch.write(benchmark_windows(benchmark), "windows")
-    n = windows.select("hash", "size").distinct().count()
-    passes = max(1, -(-n // MAX_SET))
+    known = windows.select("hash", "size").distinct()
+    passes = max(1, -(-known.count() // MAX_SET))
+    sizes = sorted(r["size"] for r in windows.select("size").distinct().collect())
     rows = docs.select("doc_id", "text", F.md5(F.coalesce("text", F.lit(""))).alias("text_key"))
-    scanned = []
-    for k in range(passes):
-        part = windows.where(F.pmod("hash", F.lit(passes)) == k).select("hash", "head", "size").distinct().collect()
-        found = rows.select("doc_id", "text_key", _scan([tuple(r) for r in part]).alias("seen")).select("doc_id", "text_key", "seen.*")
-        scanned.append(scratch.write(found if k == 0 else found.where(F.size("hits") > 0), f"scanned{k}"))
-    hits = reduce(DataFrame.union, [s.where(F.size("hits") > 0).select("text_key", "hits").distinct() for s in scanned])
-    verified = (hits.select("text_key", F.explode("hits").alias("hit")).select("text_key", "hit.*")
-                .join(windows, ["hash", "size", "passage"]))
+    hits = [scratch.write(_look_up(rows, known.where(F.pmod("hash", F.lit(passes)) == k), sizes), f"hits{k}") for k in range(passes)]
+    verified = reduce(DataFrame.union, hits).distinct().join(windows, ["hash", "size", "passage"])
     covered = F.transform(F.collect_set(F.struct("start", "size")), lambda w: F.sequence(w["start"], w["start"] + w["size"] - 1))
     found = verified.groupBy("text_key").agg(F.size(F.array_distinct(F.flatten(covered))).cast("long").alias("n_hit"),
                                              F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
     n_hit = F.coalesce("n_hit", F.lit(0))
     items = F.coalesce("items", F.array().cast("array<string>"))
-    return scanned[0].join(found, "text_key", "left").select(
+    counted = rows.select("doc_id", "text_key", F.size(_words(F.col("text"))).cast("long").alias("n_words"))
+    return counted.join(found, "text_key", "left").select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"), items.alias("items"),
         ((n_hit > 0) & (ONE_IN * n_hit >= F.col("n_words"))).alias("contaminated"), "text_key")
 
