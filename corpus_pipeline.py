@@ -30,10 +30,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The training mix: each document that it takes, and how many ``copies``."""
+    """The training mix: each document that it takes, and how many ``copies``.
+
+    Columns that ``docs`` already has keep their values; the mix's own column of that name then starts with ``mix_``.
+    """
     mixed = source_mix.mix_sources(docs).where("copies > 0")
-    columns = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("size", "source_size", "target", "copies")]
-    return mixed.select(*columns, "size", "source_size", "target", "copies")
+    taken = {c.lower() for c in docs.columns}
+    own = [F.col(c).alias(f"mix_{c}" if c in taken else c) for c in ("size", "source_size", "target", "copies")]
+    return mixed.select(*[F.col("row")[c].alias(c) for c in docs.columns], *own)
 
 
 STAGES = [
