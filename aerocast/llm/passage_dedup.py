@@ -159,8 +159,8 @@ def _index_scan(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _numbered(docs: DataFrame, scratch: Scratch) -> DataFrame:
     """``docs`` with a distinct ``number`` in the order of ids, null last; unique ids serve as they are."""
     ids = docs.select("doc_id")
-    repeated = ids.where("doc_id is null").isEmpty() and ids.groupBy("doc_id").count().where("count > 1").isEmpty()
-    if repeated:
+    unique = ids.where("doc_id is null").isEmpty() and ids.groupBy("doc_id").count().where("count > 1").isEmpty()
+    if unique:
         return docs.select(F.col("doc_id").cast("long").alias("number"), "doc_id", "text")
     ordered = docs.select("doc_id", "text").orderBy(F.col("doc_id").asc_nulls_last(), "text")
     return scratch.write(ordered.select(F.monotonically_increasing_id().alias("number"), "doc_id", "text"), "numbered")

@@ -1,3 +1,4 @@
+import hashlib
 import random
 import re
 
@@ -46,6 +47,18 @@ def test_hits_match_brute_force(spark, monkeypatch, max_set):
         assert (r.n_words, r.n_hit, r["items"], r.contaminated) == brute(texts[r.doc_id], items), texts[r.doc_id]
 
 
+def test_columns_of_the_report(spark, scratch):
+    rng = random.Random(6)
+    items = [(10, samples.prose(rng, 20)), (9, samples.prose(rng, 20))]
+    texts = [f"{items[0][1]} {items[1][1]}", "nothing here", None]
+    samples.table(spark, list(enumerate(texts))).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    got = [tuple(r) for r in decontamination.benchmark_leaks(spark, scratch).orderBy("doc_id").collect()]
+    digest = lambda ids: hashlib.sha256(ids.encode()).hexdigest()
+    n = len(normal(texts[0]))
+    assert got == [(0, n, n, 2, digest("10,9"), True), (1, 2, 0, 0, digest(""), False), (2, 0, 0, 0, digest(""), False)]
+
+
 def test_contaminated_documents_go_and_odd_rows_stay(spark):
     docs = samples.odd_table(spark)
     passage = samples.prose(random.Random(9), 30)

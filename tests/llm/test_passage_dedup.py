@@ -1,3 +1,4 @@
+import hashlib
 import random
 
 import numpy as np
@@ -26,6 +27,7 @@ def brute(rows):
 def check(spark, rows):
     got = remove_passages(samples.table(spark, rows).repartition(3)).orderBy("doc_id").collect()
     assert [(r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got] == brute(rows)
+    assert all(r.kept_sha256 == hashlib.sha256(r.kept).hexdigest() for r in got)
 
 
 @pytest.mark.parametrize("hot", [1000, 3])
