@@ -35,7 +35,9 @@ TREE_SETTINGS = dict(
     seed=42,
 )
 DEFAULT_STEP = 0.1
-PARALLEL_FITS = 4
+PARALLEL_FITS = 8
+#: Training rows that one task works on. Each tree takes several short passes over them, so tasks with few rows only cost time.
+FIT_ROWS = 100_000
 T, R = TypeVar("T"), TypeVar("R")
 
 
@@ -49,10 +51,20 @@ def forecaster(trees: int = DEFAULT_TREES, step: float = DEFAULT_STEP, features:
 def fit(split_rows: DataFrame, trees: int = DEFAULT_TREES, step: float = DEFAULT_STEP,
         features: list[str] = FEATURES) -> PipelineModel:
     """Fit on the 'train' rows only (the boosting loop caches its own input)."""
-    train = split_rows.where(F.col("split") == "train").select(*features, "target")
+    train = dealt_rows(split_rows.where(F.col("split") == "train")).select(*features, "target")
     return forecaster(trees, step, features).fit(train)
 
 
+def dealt_rows(rows: DataFrame) -> DataFrame:
+    """The rows in as many partitions as their number asks for, whatever the session's shuffle partitions.
+
+    Rows are dealt and ordered by site and date: row sampling goes by partition and place, so a
+    repeated fit draws the same rows.
+    """
+    parts = max(1, -(-rows.count() // FIT_ROWS))
+    return rows.repartition(parts, "site", "date").sortWithinPartitions("site", "date")
+
+
 def fit_each(spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run a fitting job for each item, a few at a time: one fit keeps only a part of a cluster busy."""
     with ThreadPool(PARALLEL_FITS) as pool:

@@ -9,6 +9,7 @@ from aerocast.operators import model as mdl
 from aerocast.operators.metrics import finish_metrics, metric_aggregates
 from aerocast.plans.features import featured_daily
 from aerocast.schemas import FEATURES, INT_FEATURES, WEATHER
+from aerocast.sources.snapshots import stored
 
 #: Features that a forecaster loses without a feed.
 FEEDS = {
@@ -26,8 +27,7 @@ def feed_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The models are compared and dropped; the one in service stays.
     """
-    split = feat.with_split(feat.training_table(featured_daily(spark, data_dir))).persist()
-    try:
+    with stored(feat.with_split(feat.training_table(featured_daily(spark, data_dir))), "feed_value") as split:
         n_train = split.where("split = 'train'").count()
         if not n_train:
             raise ValueError(f"no complete training rows in {data_dir}; there is nothing to compare")
@@ -39,7 +39,5 @@ def feed_value(spark: SparkSession, data_dir: str) -> DataFrame:
             return feed, len(features), n_train, m.n, m.mae, m.rmse, m.r2
 
         rows = mdl.fit_each(spark, without, FEEDS)
-    finally:
-        split.unpersist()
     full = rows[0][4]
     return spark.createDataFrame([(*r, None if full is None else r[4] - full) for r in rows], RESULT)

@@ -10,11 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from aerocast.schemas import CSV_HEADER, DAILY, KEY, MEASUREMENTS
+from aerocast.session import new_run_dir
 
 RUN_LOG = T.StructType([
     T.StructField("run_key", T.StringType()),
@@ -44,6 +47,22 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def stored(df: DataFrame, job: str) -> Iterator[DataFrame]:
+    """``df`` written once for many passes, and deleted at the end.
+
+    A persisted table keeps one partition for each of the session's shuffle partitions, however
+    few its rows; a written one is read in as many tasks as its size asks for.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, job)
+    try:
+        yield materialize(df, path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def read_snapshot(spark: SparkSession, path: str, schema: T.StructType = DAILY) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
