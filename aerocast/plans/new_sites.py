@@ -18,7 +18,7 @@ from aerocast.plans.features import featured_daily
 from aerocast.plans.series import assembled_rows
 from aerocast.schemas import DAILY, FEATURES, KEY, MEASUREMENTS
 from aerocast.session import new_run_dir
-from aerocast.sources.snapshots import materialize, read_snapshot, write_snapshot
+from aerocast.sources.snapshots import materialize, read_snapshot, stored, write_snapshot
 from aerocast.sources.tables import read_table
 
 FEED_DAYS = 14
@@ -49,9 +49,9 @@ def forecast_new_site(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, o
     as_of, root = as_date(as_of), output or new_run_dir(spark, "new_sites")
     series = read_snapshot(spark, write_snapshot(first_series(spark, data_dir, as_of), os.path.join(root, "daily")), DAILY)
     groups = dealt_sites(read_table(spark, data_dir, "sites"))
-    latest = feat.latest_complete(feat.with_features(series), extra=FEATURES).join(groups, "site")
-    split = feat.with_split(feat.training_table(featured_daily(spark, data_dir))).join(groups, "site", "left").persist()
-    try:
+    latest = materialize(feat.latest_complete(feat.with_features(series), extra=FEATURES).join(groups, "site"), os.path.join(root, "latest"))
+    known = feat.with_split(feat.training_table(featured_daily(spark, data_dir))).join(groups, "site", "left")
+    with stored(known, "new_sites") as split:
         def scored(group: int) -> DataFrame | None:
             others = split.where(~F.col("group").eqNullSafe(F.lit(group)))
             if others.where("split = 'train'").isEmpty():
@@ -66,8 +66,6 @@ def forecast_new_site(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, o
         parts = [p for p in mdl.fit_each(spark, scored, used) if p is not None]
         empty = spark.createDataFrame([], "site string, feature_date date, prediction double, target double")
         rows = materialize(reduce(DataFrame.unionByName, parts, empty), os.path.join(root, "scored"))
-    finally:
-        split.unpersist()
     error = F.abs(F.exp("prediction") - F.exp("target"))
     mae = rows.where(F.col("feature_date").isNull()).agg(F.avg(error)).first()[0]
     ahead = rows.where(F.col("feature_date").isNotNull()).select(
