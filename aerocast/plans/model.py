@@ -22,7 +22,7 @@ from aerocast.plans.jobs import refresh_daily
 from aerocast.schemas import FEATURES
 from aerocast.session import new_run_dir, shared_dir, state_key
 from aerocast.sources.parts import PartedTable
-from aerocast.sources.snapshots import RunLog, materialize
+from aerocast.sources.snapshots import RunLog, materialize, stored
 
 HORIZONS = range(1, 8)  # days ahead of the weekly outlook
 FORECAST = ("site string, prediction_date date, last_data_date date, feature_date date, predicted_pm25 double, pm25_low double, "
@@ -61,14 +61,11 @@ def trained_bundle(spark: SparkSession, data_dir: str, trees: int = mdl.DEFAULT_
     if done and not retrain:
         return mdl.load_bundle(spark, done[max(done)])
     # The split rows feed the fit and both metric passes: build them once.
-    split = feat.with_split(feat.training_table(featured_daily(spark, data_dir))).persist()
-    try:
+    with stored(feat.with_split(feat.training_table(featured_daily(spark, data_dir))), "training_rows") as split:
         if split.where(F.col("split") == "train").isEmpty():
             raise ValueError(f"no complete training rows in {data_dir}; the forecaster cannot be trained")
         model = mdl.fit(split, trees, step)
         path = put_into_service(log, SPLIT, model, mdl.holdout_metrics(model, split))
-    finally:
-        split.unpersist()
     return mdl.load_bundle(spark, path)
 
 
@@ -181,13 +178,10 @@ def model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     ``same`` is true when the reloaded bundle predicts exactly as the model
     did before saving; ``feature_order`` is the order the bundle recorded.
     """
-    split = feat.with_split(feat.training_table(featured_daily(spark, data_dir))).persist()
-    try:
+    with stored(feat.with_split(feat.training_table(featured_daily(spark, data_dir))), "training_rows") as split:
         model = mdl.fit(split)
         path = os.path.join(shared_dir(spark), "bundle_round_trip", uuid.uuid4().hex)
         mdl.save_bundle(model, mdl.holdout_metrics(model, split), path)
-    finally:
-        split.unpersist()
     rows = feat.complete_rows(featured_daily(spark, data_dir))
     before = mdl.score(model, rows).select("site", "date", F.col("prediction").alias("prediction"))
     reloaded, order, _ = mdl.load_bundle(spark, path)
