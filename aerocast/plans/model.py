@@ -120,18 +120,20 @@ def retrain_forecaster(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     seen, and the better one goes into service.  One row per model.
     """
     as_of = as_date(as_of)
-    rows = feat.with_split(feat.training_table(featured_daily(spark, data_dir))).where(F.col("date") < F.lit(as_of)).persist()
+    before = feat.with_split(feat.training_table(featured_daily(spark, data_dir))).where(F.col("date") < F.lit(as_of))
     old = F.col("date") < F.lit(as_of - dt.timedelta(days=test_days))
     known = {"current": old & (F.col("split") == "train"), "candidate": old}
-    models, results = {}, []
-    try:
-        for name, seen in known.items():
-            fitted = rows.where(seen)
+    models = {}
+    with stored(before, "training_rows") as rows:
+        def compared(name: str) -> tuple:
+            fitted = rows.where(known[name])
             n, last = fitted.agg(F.count("*"), F.max("date")).first()
             models[name] = mdl.fit(fitted.withColumn("split", F.lit("train"))) if n else None
             tested = mdl.score(models[name], rows.where(~old)) if n else rows.where(~old).withColumn("prediction", F.lit(None).cast("double"))
             m = tested.agg(*metric_aggregates()).select(*finish_metrics()).first()
-            results.append((name, n, last, m.n, m.mae, m.rmse, m.r2))
+            return name, n, last, m.n, m.mae, m.rmse, m.r2
+
+        results = mdl.fit_each(spark, compared, known)
         if not models["candidate"]:
             raise ValueError(f"no complete training rows before the last {test_days} days in {data_dir}")
         mae = {r[0]: r[4] for r in results}
@@ -139,8 +141,6 @@ def retrain_forecaster(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
         chosen = "candidate" if better or not models["current"] else "current"
         split = rows.withColumn("split", F.when(known[chosen], "train").when(~old, "test"))
         put_into_service(_bundles(spark, data_dir), RETRAINED, models[chosen], mdl.holdout_metrics(models[chosen], split))
-    finally:
-        rows.unpersist()
     return spark.createDataFrame([(*r, r[0] == chosen) for r in results], COMPARISON)
 
 
