@@ -50,9 +50,13 @@ def station_mean(readings: DataFrame) -> DataFrame:
 
 
 def distinct_readings(readings: DataFrame) -> DataFrame:
-    """One row per distinct reading with its first arrival time and copy count."""
+    """One row per distinct reading with its first arrival time and copy count.
+
+    Rows are first dealt into parts of even size.  A file that is read in one task would
+    otherwise have all its distinct readings in that task's memory.
+    """
     key = ["site", "station", "ts", "pollutant", "value"]
-    return readings.groupBy(*key).agg(
+    return readings.hint("rebalance").groupBy(*key).agg(
         F.min("received_at").alias("received_at"), F.count(F.lit(1)).alias("n_copies")
     )
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerocast.operators import model as mdl
+from aerocast.operators import readings as rd
 from aerocast.sources.snapshots import stored
 
 
@@ -58,3 +59,10 @@ def test_stored_rows_lie_in_few_partitions_and_are_deleted(spark, many_partition
         folder = os.path.dirname(rows.inputFiles()[0].removeprefix("file://"))
         assert rows.count() == 300 and rows.rdd.getNumPartitions() <= 4 and os.path.exists(folder)
     assert not os.path.exists(folder)
+
+
+
+def test_readings_of_one_file_are_dealt_before_they_are_collapsed(spark):
+    columns = "site string, station string, ts timestamp, pollutant string, value double, received_at timestamp"
+    plan = rd.distinct_readings(spark.createDataFrame([], columns))._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.find("Aggregate") < plan.find("RebalancePartitions")
