@@ -123,19 +123,21 @@ def with_split(training: DataFrame) -> DataFrame:
     return training.withColumn("split", F.when(rn <= cut, F.lit("train")).otherwise(F.lit("test")))
 
 
-def with_split_flags(featured: DataFrame) -> DataFrame:
-    """Add ``split`` to the featured rows: train/test for training rows, NULL otherwise.
+def split_column(usable: Column) -> Column:
+    """``with_split``'s value among the usable rows of the whole series, NULL for the others.
 
-    The same rule as ``with_split`` on the training table, written as
-    running counts over the series window, so it needs no filter, shuffle
-    or sort of its own.
+    Running counts over the series window need no filter, shuffle or sort of their own.
     """
-    train_row = all_present(FEATURES + ["target", "pm25"]).cast("int")
-    running = F.sum(train_row).over(series_window().rowsBetween(Window.unboundedPreceding, 0))
-    total = F.sum(train_row).over(Window.partitionBy("site"))
+    row = usable.cast("int")
+    running = F.sum(row).over(series_window().rowsBetween(Window.unboundedPreceding, 0))
+    total = F.sum(row).over(Window.partitionBy("site"))
     cut = F.floor(total * TRAIN_FRACTION_NUM / TRAIN_FRACTION_DEN)
-    split = F.when(train_row == 1, F.when(running <= cut, F.lit("train")).otherwise(F.lit("test")))
-    return featured.withColumn("split", split)
+    return F.when(row == 1, F.when(running <= cut, F.lit("train")).otherwise(F.lit("test")))
+
+
+def with_split_flags(featured: DataFrame) -> DataFrame:
+    """Add ``split`` to the featured rows: train/test for training rows, NULL otherwise."""
+    return featured.withColumn("split", split_column(all_present(FEATURES + ["target", "pm25"])))
 
 
 def latest_complete(featured: DataFrame, extra: list[str] | None = None) -> DataFrame:

@@ -7,7 +7,6 @@ import os
 import uuid
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
@@ -149,13 +148,15 @@ def forecast_week(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every distance has its own target, model and hold-out error.
     """
-    series = feat.with_features(load_daily(spark, data_dir)).select("*", *feat.target_columns(HORIZONS)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        latest = feat.latest_complete(series, extra=FEATURES)
+    known = feat.with_features(load_daily(spark, data_dir)).select("*", *feat.target_columns(HORIZONS))
+    known = known.select("*", *[feat.split_column(feat.all_present([*FEATURES, f"target{h}"])).alias(f"split{h}") for h in HORIZONS])
+    root = new_run_dir(spark, "forecast_week")
+    with stored(known, "featured_rows") as series:
+        latest = materialize(feat.latest_complete(series, extra=FEATURES), os.path.join(root, "latest"))
 
         def outlook(h: int) -> DataFrame:
-            usable = series.where(feat.all_present([*FEATURES, f"target{h}"])).select("site", "date", *FEATURES, F.col(f"target{h}").alias("target"))
-            split = feat.with_split(usable)
+            split = series.where(F.col(f"split{h}").isNotNull()).select(
+                "site", "date", *feat.feature_columns(), F.col(f"target{h}").alias("target"), F.col(f"split{h}").alias("split"))
             model = mdl.fit(split)
             tested = regression_metrics(mdl.score(model, split.where(F.col("split") == "test"))).select("site", "mae")
             scored = mdl.score(model, latest).withColumnRenamed("prediction", "log_prediction")
@@ -163,9 +164,7 @@ def forecast_week(spark: SparkSession, data_dir: str) -> DataFrame:
                     .select("site", "horizon", "last_date", "feature_date", "mae", "log_prediction"))
 
         rows = reduce(DataFrame.unionByName, mdl.fit_each(spark, outlook, HORIZONS))
-        rows = materialize(rows, os.path.join(new_run_dir(spark, "forecast_week"), "outlook"))
-    finally:
-        series.unpersist()
+        rows = materialize(rows, os.path.join(root, "outlook"))
     banded = rows.select("site", "horizon", F.date_add("last_date", F.col("horizon")).alias("prediction_date"), "feature_date",
                          *fc.interval_columns(), "mae")
     return banded.select("site", "horizon", "prediction_date", "feature_date", "predicted_pm25", "pm25_low", "pm25_high",

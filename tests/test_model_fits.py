@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from aerocast.operators import features as feat
 from aerocast.operators import model as mdl
 from aerocast.operators import readings as rd
 from aerocast.sources.snapshots import stored
@@ -61,6 +62,13 @@ def test_stored_rows_lie_in_few_partitions_and_are_deleted(spark, many_partition
     assert not os.path.exists(folder)
 
 
+def test_split_within_a_series_is_that_of_its_usable_rows(spark):
+    rows = training_rows(spark).drop("split").withColumn("usable", F.col("a") > 0.3)
+    whole = rows.withColumn("split", feat.split_column(F.col("usable")))
+    wanted = {(r.site, r.date): r.split for r in feat.with_split(rows.where("usable")).collect()}
+    assert {(r.site, r.date): r.split for r in whole.where("split is not null").collect()} == wanted
+    assert set(wanted.values()) == {"train", "test"}
+
 
 def test_readings_of_one_file_are_dealt_before_they_are_collapsed(spark):
     columns = "site string, station string, ts timestamp, pollutant string, value double, received_at timestamp"
