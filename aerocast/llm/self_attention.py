@@ -2,9 +2,10 @@
 
 The model reads a text in overlapping windows and scores every subword once, each
 with at least some context.  It predicts one of ``CLASSES`` classes: frequent
-subwords stand for themselves, the rest share two classes.  Frequencies of subwords
-and of what follows what come from all training documents; the weights are fitted on
-a few, then further on a share of all, in parallel.  A word's probability is
+subwords stand for themselves, the rest share two classes.  Classes lie in groups
+of ``GROUP``, and the model first predicts the group, then the class within it.
+Frequencies of subwords and of what follows what come from all training documents,
+and all of them fit the weights.  A word's probability is
 the mean of what the attention model and the word frequencies of all training
 documents give it.
 """
@@ -12,26 +13,27 @@ documents give it.
 from __future__ import annotations
 
 import copy
-import math
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from aerocast.llm import text as tx
 from aerocast.llm.scratch import Scratch
 from aerocast.sources.tables import read_table
 
-CLASSES, SIZE = 256, 16
+CLASSES, GROUP, SIZE = 256, 16, 16
+GROUPS = CLASSES // GROUP
 #: Subwords scored per window, and the most earlier ones that it sees besides.
 SCORED, CONTEXT = 24, 8
 WINDOW = SCORED + CONTEXT
-#: Training documents that the attention weights are first fitted on, and that a task fits them further on.
-SAMPLE_DOCS = 1500
-#: One in so many training documents serves to fit the weights further.
-FIT_EVERY = 20
+#: Training documents that one task fits the weights on.
+SAMPLE_DOCS = 2500
+#: Least number of steps of a first fit; few texts are passed over several times.
 STEPS, BATCH, RATE = 400, 128, 0.01
 #: Word counts sent to every task; rarer words are looked up by a join.
 COMMON_WORDS = 1 << 17
@@ -41,6 +43,24 @@ SMOOTHING = 0.1
 END = np.uint64(1)
 
 
+def word_hashes(piece: tx.Piece, words: tx.Words) -> np.ndarray:
+    return tx.span_hash(tx.prefix_sums(tx.byte_values(lower=True)[piece.data]), words.starts, words.ends) | np.uint64(2)
+
+
+class Pieces(NamedTuple):
+    """Subwords of texts that lie end to end; each text's end is a word of its own."""
+
+    ids: np.ndarray
+    size: np.ndarray  # subwords of each word
+    words: np.ndarray  # hash of each word
+    first: np.ndarray  # index of each text's first word, then the number of words
+
+    @property
+    def lengths(self) -> np.ndarray:
+        """Subwords of each text."""
+        return np.add.reduceat(self.size, self.first[:-1])
+
+
 class Subwords:
     """Subword ids of lower-cased words, from a SentencePiece model; its end mark closes each text."""
 
@@ -51,18 +71,44 @@ class Subwords:
         self.end, self.unknown = self.model.eos_id(), self.model.unk_id()
         self.starts_word = np.array([self.model.id_to_piece(i).startswith("▁") for i in range(self.model.get_piece_size())])
         self.starts_word[self.end] = True
-        self.known: dict[bytes, list[int]] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Known words by ascending hash: where their subwords begin in ``ids``, and how many there are."""
+        self.known, self.at, self.size = np.array([END]), np.zeros(1, np.int64), np.ones(1, np.int64)
+        self.ids = np.array([self.end], np.int32)
+
+    def _learn(self, piece: tx.Piece, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        hashes, one = np.unique(hashes, return_index=True)
+        texts = [piece.data[a:b].tobytes().lower().decode("utf-8", "replace") for a, b in zip(starts[one], ends[one])]
+        found = [ids or [self.unknown] for ids in self.model.encode(texts, num_threads=1)]
+        size = np.array([len(ids) for ids in found])
+        place = np.searchsorted(self.known, hashes)
+        self.known = np.insert(self.known, place, hashes)
+        self.at = np.insert(self.at, place, len(self.ids) + np.cumsum(size) - size)
+        self.size = np.insert(self.size, place, size)
+        self.ids = np.append(self.ids, np.array([i for ids in found for i in ids], np.int32))
+
+    def of_piece(self, piece: tx.Piece) -> Pieces:
+        words = tx.words(piece)
+        hashes = word_hashes(piece, words)
+        if len(self.known) > CACHED_WORDS:
+            self._forget()
+        at = np.searchsorted(self.known, hashes)
+        new = np.flatnonzero(self.known[np.minimum(at, len(self.known) - 1)] != hashes)
+        if len(new):
+            self._learn(piece, hashes[new], words.starts[new], words.ends[new])
+            at = np.searchsorted(self.known, hashes)
+        hashes, at = np.insert(hashes, words.first[1:], END), np.insert(at, words.first[1:], 0)  # no word has a smaller hash than an end
+        size = self.size[at]
+        begin = np.cumsum(size) - size
+        ids = self.ids[np.repeat(self.at[at] - begin, size) + np.arange(size.sum())]
+        return Pieces(ids, size, hashes, words.first + np.arange(len(words.first)))
 
     def of_text(self, text: bytes) -> tuple[list[int], list[int]]:
         """Ids of a text with its end, and how many of them each word has."""
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        words, known = text.lower().split(), self.known
-        new = [w for w in dict.fromkeys(words) if w not in known]
-        if new:
-            known.update(zip(new, self.model.encode([w.decode("utf-8", "replace") for w in new], num_threads=1)))
-        pieces = [known[w] or [self.unknown] for w in words] + [[self.end]]
-        return [i for p in pieces for i in p], [len(p) for p in pieces]
+        found = self.of_piece(tx.Piece(0, np.frombuffer(text, np.uint8), np.array([0, len(text)])))
+        return found.ids.tolist(), found.size.tolist()
 
 
 def read_subwords(folder: str | None = None) -> bytes:
@@ -71,20 +117,46 @@ def read_subwords(folder: str | None = None) -> bytes:
         return file.read()
 
 
+def starting_groups(count: np.ndarray, starts_word: np.ndarray) -> int:
+    """Number of groups for subwords that start a word, by their share of the frequent ones."""
+    frequent = np.argsort(-count, kind="stable")[:CLASSES - 2]
+    return int(np.clip(round(starts_word[frequent].mean() * GROUPS), 1, GROUPS - 1))
+
+
 def subword_classes(count: np.ndarray, starts_word: np.ndarray) -> np.ndarray:
-    """Class of each subword, from how often each occurs."""
-    class_of = np.where(starts_word, CLASSES - 1, CLASSES - 2)
-    class_of[np.argsort(-count, kind="stable")[:CLASSES - 2]] = np.arange(CLASSES - 2)
+    """Class of each subword, from how often each occurs; those that start a word lie in the first groups."""
+    split = starting_groups(count, starts_word) * GROUP
+    class_of = np.where(starts_word, split - 1, CLASSES - 1)
+    order = np.argsort(-count, kind="stable")
+    for kind, low, high in ((starts_word, 0, split), (~starts_word, split, CLASSES)):
+        frequent = order[kind[order]][:high - low - 1]
+        class_of[frequent] = low + np.arange(len(frequent))
     return class_of
 
 
-def transitions(texts: list[list[int]], class_of: np.ndarray) -> np.ndarray:
+def transitions(classes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """How often each class follows each; the last row follows nothing: a text's first subword."""
-    table = np.zeros((CLASSES + 1) * CLASSES, np.int64)
-    for t in texts:
-        c = class_of[np.array(t)]
-        np.add.at(table, np.append(CLASSES, c[:-1]) * CLASSES + c, 1)
-    return table.reshape(CLASSES + 1, CLASSES)
+    before = np.append(CLASSES, classes[:-1])
+    before[np.cumsum(lengths) - lengths] = CLASSES
+    return np.bincount(before * CLASSES + classes, minlength=(CLASSES + 1) * CLASSES)
+
+
+def _row_sums(rows: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
+    """Sum of the rows that belong to each of ``n`` places."""
+    order = np.argsort(at.astype(np.uint16), kind="stable")
+    place = at[order]
+    first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
+    out = np.zeros((n, rows.shape[1]), np.float32)
+    out[place[first]] = np.add.reduceat(rows[order], first)
+    return out
+
+
+def _softmax(logit: np.ndarray) -> np.ndarray:
+    """Chances in place of logits, which all lie near or below zero; the limit only keeps sums finite."""
+    np.minimum(logit, np.float32(60), out=logit)
+    np.exp(logit, out=logit)
+    logit /= np.einsum("...i->...", logit)[..., None]
+    return logit
 
 
 class Attention:
@@ -94,29 +166,26 @@ class Attention:
                  count: np.ndarray | None = None, table: np.ndarray | None = None):
         """``count`` of subwords and ``table`` of transitions are those of ``texts`` if not given."""
         rng = np.random.default_rng(seed)
+        ids = np.concatenate([np.array(t) for t in texts]) if texts else np.zeros(0, int)
+        lengths = np.array([len(t) for t in texts], int)
         if count is None:
-            ids = np.concatenate([np.array(t) for t in texts]) if texts else np.zeros(0, int)
             count = np.bincount(ids, minlength=len(starts_word))
-        self.class_of = subword_classes(count, starts_word)
+        self.class_of, self.starting = subword_classes(count, starts_word), starting_groups(count, starts_word)
         count = count + 0.5
         self.in_class = np.log(count / np.bincount(self.class_of, count, CLASSES)[self.class_of]).astype(np.float32)
-        self.starts_word = np.zeros(CLASSES, np.float32)
-        self.starts_word[self.class_of[starts_word]] = 1
         if table is None:
-            table = transitions(texts, self.class_of)
+            table = transitions(self.class_of[ids], lengths)
+        table = table.reshape(CLASSES + 1, CLASSES)
         overall = (table.sum(0) + 1) / (table.sum() + CLASSES)
+        last = ((table + 20 * overall) / (table.sum(1, keepdims=True) + 20)).reshape(CLASSES + 1, GROUPS, GROUP)
         new = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
+        self.group = np.log(last.sum(2)).astype(np.float32)
+        self.last = np.log(last / last.sum(2, keepdims=True)).astype(np.float32).reshape(-1, GROUP)
         self.weights = {
-            "last": np.log((table + 20 * overall) / (table.sum(1, keepdims=True) + 20)).astype(np.float32),
-            "query": new(CLASSES + 1, SIZE), "key": new(CLASSES + 1, SIZE), "value": new(CLASSES + 1, SIZE),
-            "distance": -0.3 * np.arange(WINDOW, dtype=np.float32), "out": new(SIZE, CLASSES)}
+            "seen": new(CLASSES + 1, 3 * SIZE),  # query, key and value
+            "distance": -0.3 * np.arange(WINDOW, dtype=np.float32), "to_group": new(SIZE, GROUPS), "out": new(GROUPS, SIZE, GROUP)}
         if texts:
-            self._fit([self.class_of[np.array(t)] for t in texts], rng, STEPS, RATE)
-
-    def fit_further(self, texts: list[list[int]], seed: int = 6) -> None:
-        """About one pass over the windows of more texts, in smaller steps."""
-        windows = sum(-(-len(t) // SCORED) for t in texts)
-        self._fit([self.class_of[np.array(t)] for t in texts], np.random.default_rng(seed), -(-windows // BATCH), RATE / 5)
+            self.fit(self.class_of[ids], lengths, STEPS, RATE)
 
     @staticmethod
     def windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -127,57 +196,79 @@ class Attention:
         nth = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
         return begin[text] + nth * SCORED, begin[text]
 
-    def _forward(self, seen: np.ndarray, hidden: np.ndarray) -> tuple[np.ndarray, ...]:
-        """``seen``: class before each position of the windows; ``hidden``: positions outside the text."""
+    def _forward(self, classes: np.ndarray, first: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Chances of groups, and of classes in the right group, for each position of the windows.
+
+        Positions inside the texts come first by group: ``real`` holds their places in the windows.
+        """
         w = self.weights
-        query, key, value = w["query"][seen[:, CONTEXT:]], w["key"][seen], w["value"][seen]
-        distance = np.arange(CONTEXT, WINDOW)[:, None] - np.arange(WINDOW)
-        score = query @ key.transpose(0, 2, 1) / np.float32(SIZE ** 0.5) + w["distance"][np.maximum(distance, 0)]
-        score = np.where((distance < 0) | hidden[:, None, :], np.float32(-1e9), score)
-        score -= score.max(2, keepdims=True)
-        np.exp(score, out=score)
-        score /= score.sum(2, keepdims=True)
-        mixed = score @ value
-        logit = (mixed.reshape(-1, SIZE) @ w["out"]).reshape(*mixed.shape[:2], CLASSES)
-        logit += w["last"][seen[:, CONTEXT:]]
-        return query, key, value, distance, score, mixed, logit
-
-    def _inputs(self, classes: np.ndarray, first: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at = first[:, None] + np.arange(-CONTEXT, SCORED) - 1
-        seen = np.where(at >= begin[:, None], classes[np.clip(at, 0, len(classes) - 1)], CLASSES)
-        return seen, at < begin[:, None] - 1
-
-    def _fit(self, texts: list[np.ndarray], rng: np.random.Generator, steps: int, top_rate: float) -> None:
-        """Adam on the cross-entropy of random windows."""
-        lengths = np.array([len(t) for t in texts])
-        classes, (first, begin) = np.concatenate(texts), self.windows(lengths)
+        seen = np.where(at >= begin[:, None], classes[np.maximum(at, 0).clip(max=len(classes) - 1)], CLASSES)
+        held = w["seen"][seen]
+        query, key, value = held[:, CONTEXT:, :SIZE], held[:, :, SIZE:2 * SIZE], held[:, :, 2 * SIZE:]
+        distance = np.arange(CONTEXT, WINDOW)[:, None] - np.arange(WINDOW)
+        score = query @ key.transpose(0, 2, 1)
+        score += np.where(distance < 0, np.float32(-1e9), w["distance"][np.maximum(distance, 0)])
+        early = np.flatnonzero(at[:, 0] < begin - 1)
+        score[early] += np.where(at[early] < begin[early, None] - 1, np.float32(-1e9), np.float32(0))[:, None]
+        # Products are taken window by window or group by group: large ones would start threads, which tasks side by side lack cores for.
+        mixed = _softmax(score) @ value
+        group = (mixed @ w["to_group"]).reshape(-1, GROUPS)
+        own = first[:, None] + np.arange(SCORED)
+        real = np.flatnonzero(own < end[:, None])
+        own = classes[own.reshape(-1)[real]]
+        order = np.argsort((own // GROUP).astype(np.uint8), kind="stable")
+        real, own = real[order], own[order]
+        mixed, last = mixed.reshape(-1, SIZE)[real], seen[:, CONTEXT:].reshape(-1)[real]
+        group = _softmax(group[real] + self.group[last])
+        cuts = np.searchsorted(own // GROUP, np.arange(GROUPS + 1))
+        inside = self.last[last * GROUPS + own // GROUP]
+        for g, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+            inside[a:b] += mixed[a:b] @ w["out"][g]
+        return seen, held, distance, score, mixed, real, own, last, cuts, group, _softmax(inside)
+
+    def fit(self, classes: np.ndarray, lengths: np.ndarray, least_steps: int, top_rate: float, seed: int = 6) -> None:
+        """Adam on the cross-entropy of all windows, in whole passes: one, or as many as ``least_steps`` take."""
+        first, begin = self.windows(lengths)
         end = np.repeat(np.cumsum(lengths), -(-lengths // SCORED))
-        moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.weights.items()}
+        rng, w = np.random.default_rng(seed), self.weights
+        steps = -(-len(first) // BATCH)
+        steps *= max(1, -(-least_steps // steps))
+        moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in w.items()}
+        waiting = np.zeros(0, int)
         for step in range(1, steps + 1):
-            pick = rng.integers(0, len(first), BATCH)
-            seen, hidden = self._inputs(classes, first[pick], begin[pick])
-            at = first[pick][:, None] + np.arange(SCORED)
-            real = at < end[pick][:, None]
-            query, key, value, distance, score, mixed, logit = self._forward(seen, hidden)
-            error = np.exp(logit - logit.max(2, keepdims=True))
-            error /= error.sum(2, keepdims=True)
-            np.subtract.at(error, (*np.indices(at.shape), classes[np.minimum(at, len(classes) - 1)]), 1)
-            error *= (real / real.sum()).astype(np.float32)[:, :, None]
-            back = {k: np.zeros_like(v) for k, v in self.weights.items()}
-            back["out"] = mixed.reshape(-1, SIZE).T @ error.reshape(-1, CLASSES)
-            np.add.at(back["last"], seen[:, CONTEXT:], error)
-            to_mixed = error @ self.weights["out"].T
-            to_score = to_mixed @ value.transpose(0, 2, 1)
-            to_score = score * (to_score - (score * to_score).sum(2, keepdims=True))
-            np.add.at(back["value"], seen, score.transpose(0, 2, 1) @ to_mixed)
-            np.add.at(back["query"], seen[:, CONTEXT:], to_score @ key / np.float32(SIZE ** 0.5))
-            np.add.at(back["key"], seen, to_score.transpose(0, 2, 1) @ query / np.float32(SIZE ** 0.5))
-            np.add.at(back["distance"], np.maximum(distance, 0), to_score.sum(0))
+            if not len(waiting):
+                waiting = rng.permutation(len(first))
+            pick, waiting = waiting[:BATCH], waiting[BATCH:]
+            seen, held, distance, score, mixed, real, own, last, cuts, group, inside = self._forward(classes, first[pick], begin[pick], end[pick])
+            rows, share = np.arange(len(own)), np.float32(1 / len(own))
+            group[rows, own // GROUP] -= 1
+            inside[rows, own % GROUP] -= 1
+            group *= share
+            inside *= share
+            back = {"to_group": np.zeros_like(w["to_group"]), "out": np.zeros_like(w["out"])}
+            inner = np.empty_like(mixed)
+            for g, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+                back["out"][g] = mixed[a:b].T @ inside[a:b]
+                back["to_group"] += mixed[a:b].T @ group[a:b]
+                inner[a:b] = group[a:b] @ w["to_group"].T + inside[a:b] @ w["out"][g].T
+            to_mixed = np.zeros((len(pick) * SCORED, SIZE), np.float32)
+            to_mixed[real] = inner
+            to_mixed = to_mixed.reshape(len(pick), SCORED, SIZE)
+            to_score = to_mixed @ held[:, :, 2 * SIZE:].transpose(0, 2, 1)
+            to_score -= np.einsum("bqk,bqk->bq", score, to_score)[:, :, None]
+            to_score *= score
+            to_held = np.zeros_like(held)
+            to_held[:, CONTEXT:, :SIZE] = to_score @ held[:, :, SIZE:2 * SIZE]
+            to_held[:, :, SIZE:2 * SIZE] = to_score.transpose(0, 2, 1) @ held[:, CONTEXT:, :SIZE]
+            to_held[:, :, 2 * SIZE:] = score.transpose(0, 2, 1) @ to_mixed
+            back["seen"] = _row_sums(to_held.reshape(-1, 3 * SIZE), seen.reshape(-1), CLASSES + 1)
+            back["distance"] = np.bincount(np.maximum(distance, 0).reshape(-1), to_score.sum(0).reshape(-1), WINDOW).astype(np.float32)
+            falling = top_rate * min(1, 2 * (1 - (step - 1) / steps))
             for k, (mean, square) in moments.items():
-                mean += 0.1 * (back[k] - mean)
-                square += 0.01 * (back[k] ** 2 - square)
-                rate = top_rate * min(1, 2 * (1 - (step - 1) / steps)) * (0.2 if k == "last" else 1)
-                self.weights[k] -= np.float32(rate) * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + np.float32(1e-7))
+                mean += np.float32(0.1) * (back[k] - mean)
+                square += np.float32(0.01) * (back[k] ** 2 - square)
+                w[k] -= np.float32(falling / (1 - 0.9 ** step)) * mean / (np.sqrt(square * np.float32(1 / (1 - 0.99 ** step))) + np.float32(1e-7))
 
     def score(self, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Natural log probability of each subword, and of a word's start at its place; texts lie end to end."""
@@ -185,97 +276,88 @@ class Attention:
         first, begin = self.windows(lengths)
         end = np.repeat(np.cumsum(lengths), -(-lengths // SCORED))
         chance, start = np.zeros(len(ids), np.float32), np.zeros(len(ids), np.float32)
-        sums = np.stack([np.ones(CLASSES, np.float32), self.starts_word], 1)
         for low in range(0, len(first), BATCH):
             part = slice(low, low + BATCH)
-            seen, hidden = self._inputs(classes, first[part], begin[part])
-            logit = self._forward(seen, hidden)[-1].reshape(-1, CLASSES)
-            at = (first[part][:, None] + np.arange(SCORED)).reshape(-1)
-            real = np.flatnonzero(at < np.repeat(end[part], SCORED))
-            at = at[real]
-            own = logit[real, classes[at]]
-            total, starting = (np.exp(logit, out=logit) @ sums)[real].T
-            chance[at] = own - np.log(total)
-            start[at] = np.log(starting / total)
+            *_, real, own, _, _, group, inside = self._forward(classes, first[part], begin[part], end[part])
+            at, rows = (first[part][:, None] + np.arange(SCORED)).reshape(-1)[real], np.arange(len(own))
+            chance[at] = np.log(group[rows, own // GROUP]) + np.log(inside[rows, own % GROUP])
+            start[at] = np.log(group[:, :self.starting].sum(1))
         return chance + self.in_class[ids], start
 
-    def words(self, texts: list[tuple[list[int], list[int]]]) -> np.ndarray:
+    def words(self, texts: Pieces) -> np.ndarray:
         """Natural log probability of each word (and end) of the texts, given all before it.
 
         A word's probability holds that it ends there, which is that a word starts next.
         """
-        lengths = np.array([len(ids) for ids, _ in texts])
-        chance, start = self.score(np.concatenate([np.array(ids) for ids, _ in texts]), lengths)
-        size = np.concatenate([np.array(n) for _, n in texts])
-        first = np.cumsum(size) - size
-        follow = np.append(start, 0)[first + size]
-        follow[np.cumsum([len(n) for _, n in texts]) - 1] = 0  # nothing follows an end
+        chance, start = self.score(texts.ids, texts.lengths)
+        first = np.cumsum(texts.size) - texts.size
+        follow = np.append(start, 0)[first + texts.size]
+        follow[texts.first[1:] - 1] = 0  # nothing follows an end
         return np.add.reduceat(chance, first).astype(np.float64) - start[first] + follow
 
 
-def _word_hashes(piece: tx.Piece) -> tuple[np.ndarray, np.ndarray]:
-    words = tx.words(piece)
-    return tx.span_hash(tx.prefix_sums(tx.byte_values(lower=True)[piece.data]), words.starts, words.ends) | np.uint64(2), words.first
-
-
 def count_words(texts: DataFrame) -> DataFrame:
     """``word, n`` over all texts; a word is known by its hash, and each text has an end."""
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            hashes = [_word_hashes(piece)[0] for piece in tx.pieces(batch.column("text"))]
+            hashes = [word_hashes(piece, tx.words(piece)) for piece in tx.pieces(batch.column("text"))]
             word, n = np.unique(np.concatenate([*hashes, np.full(len(batch), END)]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
 
     return texts.select("text").mapInArrow(batches, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _summed(texts: DataFrame, subwords: bytes, size: int, count) -> np.ndarray:
-    """Sum over all texts of ``count``, which turns lists of subword ids into an array of ``size`` numbers."""
+def _summed(table: DataFrame, column: str, size: int, counter: Callable[[], Callable[[tx.Piece], np.ndarray]]) -> np.ndarray:
+    """Sum over a column of what a task's own ``counter()`` makes of its pieces: an array of ``size`` numbers."""
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, total = Subwords(subwords), np.zeros(size, np.int64)
+        count, total = counter(), np.zeros(size, np.int64)
         for batch in rows:
-            total += count([split.of_text((t or "").encode())[0] for t in batch.column("text").to_pylist()])
+            for piece in tx.pieces(batch.column(column)):
+                total += count(piece)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], ["at", "n"])
 
-    found = texts.select("text").mapInArrow(batches, "at int, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    found = table.select(column).mapInArrow(batches, "at int, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(size, np.int64)
     out[found["at"].to_numpy()] = found["n"].to_numpy()
     return out
 
 
-def fit_attention(training: DataFrame, n_texts: int, subwords: bytes) -> Attention:
-    """The model of ``n_texts`` training documents (``doc_id, text``).
+def _classes(texts: DataFrame, subwords: bytes, class_of: np.ndarray) -> DataFrame:
+    """``part, classes``: the class of each subword of each text, one byte each."""
+    shared = texts.sparkSession.sparkContext.broadcast((subwords, class_of.astype(np.uint8)))
+
+    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subwords, class_of = shared.value
+        split = Subwords(subwords)
+        for batch in rows:
+            for piece in tx.pieces(batch.column("text")):
+                found = split.of_piece(piece)
+                ends = pa.array(np.append(0, np.cumsum(found.lengths)).astype(np.int32))
+                classes = pa.Array.from_buffers(pa.binary(), piece.rows, [None, ends.buffers()[1], pa.py_buffer(class_of[found.ids])])
+                yield pa.RecordBatch.from_arrays([batch.column("part").slice(piece.first, piece.rows), classes], ["part", "classes"])
+
+    return texts.select("part", "text").mapInArrow(batches, "part long, classes binary")
 
-    Each task fits the first weights further on its own part of the documents; the
-    mean of their weights is the result.
-    """
-    split = Subwords(subwords)
-    starts, size = split.starts_word, len(split.starts_word)
-    count = _summed(training, subwords, size, lambda texts: np.bincount([i for t in texts for i in t], minlength=size))
-    class_of = subword_classes(count, starts)
-    table = _summed(training, subwords, (CLASSES + 1) * CLASSES, lambda texts: transitions(texts, class_of).reshape(-1))
-    rank = F.xxhash64("doc_id", "text")
-    sample = training.orderBy(rank).limit(SAMPLE_DOCS).select("text").collect()
-    model = Attention([split.of_text((r.text or "").encode())[0] for r in sample], starts,
-                      count=count, table=table.reshape(CLASSES + 1, CLASSES))
-    if n_texts <= SAMPLE_DOCS:
-        return model
-    parts = -(-n_texts // (FIT_EVERY * SAMPLE_DOCS))
-    shared = training.sparkSession.sparkContext.broadcast((subwords, model))
+
+def _fitted(texts: DataFrame, parts: int, model: Attention, least_steps: int, rate: float) -> Attention:
+    """The model with weights fitted on all ``texts``: each ``part`` of them by itself, then the mean of their weights."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def fit(part: pa.Table) -> pa.Table:
-        subwords, model = shared.value
-        split, own = Subwords(subwords), copy.copy(model)
-        own.weights = {k: v.copy() for k, v in model.weights.items()}
-        own.fit_further([split.of_text(t.encode())[0] for t in sorted(t or "" for t in part["text"].to_pylist())])
+        own = copy.copy(shared.value)
+        own.weights = {k: v.copy() for k, v in own.weights.items()}
+        column = part["classes"].cast(pa.large_binary()).combine_chunks()
+        found = list(tx.pieces(column.take(pc.sort_indices(column))))
+        own.fit(np.concatenate([p.data for p in found]).astype(np.int64), np.concatenate([np.diff(p.offsets) for p in found]), least_steps, rate)
         weights = np.concatenate([v.reshape(-1) for v in own.weights.values()])
         return pa.table({"at": pa.array(np.arange(len(weights)), pa.int32()), "weight": weights.astype(np.float64)})
 
-    chosen = training.where(F.pmod(rank, F.lit(FIT_EVERY)) == 0).select(F.pmod(F.xxhash64(rank), F.lit(parts)).alias("part"), "text")
-    found = chosen.groupBy("part").applyInArrow(fit, "at int, weight double").groupBy("at").agg(F.avg("weight").alias("weight")).toArrow()
+    # Classes are small but take long to fit on, so Spark must not join the parts into few tasks by their size.
+    dealt = texts.repartition(2 * parts, "part")
+    found = dealt.groupBy("part").applyInArrow(fit, "at int, weight double").groupBy("at").agg(F.avg("weight").alias("weight")).toArrow()
     if len(found):
         mean = np.zeros(len(found), np.float32)
         mean[found["at"].to_numpy()] = found["weight"].to_numpy()
@@ -284,6 +366,31 @@ def fit_attention(training: DataFrame, n_texts: int, subwords: bytes) -> Attenti
     return model
 
 
+def fit_attention(training: DataFrame, n_texts: int, subwords: bytes) -> Attention:
+    """The model of ``n_texts`` training documents (``doc_id, text``).
+
+    The documents are dealt into parts.  The first part gives the first weights, which
+    all others then fit further, in parallel.
+    """
+    scratch = Scratch(training.sparkSession, "self_attention")
+    starts = Subwords(subwords).starts_word
+
+    def subword_counter() -> Callable[[tx.Piece], np.ndarray]:
+        split = Subwords(subwords)
+        return lambda piece: np.bincount(split.of_piece(piece).ids, minlength=len(starts))
+
+    count = _summed(training, "text", len(starts), subword_counter)
+    parts = max(1, -(-n_texts // SAMPLE_DOCS))
+    dealt = training.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).alias("part"), "text")
+    dealt = scratch.write(_classes(dealt, subwords, subword_classes(count, starts)), "classes")
+    table = _summed(dealt, "classes", (CLASSES + 1) * CLASSES, lambda: lambda piece: transitions(piece.data.astype(np.int64), np.diff(piece.offsets)))
+    model = _fitted(dealt.where("part = 0"), 1, Attention([], starts, count=count, table=table), STEPS, RATE)
+    if parts > 1:
+        model = _fitted(dealt.where("part > 0"), parts - 1, model, 1, RATE / 5)
+    scratch.drop("classes")
+    return model
+
+
 def score_texts(docs: DataFrame, subwords: bytes) -> DataFrame:
     """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` of each row.
 
@@ -314,11 +421,8 @@ def score_texts(docs: DataFrame, subwords: bytes) -> DataFrame:
         split = Subwords(subwords)
         for batch in rows:
             for piece in tx.pieces(batch.column("text"), 1 << 18):
-                hashes, first = _word_hashes(piece)
-                data, cuts = piece.data.tobytes(), piece.offsets.tolist()
-                word = model.words([split.of_text(data[a:b]) for a, b in zip(cuts[:-1], cuts[1:])])
-                hashes = np.insert(hashes, first[1:], END)
-                first = first + np.arange(len(first))
+                found = split.of_piece(piece)
+                hashes, first, word = found.words, found.first, model.words(found)
                 at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
                 rare = known[at] != hashes
                 base = np.log10((known_n[at] + SMOOTHING) / floor)

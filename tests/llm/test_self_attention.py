@@ -1,3 +1,4 @@
+import copy
 import math
 import random
 import re
@@ -55,16 +56,24 @@ def test_attention_learns_what_the_last_subword_cannot_tell():
 def test_frequencies_come_from_all_texts_and_more_texts_fit_the_weights(spark, monkeypatch):
     monkeypatch.setattr(sa, "STEPS", 20)
     monkeypatch.setattr(sa, "SAMPLE_DOCS", 5)
-    monkeypatch.setattr(sa, "FIT_EVERY", 2)
     rng = random.Random(8)
     texts, subwords = [samples.prose(rng, 200) for _ in range(60)], sa.read_subwords()
     split = sa.Subwords(subwords)
     ids = [split.of_text(t.encode())[0] for t in texts]
     docs = samples.table(spark, list(enumerate(texts))).repartition(3)
+    fitted, stages, fit = [], [], sa._fitted
+
+    def watched(texts, *rest):
+        fitted.append(texts.count())
+        model = fit(texts, *rest)
+        stages.append(copy.copy(model))
+        return model
+
+    monkeypatch.setattr(sa, "_fitted", watched)
     model, whole = sa.fit_attention(docs, len(texts), subwords), sa.Attention(ids, split.starts_word)
     assert (model.class_of == whole.class_of).all() and np.allclose(model.in_class, whole.in_class)
-    first = sa.fit_attention(docs, 5, subwords)  # as if there were no more texts than the first ones
-    chance = [m.score(np.concatenate(ids), np.array([len(t) for t in ids]))[0].mean() for m in (first, model)]
+    assert len(fitted) == 2 and sum(fitted) == len(texts)  # each text fits the weights
+    chance = [m.score(np.concatenate(ids), np.array([len(t) for t in ids]))[0].mean() for m in (stages[0], model)]
     assert chance[0] < chance[1]
 
 
