@@ -20,7 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from aerocast.llm import text as tx
 from aerocast.llm.scratch import Scratch
@@ -31,6 +31,12 @@ GROUPS = CLASSES // GROUP
 #: Subwords scored per window, and the most earlier ones that it sees besides.
 SCORED, CONTEXT = 24, 8
 WINDOW = SCORED + CONTEXT
+#: How far each position that a window scores lies behind each place that the window sees.
+DISTANCE = np.arange(CONTEXT, WINDOW)[:, None] - np.arange(WINDOW)
+#: Stands for places before a text; ``CLASSES`` stands for its start.
+HIDDEN = CLASSES + 1
+#: Adds up the chances of groups, and those of classes in a group.
+HALVES = np.repeat(np.eye(2, dtype=np.float32), GROUP, 0)
 #: Training documents that one task fits the weights on.
 SAMPLE_DOCS = 2500
 #: Least number of steps of a first fit; few texts are passed over several times.
@@ -60,6 +66,14 @@ class Pieces(NamedTuple):
         """Subwords of each text."""
         return np.add.reduceat(self.size, self.first[:-1])
 
+    @classmethod
+    def joined(cls, piece: tx.Piece, subwords: pa.Array) -> Pieces:
+        """The texts of a piece with their ``subwords`` as ``split_texts`` gives them."""
+        words = tx.words(piece)
+        packed = np.concatenate([p.data for p in tx.pieces(subwords)]).view(np.int32)
+        size = np.diff(np.append(np.flatnonzero(packed & 1), len(packed)))
+        return cls(packed >> 1, size, np.insert(word_hashes(piece, words), words.first[1:], END), words.first + np.arange(len(words.first)))
+
 
 class Subwords:
     """Subword ids of lower-cased words, from a SentencePiece model; its end mark closes each text."""
@@ -80,7 +94,8 @@ class Subwords:
 
     def _learn(self, piece: tx.Piece, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
         hashes, one = np.unique(hashes, return_index=True)
-        texts = [piece.data[a:b].tobytes().lower().decode("utf-8", "replace") for a, b in zip(starts[one], ends[one])]
+        lower = piece.data.tobytes().lower()
+        texts = [lower[a:b].decode("utf-8", "replace") for a, b in zip(starts[one].tolist(), ends[one].tolist())]
         found = [ids or [self.unknown] for ids in self.model.encode(texts, num_threads=1)]
         size = np.array([len(ids) for ids in found])
         place = np.searchsorted(self.known, hashes)
@@ -144,19 +159,36 @@ def transitions(classes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def _row_sums(rows: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
     """Sum of the rows that belong to each of ``n`` places."""
     order = np.argsort(at.astype(np.uint16), kind="stable")
-    place = at[order]
+    place = at.take(order)
     first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
     out = np.zeros((n, rows.shape[1]), np.float32)
-    out[place[first]] = np.add.reduceat(rows[order], first)
+    out[place[first]] = np.add.reduceat(rows.take(order, 0), first)
     return out
 
 
-def _softmax(logit: np.ndarray) -> np.ndarray:
-    """Chances in place of logits, which all lie near or below zero; the limit only keeps sums finite."""
-    np.minimum(logit, np.float32(60), out=logit)
-    np.exp(logit, out=logit)
-    logit /= np.einsum("...i->...", logit)[..., None]
-    return logit
+def _exp(logit: np.ndarray) -> np.ndarray:
+    """Exponents in place of logits, which all lie near zero; the limits only keep sums finite and above zero."""
+    np.clip(logit, np.float32(-40), np.float32(40), out=logit)
+    return np.exp(logit, out=logit)
+
+
+class Pass(NamedTuple):
+    """What the model finds for some windows, and what its gradient needs.
+
+    Positions inside the texts are ordered by the group of their class: ``place``
+    holds where they stand in the windows.
+    """
+
+    pair: np.ndarray  # classes of each query and key, as one number
+    seen: np.ndarray
+    value: np.ndarray
+    weight: np.ndarray  # of each key for each query; they add up to ``total``
+    total: np.ndarray
+    mixed: np.ndarray
+    place: np.ndarray
+    own: np.ndarray  # class at each position
+    cuts: np.ndarray  # where each group's positions begin
+    chance: np.ndarray  # of each group, then of each class in the right group
 
 
 class Attention:
@@ -179,8 +211,9 @@ class Attention:
         overall = (table.sum(0) + 1) / (table.sum() + CLASSES)
         last = ((table + 20 * overall) / (table.sum(1, keepdims=True) + 20)).reshape(CLASSES + 1, GROUPS, GROUP)
         new = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
-        self.group = np.log(last.sum(2)).astype(np.float32)
-        self.last = np.log(last / last.sum(2, keepdims=True)).astype(np.float32).reshape(-1, GROUP)
+        # for each last class and right group: what they alone say of all groups, and of the group's classes
+        group = np.broadcast_to(last.sum(2)[:, None], last.shape)
+        self.after = np.log(np.concatenate([group, last / last.sum(2, keepdims=True)], 2)).astype(np.float32).reshape(-1, GROUPS + GROUP)
         self.weights = {
             "seen": new(CLASSES + 1, 3 * SIZE),  # query, key and value
             "distance": -0.3 * np.arange(WINDOW, dtype=np.float32), "to_group": new(SIZE, GROUPS), "out": new(GROUPS, SIZE, GROUP)}
@@ -196,93 +229,119 @@ class Attention:
         nth = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
         return begin[text] + nth * SCORED, begin[text]
 
-    def _forward(self, classes: np.ndarray, first: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Chances of groups, and of classes in the right group, for each position of the windows.
-
-        Positions inside the texts come first by group: ``real`` holds their places in the windows.
-        """
-        w = self.weights
-        at = first[:, None] + np.arange(-CONTEXT, SCORED) - 1
-        seen = np.where(at >= begin[:, None], classes[np.maximum(at, 0).clip(max=len(classes) - 1)], CLASSES)
-        held = w["seen"][seen]
-        query, key, value = held[:, CONTEXT:, :SIZE], held[:, :, SIZE:2 * SIZE], held[:, :, 2 * SIZE:]
-        distance = np.arange(CONTEXT, WINDOW)[:, None] - np.arange(WINDOW)
-        score = query @ key.transpose(0, 2, 1)
-        score += np.where(distance < 0, np.float32(-1e9), w["distance"][np.maximum(distance, 0)])
-        early = np.flatnonzero(at[:, 0] < begin - 1)
-        score[early] += np.where(at[early] < begin[early, None] - 1, np.float32(-1e9), np.float32(0))[:, None]
-        # Products are taken window by window or group by group: large ones would start threads, which tasks side by side lack cores for.
-        mixed = _softmax(score) @ value
-        group = (mixed @ w["to_group"]).reshape(-1, GROUPS)
-        own = first[:, None] + np.arange(SCORED)
-        real = np.flatnonzero(own < end[:, None])
-        own = classes[own.reshape(-1)[real]]
+    @staticmethod
+    def _stream(classes: np.ndarray) -> np.ndarray:
+        """What a window shows, by its first position: all that it may see, then what comes last."""
+        padded = np.zeros(len(classes) + CONTEXT + 1 + SCORED, np.int64)
+        padded[CONTEXT + 1:-SCORED] = classes
+        return np.lib.stride_tricks.sliding_window_view(padded, WINDOW + 1)
+
+    def _tables(self) -> tuple[np.ndarray, ...]:
+        """What depends on the weights only: weight of each pair of classes and distance, values, and each group's outputs."""
+        seen, out = self.weights["seen"], self.weights["out"]
+        pairs = np.zeros((CLASSES + 1, HIDDEN + 1), np.float32)
+        pairs[:, :HIDDEN] = _exp(seen[:, :SIZE] @ seen[:, SIZE:2 * SIZE].T)
+        near = np.where(DISTANCE < 0, np.float32(0), _exp(self.weights["distance"][np.maximum(DISTANCE, 0)]))
+        value = np.append(seen[:, 2 * SIZE:], np.zeros((1, SIZE), np.float32), 0)
+        return pairs, near, value, np.concatenate([np.broadcast_to(self.weights["to_group"], out.shape), out], 2)
+
+    def _forward(self, tables: tuple[np.ndarray, ...], stream: np.ndarray, first: np.ndarray, begin: np.ndarray, end: np.ndarray) -> Pass:
+        pairs, near, value, outputs = tables
+        shown = stream[first]
+        starting = np.flatnonzero(first == begin)  # all other windows have their whole context in the text
+        shown[starting, :CONTEXT], shown[starting, CONTEXT] = HIDDEN, CLASSES
+        seen = shown[:, :WINDOW]
+        pair = seen[:, CONTEXT:, None] * (HIDDEN + 1) + seen[:, None, :]
+        # looked up: a product of queries and keys, and exponents, would take longer
+        weight = pairs.take(pair, mode="clip")
+        weight *= near
+        value = value.take(seen, 0)
+        mixed, total = (weight @ value).reshape(-1, SIZE), weight.reshape(-1, WINDOW) @ np.ones(WINDOW, np.float32)
+        place = np.flatnonzero(np.arange(SCORED) < (end - first)[:, None])
+        own = shown[:, CONTEXT + 1:].reshape(-1).take(place)
         order = np.argsort((own // GROUP).astype(np.uint8), kind="stable")
-        real, own = real[order], own[order]
-        mixed, last = mixed.reshape(-1, SIZE)[real], seen[:, CONTEXT:].reshape(-1)[real]
-        group = _softmax(group[real] + self.group[last])
-        cuts = np.searchsorted(own // GROUP, np.arange(GROUPS + 1))
-        inside = self.last[last * GROUPS + own // GROUP]
-        for g, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
-            inside[a:b] += mixed[a:b] @ w["out"][g]
-        return seen, held, distance, score, mixed, real, own, last, cuts, group, _softmax(inside)
+        place, own = place.take(order), own.take(order)
+        mixed, total, last = mixed.take(place, 0), total.take(place)[:, None], seen[:, CONTEXT:].reshape(-1).take(place)
+        mixed /= total
+        cuts = np.searchsorted(own, np.arange(GROUPS + 1) * GROUP)
+        # Products are taken window by window or group by group: large ones would start threads, which tasks side by side lack cores for.
+        chance = np.empty((len(own), GROUPS + GROUP), np.float32)
+        for output, a, b in zip(outputs, cuts[:-1], cuts[1:]):
+            np.matmul(mixed[a:b], output, out=chance[a:b])
+        chance += self.after.take(last * GROUPS + own // GROUP, 0)
+        halves = _exp(chance).reshape(-1, 2, GROUP)
+        halves /= (chance @ HALVES)[:, :, None]
+        return Pass(pair, seen, value, weight, total, mixed, place, own, cuts, chance)
+
+    def _gradient(self, found: Pass, outputs: np.ndarray, back: dict[str, np.ndarray]) -> None:
+        """Write the gradient of the windows' cross-entropy to ``back``; the chances in ``found`` are used up."""
+        seen, error, windows = self.weights["seen"], found.chance, len(found.seen)
+        row = np.arange(len(found.own)) * (GROUPS + GROUP)
+        error.reshape(-1)[row + found.own // GROUP] -= 1
+        error.reshape(-1)[row + GROUPS + found.own % GROUP] -= 1
+        to_output, inner = np.empty_like(outputs), np.empty_like(found.mixed)
+        for g, (a, b) in enumerate(zip(found.cuts[:-1], found.cuts[1:])):
+            np.matmul(found.mixed[a:b].T, error[a:b], out=to_output[g])
+            np.matmul(error[a:b], outputs[g].T, out=inner[a:b])
+        back["to_group"][:], back["out"][:] = to_output[:, :, :GROUPS].sum(0), to_output[:, :, GROUPS:]
+        inner /= found.total
+        to_mixed, level = np.zeros((windows * SCORED, SIZE), np.float32), np.zeros(windows * SCORED, np.float32)
+        to_mixed[found.place], level[found.place] = inner, np.einsum("ij,ij->i", inner, found.mixed)
+        to_mixed = to_mixed.reshape(windows, SCORED, SIZE)
+        to_score = to_mixed @ found.value.transpose(0, 2, 1)
+        to_score -= level.reshape(windows, SCORED, 1)
+        to_score *= found.weight
+        to_pair = np.bincount(found.pair.reshape(-1), to_score.reshape(-1), (CLASSES + 1) * (HIDDEN + 1))
+        to_pair = to_pair.astype(np.float32).reshape(CLASSES + 1, HIDDEN + 1)[:, :HIDDEN]
+        to_value = found.weight.transpose(0, 2, 1) @ to_mixed
+        np.matmul(to_pair, seen[:, SIZE:2 * SIZE], out=back["seen"][:, :SIZE])
+        np.matmul(to_pair.T, seen[:, :SIZE], out=back["seen"][:, SIZE:2 * SIZE])
+        back["seen"][:, 2 * SIZE:] = _row_sums(to_value.reshape(-1, SIZE), found.seen.reshape(-1), HIDDEN + 1)[:HIDDEN]
+        back["distance"][:] = np.bincount(np.maximum(DISTANCE, 0).reshape(-1), to_score.sum(0).reshape(-1), WINDOW)
+
+    def _flat(self) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        """A copy of all weights in one array, and each of them as a view of it."""
+        flat = np.concatenate([v.reshape(-1) for v in self.weights.values()])
+        ends = np.cumsum([v.size for v in self.weights.values()])
+        return flat, {k: x.reshape(v.shape) for (k, v), x in zip(self.weights.items(), np.split(flat, ends[:-1]))}
 
     def fit(self, classes: np.ndarray, lengths: np.ndarray, least_steps: int, top_rate: float, seed: int = 6) -> None:
         """Adam on the cross-entropy of all windows, in whole passes: one, or as many as ``least_steps`` take."""
         first, begin = self.windows(lengths)
-        end = np.repeat(np.cumsum(lengths), -(-lengths // SCORED))
-        rng, w = np.random.default_rng(seed), self.weights
+        end, stream = np.repeat(np.cumsum(lengths), -(-lengths // SCORED)), self._stream(classes)
+        rng = np.random.default_rng(seed)
         steps = -(-len(first) // BATCH)
         steps *= max(1, -(-least_steps // steps))
-        moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in w.items()}
+        slope, back = self._flat()
+        flat, self.weights = self._flat()
+        mean, square = np.zeros_like(flat), np.zeros_like(flat)
         waiting = np.zeros(0, int)
         for step in range(1, steps + 1):
             if not len(waiting):
                 waiting = rng.permutation(len(first))
             pick, waiting = waiting[:BATCH], waiting[BATCH:]
-            seen, held, distance, score, mixed, real, own, last, cuts, group, inside = self._forward(classes, first[pick], begin[pick], end[pick])
-            rows, share = np.arange(len(own)), np.float32(1 / len(own))
-            group[rows, own // GROUP] -= 1
-            inside[rows, own % GROUP] -= 1
-            group *= share
-            inside *= share
-            back = {"to_group": np.zeros_like(w["to_group"]), "out": np.zeros_like(w["out"])}
-            inner = np.empty_like(mixed)
-            for g, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
-                back["out"][g] = mixed[a:b].T @ inside[a:b]
-                back["to_group"] += mixed[a:b].T @ group[a:b]
-                inner[a:b] = group[a:b] @ w["to_group"].T + inside[a:b] @ w["out"][g].T
-            to_mixed = np.zeros((len(pick) * SCORED, SIZE), np.float32)
-            to_mixed[real] = inner
-            to_mixed = to_mixed.reshape(len(pick), SCORED, SIZE)
-            to_score = to_mixed @ held[:, :, 2 * SIZE:].transpose(0, 2, 1)
-            to_score -= np.einsum("bqk,bqk->bq", score, to_score)[:, :, None]
-            to_score *= score
-            to_held = np.zeros_like(held)
-            to_held[:, CONTEXT:, :SIZE] = to_score @ held[:, :, SIZE:2 * SIZE]
-            to_held[:, :, SIZE:2 * SIZE] = to_score.transpose(0, 2, 1) @ held[:, CONTEXT:, :SIZE]
-            to_held[:, :, 2 * SIZE:] = score.transpose(0, 2, 1) @ to_mixed
-            back["seen"] = _row_sums(to_held.reshape(-1, 3 * SIZE), seen.reshape(-1), CLASSES + 1)
-            back["distance"] = np.bincount(np.maximum(distance, 0).reshape(-1), to_score.sum(0).reshape(-1), WINDOW).astype(np.float32)
+            tables = self._tables()
+            found = self._forward(tables, stream, first[pick], begin[pick], end[pick])
+            self._gradient(found, tables[-1], back)
+            slope *= np.float32(1 / len(found.own))
             falling = top_rate * min(1, 2 * (1 - (step - 1) / steps))
-            for k, (mean, square) in moments.items():
-                mean += np.float32(0.1) * (back[k] - mean)
-                square += np.float32(0.01) * (back[k] ** 2 - square)
-                w[k] -= np.float32(falling / (1 - 0.9 ** step)) * mean / (np.sqrt(square * np.float32(1 / (1 - 0.99 ** step))) + np.float32(1e-7))
+            mean += np.float32(0.1) * (slope - mean)
+            square += np.float32(0.01) * (slope ** 2 - square)
+            flat -= np.float32(falling / (1 - 0.9 ** step)) * mean / (np.sqrt(square * np.float32(1 / (1 - 0.99 ** step))) + np.float32(1e-7))
 
     def score(self, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Natural log probability of each subword, and of a word's start at its place; texts lie end to end."""
-        classes = self.class_of[ids]
         first, begin = self.windows(lengths)
-        end = np.repeat(np.cumsum(lengths), -(-lengths // SCORED))
+        end, stream, tables = np.repeat(np.cumsum(lengths), -(-lengths // SCORED)), self._stream(self.class_of[ids]), self._tables()
         chance, start = np.zeros(len(ids), np.float32), np.zeros(len(ids), np.float32)
-        for low in range(0, len(first), BATCH):
-            part = slice(low, low + BATCH)
-            *_, real, own, _, _, group, inside = self._forward(classes, first[part], begin[part], end[part])
-            at, rows = (first[part][:, None] + np.arange(SCORED)).reshape(-1)[real], np.arange(len(own))
-            chance[at] = np.log(group[rows, own // GROUP]) + np.log(inside[rows, own % GROUP])
-            start[at] = np.log(group[:, :self.starting].sum(1))
-        return chance + self.in_class[ids], start
+        starting = (np.arange(GROUPS + GROUP) < self.starting).astype(np.float32)
+        for low in range(0, len(first), 2 * BATCH):
+            part = slice(low, low + 2 * BATCH)
+            found = self._forward(tables, stream, first[part], begin[part], end[part])
+            at, row = (first[part][:, None] + np.arange(SCORED)).reshape(-1).take(found.place), np.arange(len(found.own)) * (GROUPS + GROUP)
+            chance[at] = found.chance.take(row + found.own // GROUP) * found.chance.take(row + GROUPS + found.own % GROUP)
+            start[at] = found.chance @ starting
+        return np.log(chance) + self.in_class[ids], np.log(start)
 
     def words(self, texts: Pieces) -> np.ndarray:
         """Natural log probability of each word (and end) of the texts, given all before it.
@@ -308,11 +367,11 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(batches, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _summed(table: DataFrame, column: str, size: int, counter: Callable[[], Callable[[tx.Piece], np.ndarray]]) -> np.ndarray:
-    """Sum over a column of what a task's own ``counter()`` makes of its pieces: an array of ``size`` numbers."""
+def _summed(table: DataFrame, column: str, size: int, count: Callable[[tx.Piece], np.ndarray]) -> np.ndarray:
+    """Sum over a column of what ``count`` makes of its pieces: an array of ``size`` numbers."""
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count, total = counter(), np.zeros(size, np.int64)
+        total = np.zeros(size, np.int64)
         for batch in rows:
             for piece in tx.pieces(batch.column(column)):
                 total += count(piece)
@@ -325,21 +384,40 @@ def _summed(table: DataFrame, column: str, size: int, counter: Callable[[], Call
     return out
 
 
-def _classes(texts: DataFrame, subwords: bytes, class_of: np.ndarray) -> DataFrame:
-    """``part, classes``: the class of each subword of each text, one byte each."""
-    shared = texts.sparkSession.sparkContext.broadcast((subwords, class_of.astype(np.uint8)))
+def split_texts(texts: DataFrame, subwords: bytes) -> DataFrame:
+    """All columns, and ``subwords``: 32-bit numbers, twice the id and one more where a word begins."""
+    shared = texts.sparkSession.sparkContext.broadcast(subwords)
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords, class_of = shared.value
-        split = Subwords(subwords)
+        split = Subwords(shared.value)
         for batch in rows:
             for piece in tx.pieces(batch.column("text")):
                 found = split.of_piece(piece)
-                ends = pa.array(np.append(0, np.cumsum(found.lengths)).astype(np.int32))
-                classes = pa.Array.from_buffers(pa.binary(), piece.rows, [None, ends.buffers()[1], pa.py_buffer(class_of[found.ids])])
+                packed = found.ids * np.int32(2)
+                packed[np.cumsum(found.size) - found.size] += 1
+                ends = pa.array(np.append(0, np.cumsum(found.lengths) * 4).astype(np.int32))
+                column = pa.Array.from_buffers(pa.binary(), piece.rows, [None, ends.buffers()[1], pa.py_buffer(packed)])
+                yield batch.slice(piece.first, piece.rows).append_column("subwords", column)
+
+    return texts.mapInArrow(batches, T.StructType([*texts.schema.fields, T.StructField("subwords", T.BinaryType())]))
+
+
+def _ids(piece: tx.Piece) -> np.ndarray:
+    return piece.data.view(np.int32) >> 1
+
+
+def _classes(texts: DataFrame, class_of: np.ndarray) -> DataFrame:
+    """``part, classes``: the class of each subword of each text, one byte each."""
+    shared = texts.sparkSession.sparkContext.broadcast(class_of.astype(np.uint8))
+
+    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            for piece in tx.pieces(batch.column("subwords")):
+                ends = pa.array((piece.offsets // 4).astype(np.int32))
+                classes = pa.Array.from_buffers(pa.binary(), piece.rows, [None, ends.buffers()[1], pa.py_buffer(shared.value[_ids(piece)])])
                 yield pa.RecordBatch.from_arrays([batch.column("part").slice(piece.first, piece.rows), classes], ["part", "classes"])
 
-    return texts.select("part", "text").mapInArrow(batches, "part long, classes binary")
+    return texts.select("part", "subwords").mapInArrow(batches, "part long, classes binary")
 
 
 def _fitted(texts: DataFrame, parts: int, model: Attention, least_steps: int, rate: float) -> Attention:
@@ -370,24 +448,23 @@ def fit_attention(training: DataFrame, n_texts: int, subwords: bytes) -> Attenti
     """The model of ``n_texts`` training documents (``doc_id, text``).
 
     The documents are dealt into parts.  The first part gives the first weights, which
-    all others then fit further, in parallel.
+    all others then fit further, in parallel.  Texts are split here if they do not
+    come with their ``subwords``.
     """
     scratch = Scratch(training.sparkSession, "self_attention")
-    starts = Subwords(subwords).starts_word
-
-    def subword_counter() -> Callable[[tx.Piece], np.ndarray]:
-        split = Subwords(subwords)
-        return lambda piece: np.bincount(split.of_piece(piece).ids, minlength=len(starts))
-
-    count = _summed(training, "text", len(starts), subword_counter)
+    starts, made = Subwords(subwords).starts_word, ["classes"]
+    if "subwords" not in training.columns:
+        training = scratch.write(split_texts(training, subwords), "split", "zstd")
+        made.append("split")
+    count = _summed(training, "subwords", len(starts), lambda piece: np.bincount(_ids(piece), minlength=len(starts)))
     parts = max(1, -(-n_texts // SAMPLE_DOCS))
-    dealt = training.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).alias("part"), "text")
-    dealt = scratch.write(_classes(dealt, subwords, subword_classes(count, starts)), "classes")
-    table = _summed(dealt, "classes", (CLASSES + 1) * CLASSES, lambda: lambda piece: transitions(piece.data.astype(np.int64), np.diff(piece.offsets)))
+    dealt = training.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).alias("part"), "subwords")
+    dealt = scratch.write(_classes(dealt, subword_classes(count, starts)), "classes")
+    table = _summed(dealt, "classes", (CLASSES + 1) * CLASSES, lambda piece: transitions(piece.data.astype(np.int64), np.diff(piece.offsets)))
     model = _fitted(dealt.where("part = 0"), 1, Attention([], starts, count=count, table=table), STEPS, RATE)
     if parts > 1:
         model = _fitted(dealt.where("part > 0"), parts - 1, model, 1, RATE / 5)
-    scratch.drop("classes")
+    scratch.drop(*made)
     return model
 
 
@@ -403,7 +480,8 @@ def score_texts(docs: DataFrame, subwords: bytes) -> DataFrame:
     """
     scratch = Scratch(docs.sparkSession, "self_attention")
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10 == 0
-    rows = docs.select("doc_id", "text", held_out.alias("held_out"))
+    # split once for all steps, as this takes as long as scoring
+    rows = scratch.write(split_texts(docs.select("doc_id", "text", held_out.alias("held_out")), subwords), "split", "zstd")
     training = rows.where("not held_out")
     counts = scratch.write(count_words(training), "counts")
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v"),
@@ -413,15 +491,14 @@ def score_texts(docs: DataFrame, subwords: bytes) -> DataFrame:
     common = sorted(zip(common["word"].to_numpy().view(np.uint64).tolist(), common["n"].to_pylist()))
     model = fit_attention(training, total["texts"], subwords)
     known, known_n = np.array([w for w, _ in common] or [0], np.uint64), np.array([n for _, n in common] or [0], np.float64)
-    shared = docs.sparkSession.sparkContext.broadcast((subwords, model, known, known_n))
+    shared = docs.sparkSession.sparkContext.broadcast((model, known, known_n))
     mixed = lambda word, base: np.log10((np.exp(word) + 10.0 ** base) / 2)
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords, model, known, known_n = shared.value
-        split = Subwords(subwords)
+        model, known, known_n = shared.value
         for batch in rows:
             for piece in tx.pieces(batch.column("text"), 1 << 18):
-                found = split.of_piece(piece)
+                found = Pieces.joined(piece, batch.column("subwords").slice(piece.first, piece.rows))
                 hashes, first, word = found.words, found.first, model.words(found)
                 at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
                 rare = known[at] != hashes
@@ -434,10 +511,11 @@ def score_texts(docs: DataFrame, subwords: bytes) -> DataFrame:
                     pa.array(per_row(mixed(word, base))), lists(hashes.view(np.int64)), lists(word)],
                     ["doc_id", "held_out", "n_tokens", "base", "model", "words", "chances"])
 
-    kind = rows.schema["doc_id"].dataType.simpleString()
+    kind = docs.schema["doc_id"].dataType.simpleString()
     scored = rows.mapInArrow(batches, f"doc_id {kind}, held_out boolean, n_tokens long, base double, model double, "
                                       "words array<long>, chances array<double>")
     scored = scratch.write(scored.withColumn("id", F.monotonically_increasing_id()), "scored")
+    scratch.drop("split")
     rare = scored.select("id", F.explode(F.arrays_zip("words", "chances")).alias("w")).select("id", "w.words", "w.chances")
     base = F.log10((F.coalesce("n", F.lit(0)) + SMOOTHING) / floor)
     rest = (rare.join(counts.withColumnRenamed("word", "words"), "words", "left").withColumn("base", base)

@@ -77,6 +77,56 @@ def test_frequencies_come_from_all_texts_and_more_texts_fit_the_weights(spark, m
     assert chance[0] < chance[1]
 
 
+def log_chance(model, ids):
+    """Log probability of a text's classes, by a plain loop over its subwords."""
+    size, w = sa.SIZE, {k: v.astype(float) for k, v in model.weights.items()}
+    classes, total = [sa.CLASSES, *model.class_of[ids]], 0
+    for t, own in enumerate(classes[1:]):
+        seen = range(max(0, t // sa.SCORED * sa.SCORED - sa.CONTEXT), t + 1)
+        query, keys = w["seen"][classes[t], :size], w["seen"][[classes[i] for i in seen]]
+        weight = np.exp(keys[:, size:2 * size] @ query + w["distance"][[t - i for i in seen]])
+        mixed = weight @ keys[:, 2 * size:] / weight.sum()
+        alone = model.after[classes[t] * sa.GROUPS + own // sa.GROUP].astype(float)
+        for logit, right in ((alone[:sa.GROUPS] + mixed @ w["to_group"], own // sa.GROUP),
+                             (alone[sa.GROUPS:] + mixed @ w["out"][own // sa.GROUP], own % sa.GROUP)):
+            total += logit[right] - np.log(np.exp(logit).sum())
+    return total
+
+
+def test_scores_and_gradient_match_a_plain_loop(monkeypatch):
+    monkeypatch.setattr(sa, "STEPS", 20)
+    rng = random.Random(9)
+    texts = [np.array([rng.randrange(300) for _ in range(n)]) for n in (60, 1, 24, 33)]
+    model = sa.Attention(texts, np.arange(1000) % 3 == 0)
+    ids, lengths = np.concatenate(texts), np.array([len(t) for t in texts])
+    chance, _ = model.score(ids, lengths)
+    ends = np.cumsum(lengths)
+    for text, got in zip(texts, np.split(chance - model.in_class[ids], ends[:-1])):
+        assert math.isclose(got.sum(), log_chance(model, text), rel_tol=1e-4)
+    (first, begin), tables, (_, back) = model.windows(lengths), model._tables(), model._flat()
+    found = model._forward(tables, model._stream(model.class_of[ids]), first, begin, ends[np.searchsorted(ends, first, "right")])
+    model._gradient(found, tables[-1], back)
+    for name, slope in back.items():
+        for at in np.argsort(-abs(slope.reshape(-1)))[:5]:
+            sides = []
+            for step in (0.01, -0.01):
+                moved = copy.copy(model)
+                moved.weights = {k: v.astype(float) for k, v in model.weights.items()}
+                moved.weights[name].reshape(-1)[at] += step
+                sides.append(sum(log_chance(moved, t) for t in texts))
+            assert math.isclose(slope.reshape(-1)[at], (sides[1] - sides[0]) / 0.02, rel_tol=0.01, abs_tol=0.01)
+
+
+def test_fitting_needs_no_texts_once_they_are_split(spark, monkeypatch):
+    monkeypatch.setattr(sa, "STEPS", 20)
+    rng, subwords = random.Random(10), sa.read_subwords()
+    docs = samples.table(spark, [(i, samples.prose(rng, 50)) for i in range(20)])
+    split = sa.split_texts(docs, subwords)
+    kept = spark.createDataFrame([(r.doc_id, "", r.subwords) for r in split.collect()], split.select("doc_id", "text", "subwords").schema)
+    whole, again = sa.fit_attention(docs, 20, subwords), sa.fit_attention(kept, 20, subwords)
+    assert (whole.class_of == again.class_of).all() and np.allclose(whole.after, again.after)
+
+
 def test_odd_rows_and_empty_tables(spark, monkeypatch):
     monkeypatch.setattr(sa, "STEPS", 20)
     docs = samples.odd_table(spark)
